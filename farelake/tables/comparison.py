@@ -1,0 +1,105 @@
+"""What versioning costs and saves, measured against a plain Parquet folder."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelake.operators.changes import proposals
+from farelake.schemas import GREEN_TRIP_KEY
+from farelake.sources.local import from_rows
+from farelake.sources.parquet import write_parquet
+from farelake.storage import Scratch, unique_id
+from farelake.tables.versioned import VersionedTable
+
+_FLAG = "store_and_fwd_flag"
+_REPORT = (
+    "step_no int, operation string, table_format string, seconds double, row_count bigint,"
+    " bytes_written bigint, bytes_kept bigint, versions_kept bigint"
+)
+
+
+class _PlainFolder:
+    """A partitioned Parquet folder. It cannot be changed in place, so a change makes a new one."""
+
+    def __init__(self, scratch: Scratch, like: DataFrame):
+        self._scratch, self._schema = scratch, like.schema
+        self.name = ""
+
+    def write(self, rows: DataFrame) -> None:
+        name = f"plain/{unique_id()}"
+        write_parquet(rows, self._scratch / name, "vendorid")
+        self.name = name
+
+    def read(self) -> DataFrame:
+        return self._scratch.spark.read.schema(self._schema).parquet(self._scratch / self.name)
+
+    def merge(self, changes: DataFrame) -> None:
+        stored, keys = self.read(), list(GREEN_TRIP_KEY)
+        updated = (
+            stored.join(proposals(changes, keys, [_FLAG]), keys, "left")
+            .withColumn(_FLAG, F.expr(f"if(_agreed, _wanted.{_FLAG}, {_FLAG})"))
+            .select(*stored.columns)
+        )
+        self.write(updated.unionByName(changes.join(stored.select(*keys).distinct(), keys, "anti")))
+
+
+def compare_formats(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    """Write, scan, update and merge the trips in both formats; one row per step and format.
+
+    `bytes_kept` is what must stay on disk after the step: the current folder for plain Parquet,
+    and all versions for the versioned table. An untimed write comes first, so that neither format
+    pays for warming up the executors.
+    """
+    spark = trips.sparkSession
+    with Scratch(spark, "comparison") as scratch:
+        plain, table = _PlainFolder(scratch, trips), VersionedTable(spark, scratch / "versioned")
+        plain.write(trips)
+        _scan(plain.read())
+
+        measured = []
+        for step_no, (operation, actions) in enumerate(_steps(plain, table, trips, changes), 1):
+            for store, action in zip((plain, table), actions):
+                size_before, started = scratch.size(), time.perf_counter()
+                action()
+                seconds, written = time.perf_counter() - started, scratch.size() - size_before
+                if store is plain:
+                    name, kept, versions = "parquet", scratch.size(plain.name), 1
+                else:
+                    name, kept = "versioned", scratch.size("versioned")
+                    versions = table.version().number + 1
+                rows = store.read().count()
+                measured.append((step_no, operation, name, seconds, rows, written, kept, versions))
+    return from_rows(spark, measured, _REPORT)
+
+
+def _steps(
+    plain: _PlainFolder, table: VersionedTable, trips: DataFrame, changes: DataFrame
+) -> list[tuple[str, tuple[Callable[[], object], Callable[[], object]]]]:
+    one_vendor = "vendorid = 4"
+    new_rate = F.expr(f"if({one_vendor}, 2, ratecodeid)")
+    steps = {
+        "write": (lambda: plain.write(trips), lambda: table.create(trips, partition_by="vendorid")),
+        "full_scan": (lambda: _scan(plain.read()), lambda: _scan(table.read())),
+        "vendor_scan": (
+            lambda: _scan(plain.read().where(one_vendor)),
+            lambda: _scan(table.read().where(one_vendor)),
+        ),
+        "update": (
+            lambda: plain.write(plain.read().withColumn("ratecodeid", new_rate)),
+            lambda: table.update({"ratecodeid": "2"}, one_vendor),
+        ),
+        "merge": (
+            lambda: plain.merge(changes),
+            lambda: table.merge(changes, GREEN_TRIP_KEY, [_FLAG]),
+        ),
+    }
+    return list(steps.items())
+
+
+def _scan(rows: DataFrame) -> None:
+    """Read every value and keep none."""
+    rows.write.format("noop").mode("overwrite").save()

@@ -12,6 +12,29 @@ from farelake.plans.datasets import ZONE_RULES, valid_rides
 from farelake.sources.feeds import read_feed
 from farelake.trips.queries import JANUARY, prepared_trips
 
+__all__ = [
+    "approx_active_drivers",
+    "approx_amount_quantiles",
+    "approx_cabs_per_location",
+    "cab_driver_fleets",
+    "cab_turnarounds",
+    "driver_shifts",
+    "fare_component_audit",
+    "fleet_share_by_location",
+    "late_arrival_report",
+    "location_flow_rank",
+    "location_revenue_trend",
+    "location_travel_times",
+    "peak_concurrent_rides",
+    "ride_column_profile",
+    "ride_id_audit",
+    "route_amount_outliers",
+    "stratified_ride_sample",
+    "top_routes_per_borough",
+    "unknown_location_audit",
+    "weekly_demand_grid",
+]
+
 
 def read_valid_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow rides with a positive total and distance."""

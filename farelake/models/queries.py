@@ -17,6 +17,15 @@ from farelake.models.tariff import fit_tariffs
 from farelake.sources.feeds import read_feed
 from farelake.trips.prepare import METERED_RATE
 
+__all__ = [
+    "fare_tariff_model",
+    "location_demand_forecast",
+    "payment_type_model",
+    "ride_anomaly_scores",
+    "ride_duration_model",
+    "ride_segments",
+]
+
 TRAINING_ENDS = utc("2025-01-01")
 FORECAST_HISTORY = Period(utc("2024-11-01"), utc("2025-01-25"))
 

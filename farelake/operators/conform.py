@@ -7,6 +7,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, StructT
 
 from farelake.errors import SchemaMismatch
 from farelake.functions.text import quote_name, quote_text
+from farelake.session import UTC_SETTINGS, scoped_settings
 
 UNFIT_COLUMN = "_unfit_column"
 
@@ -31,6 +32,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     Values are judged, not types: '4' and 4.0 fit an integer column, 'four' and 4.5 do not.
     `UNFIT_COLUMN` names the leftmost column in which a row's value did not fit, and keeps the
     finding of an earlier call. Missing columns are null; unknown ones raise `SchemaMismatch`.
+    A time without an offset is taken as UTC.
     """
     offered = {field.name.lower(): field for field in rows.schema}
     unknown = [f.name for f in fields_not_in(rows.schema, schema) if f.name != UNFIT_COLUMN]
@@ -43,7 +45,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         values.append(f"{value} AS {quote_name(target.name)}")
         if unfit:
             findings.append(f"if({unfit}, {quote_text(target.name)}, NULL)")
-    return rows.selectExpr(*values, f"coalesce({', '.join(findings)}) AS {UNFIT_COLUMN}")
+    with scoped_settings(rows.sparkSession, UTC_SETTINGS):
+        return rows.selectExpr(*values, f"coalesce({', '.join(findings)}) AS {UNFIT_COLUMN}")
 
 
 def _conversion(source: StructField | None, target: StructField) -> tuple[str, str | None]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.plans.datasets import DATASETS, Dataset
+from farelake.session import scoped_settings
 from farelake.sources.catalog import create_database
 from farelake.sources.parquet import read_with_source
 from farelake.tables import Batch, NamedTable
@@ -56,15 +57,7 @@ class Medallion:
                 table.register()
                 continue
             screening = dataset.build(*map(self._read, dataset.inputs))
-            rows = screening.kept
-            table.overwrite(
-                rows.hint("rebalance", dataset.partition_by) if dataset.gather_partitions else rows,
-                schema=dataset.schema,
-                partition_by=dataset.partition_by,
-                comment=dataset.comment,
-                replace_schema=True,
-                batch=batch,
-            )
+            _store(dataset, screening.kept, table, batch)
             failed_rows[dataset.name] = screening.failed_rows
             log.info("%s: rows that broke a rule: %s", dataset.name, screening.failed_rows)
         return failed_rows
@@ -97,6 +90,23 @@ class Medallion:
         )
 
 
+def _store(dataset: Dataset, rows: DataFrame, table: NamedTable, batch: Batch | None) -> None:
+    settings = {}
+    if dataset.gather_partitions:
+        rows = rows.hint("rebalance", dataset.partition_by)
+        # Every value gets its own files anyway, so merging small tasks would only idle cores.
+        settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(rows.sparkSession, settings):
+        table.overwrite(
+            rows,
+            schema=dataset.schema,
+            partition_by=dataset.partition_by,
+            comment=dataset.comment,
+            replace_schema=True,
+            batch=batch,
+        )
+
+
 def _needed_for(targets: Sequence[str]) -> list[Dataset]:
     """The targets and all that they read, in the order of a refresh."""
     names = {dataset.name for dataset in DATASETS}

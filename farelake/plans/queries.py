@@ -33,6 +33,26 @@ from farelake.tables.queries import scratch_table
 from farelake.tables.versioned import stop_before_publishing
 from farelake.trips.queries import JANUARY
 
+__all__ = [
+    "delivery_fail_gate",
+    "expectation_metrics",
+    "gold_by_date",
+    "gold_by_location",
+    "gold_by_zone",
+    "green_trips_export",
+    "green_trips_job",
+    "incremental_gold_refresh",
+    "load_workflow_restart",
+    "medallion_refresh",
+    "monthly_backfill",
+    "rejected_trips",
+    "rides_bronze",
+    "rides_silver",
+    "taxi_zones_job",
+    "zones_bronze",
+    "zones_silver",
+]
+
 
 def green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table that the production load makes of January's CSV files."""

@@ -17,11 +17,15 @@ SKEW_SETTINGS = {
 # Spark's legacy timestamp encoding has no statistics, so filters on time could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+UTC_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,
     **PARQUET_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
+    **UTC_SETTINGS,
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

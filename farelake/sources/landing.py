@@ -8,6 +8,7 @@ package treat the pieces as the one file they are.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,25 +34,25 @@ def land_files(lines: DataFrame, folder: str, piece_lines: int = 1_000_000) -> s
     """
     spark = lines.sparkSession
     landing = Folder(spark, folder)
+    # One computed column: with a constant among the partition columns, Spark discards the sort.
+    piece = F.expr(f"concat((line_no - 1) div {piece_lines}, '_', file_name)")
     with NewFolder(spark, folder, "_writing-") as staging:
         (
-            lines.withColumn("piece", F.expr(f"(line_no - 1) div {piece_lines}"))
-            .repartition(shuffle_partitions(spark), "file_name", "piece")
-            .sortWithinPartitions("file_name", "piece", "line_no")
-            .select("line", "file_name", "piece")
-            .write.partitionBy("file_name", "piece")
+            lines.select("line", "line_no", piece.alias("piece"))
+            .repartition(shuffle_partitions(spark), "piece")
+            .sortWithinPartitions("piece", "line_no")
+            .drop("line_no")
+            .write.partitionBy("piece")
             .text(staging.path)
         )
-        written = {partition_value(entry): entry for entry in staging.names()}
-        for name in written:
-            if not _LANDABLE_NAME.fullmatch(name or "") or PIECE_MARK in name:
-                raise ValueError(f"a file cannot land under the name {name!r}")
 
-        def publish(name: str) -> None:
-            _move_pieces(landing, f"_writing-{staging.id}/{written[name]}", name)
+        def publish(entry: str, name: str) -> None:
+            (part,) = staging.names(entry)
+            landing.move(f"_writing-{staging.id}/{entry}/{part}", name)
 
+        names = _landing_names(staging.names())
         with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-            list(pool.map(publish, written))
+            list(pool.map(publish, names, names.values()))
     return folder
 
 
@@ -60,11 +61,19 @@ def land_file(lines: DataFrame, folder: str, name: str) -> str:
     return land_files(lines.withColumn("file_name", F.lit(name)), folder)
 
 
-def _move_pieces(landing: Folder, written: str, name: str) -> None:
-    pieces = sorted(landing.names(written), key=lambda piece: int(partition_value(piece)))
-    for number, piece in enumerate(pieces):
-        (part,) = landing.names(f"{written}/{piece}")
-        landing.move(f"{written}/{piece}/{part}", f"{name}{PIECE_MARK}{number}" if number else name)
+def _landing_names(entries: list[str]) -> dict[str, str]:
+    """The file name for each written piece. Gaps in line numbers leave none in piece numbers."""
+    pieces_of = defaultdict(list)
+    for entry in entries:
+        position, _, name = partition_value(entry).partition("_")
+        if not _LANDABLE_NAME.fullmatch(name) or PIECE_MARK in name:
+            raise ValueError(f"a file cannot land under the name {name!r}")
+        pieces_of[name].append((int(position), entry))
+    return {
+        entry: f"{name}{PIECE_MARK}{number}" if number else name
+        for name, pieces in pieces_of.items()
+        for number, (_, entry) in enumerate(sorted(pieces))
+    }
 
 
 def source_file() -> Column:

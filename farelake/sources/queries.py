@@ -14,6 +14,18 @@ from farelake.sources.parquet import write_parquet
 from farelake.storage import Scratch
 from farelake.trips.lookups import read_payment_types
 
+__all__ = [
+    "csv_header_scan",
+    "csv_raw_scan",
+    "csv_schema_inference",
+    "csv_typed_read",
+    "landed_file_inventory",
+    "managed_table_describe",
+    "payment_types_load",
+    "trips_preview",
+    "vendor_partitioned_write",
+]
+
 
 def land_trip_files(spark: SparkSession, data_dir: str) -> str:
     """Land the archived green trip files in a new folder, and return it."""

@@ -26,6 +26,7 @@ from farelake.plans.datasets import (
     zone_totals,
 )
 from farelake.schemas import DELIVERED_RIDE, GREEN_TRIP, YELLOW_RIDE
+from farelake.storage import Scratch
 from farelake.streaming.stream import FileStream
 from farelake.tables import Batch, VersionedTable
 from farelake.trips.prepare import trip_cleaner
@@ -56,11 +57,12 @@ def summarise_zones(stream: FileStream, zones: DataFrame, gold: VersionedTable)
     zones = drop_failing(zones, ZONE_RULES)
 
     def publish(totals: DataFrame, batch: Batch) -> None:
-        gold.overwrite(zone_totals(totals, zones), batch=batch)
+        with Scratch(stream.spark, "totals") as scratch:
+            gold.overwrite(zone_totals(scratch.keep(totals), zones), batch=batch)
 
     totals = ride_totals(valid_rides(stream.read(YELLOW_RIDE)), "pickuplocationid")
     gold.declare(zone_totals(totals, zones).schema, comment=GOLD_BY_ZONE.comment)
-    return stream.start(totals, publish, mode="complete")
+    return stream.start_aggregate(totals, gold, publish, mode="complete")
 
 
 def count_hourly_demand(stream: FileStream, demand: VersionedTable) -> StreamingQuery:
@@ -72,7 +74,7 @@ def count_hourly_demand(stream: FileStream, demand: VersionedTable) -> Streaming
     def publish(changed: DataFrame, batch: Batch) -> None:
         demand.upsert(changed, ["pickuplocationid", "hour_start"], batch=batch)
 
-    return stream.start(hours, publish, mode="update")
+    return stream.start_aggregate(hours, demand, publish)
 
 
 def track_cabs(stream: FileStream, status: VersionedTable) -> StreamingQuery:
@@ -83,7 +85,7 @@ def track_cabs(stream: FileStream, status: VersionedTable) -> StreamingQuery:
     def publish(changed: DataFrame, batch: Batch) -> None:
         status.upsert(changed, ["cab"], batch=batch)
 
-    return stream.start(cabs, publish, mode="update", large_state=True)
+    return stream.start_aggregate(cabs, status, publish, large_state=True)
 
 
 def clean_trips(stream: FileStream, period: Period, clean: VersionedTable) -> StreamingQuery:
@@ -106,7 +108,7 @@ def clean_trips(stream: FileStream, period: Period, clean: VersionedTable) -> St
         clean.append(new_trips, batch=batch)
 
     new_trips = sightings.where("is_new").drop("is_new")
-    return stream.start(new_trips, publish, mode="update", large_state=True)
+    return stream.start_aggregate(new_trips, clean, publish, large_state=True)
 
 
 def upsert_rides(

@@ -14,6 +14,15 @@ from farelake.streaming.replay import replay
 from farelake.tables.queries import scratch_table
 from farelake.trips.queries import JANUARY
 
+__all__ = [
+    "stream_cab_status",
+    "stream_gold_by_zone",
+    "stream_green_clean",
+    "stream_hourly_demand",
+    "stream_rides_silver",
+    "stream_rides_upsert",
+]
+
 
 def stream_rides_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rides that a stream of ride files leaves."""

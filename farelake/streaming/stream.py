@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from farelake.session import scoped_settings
 from farelake.storage import Folder
-from farelake.tables import Batch
+from farelake.tables import Batch, VersionedTable
+
+Publisher = Callable[[DataFrame, Batch], object]
 
 # Keeps state on disk instead of the heap, and checkpoints only what a batch has changed.
 LARGE_STATE_SETTINGS = {
@@ -47,14 +49,7 @@ class FileStream:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.landing)
 
-    def start(
-        self,
-        rows: DataFrame,
-        publish: Callable[[DataFrame, Batch], object],
-        *,
-        mode: str = "append",
-        large_state: bool = False,
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, publish: Publisher, mode: str = "append") -> StreamingQuery:
         """Hand each batch of `rows` to `publish`, with the name under which to write it.
 
         After a stop Spark may run its last batch again. It then has the same name, and tables
@@ -68,5 +63,28 @@ class FileStream:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint)
+
+    def start_aggregate(
+        self,
+        rows: DataFrame,
+        table: VersionedTable,
+        publish: Publisher,
+        *,
+        mode: str = "update",
+        large_state: bool = False,
+    ) -> StreamingQuery:
+        """Like `start`, for a running aggregate that is published to one table.
+
+        Spark saves the state of a batch only as it computes the batch's rows. They are therefore
+        computed even when the table has them already.
+        """
+
+        def publish_or_replay(batch_rows: DataFrame, batch: Batch) -> None:
+            if table.includes(batch):
+                batch_rows.write.format("noop").mode("overwrite").save()
+            else:
+                publish(batch_rows, batch)
+
         with scoped_settings(self.spark, LARGE_STATE_SETTINGS if large_state else {}):
-            return writer.start(checkpointLocation=self.checkpoint)
+            return self.start(rows, publish_or_replay, mode)

@@ -25,9 +25,28 @@ from farelake.sources.feeds import read_feed
 from farelake.sources.local import from_rows
 from farelake.sources.queries import land_trip_files
 from farelake.storage import Scratch
-from farelake.tables import Version, VersionedTable
+from farelake.tables import VersionedTable
 from farelake.tables.comparison import compare_formats
 from farelake.trips.reports import totals_per_vendor
+from farelake.trips.upkeep import delete_refunds, limit_passengers, merge_flags, set_rate_code
+
+__all__ = [
+    "table_add_check",
+    "table_append",
+    "table_compact",
+    "table_delete",
+    "table_enforce_check",
+    "table_format_comparison",
+    "table_history",
+    "table_merge",
+    "table_merge_conflicts",
+    "table_overwrite_restore",
+    "table_schema_enforcement",
+    "table_schema_evolution",
+    "table_timestamp_as_of",
+    "table_update",
+    "table_version_diff",
+]
 
 _ROWS_PER_DAILY_FILE = 1_000_000
 
@@ -44,23 +63,6 @@ def trips_table(spark: SparkSession, data_dir: str, *more_feeds: str, **options)
     return table
 
 
-def passenger_check(most: int) -> tuple[str, str]:
-    """The name and condition of a check on the number of passengers. An unknown number passes."""
-    return f"at_most_{most}_passengers", f"passenger_count IS NULL OR passenger_count <= {most}"
-
-
-def correct_rate_code(table: VersionedTable) -> Version:
-    """Put all trips of vendor 4 under rate code 2."""
-    return table.update({"ratecodeid": "2"}, where="vendorid = 4")
-
-
-def merge_flags(
-    table: VersionedTable, changes: DataFrame, set_aside: VersionedTable | None = None
-) -> Version:
-    """Give known trips the store-and-forward flag of their change, and insert unknown trips."""
-    return table.merge(changes, GREEN_TRIP_KEY, ["store_and_fwd_flag"], set_aside=set_aside)
-
-
 def read_versions(table: VersionedTable, numbers: Iterable[int]) -> DataFrame:
     """The rows of several versions together, each with its `table_version`."""
     versions = (
@@ -80,14 +82,14 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after one vendor's rate code was corrected."""
     table = trips_table(spark, data_dir)
-    correct_rate_code(table)
+    set_rate_code(table, vendor=4, rate_code=2)
     return table.read()
 
 
 def table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table without refunded and voided trips."""
     table = trips_table(spark, data_dir)
-    table.delete("total_amount <= 0")
+    delete_refunds(table)
     return table.read()
 
 
@@ -135,12 +137,11 @@ def table_add_check(spark: SparkSession, data_dir: str) -> DataFrame:
     table = trips_table(spark, data_dir, "green_appends")
     stored_rows, attempts = table.version().rows_written, []
     for most in (6, 9):
-        name, condition = passenger_check(most)
         try:
-            table.add_check(name, condition)
+            limit_passengers(table, most)
             violating = 0
         except RuleViolation as refusal:
-            violating = refusal.violations[name]
+            (violating,) = refusal.violations.values()
         attempts.append((most, stored_rows, violating, not violating, table.version().number))
     schema = (
         "max_passengers int, checked_rows bigint, violating_rows bigint, accepted boolean,"
@@ -153,7 +154,7 @@ def table_enforce_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which vendors' February trips get into a table that allows at most nine passengers."""
     table = scratch_table(spark)
     table.declare(GREEN_TRIP_WITH_CONGESTION, partition_by="vendorid")
-    table.add_check(*passenger_check(9))
+    limit_passengers(table, 9)
     batches = split_batches(read_feed(spark, data_dir, "green_february"), "vendorid")
     verdicts = {vendor: offer_rows(table, trips) for vendor, trips in batches}
     table_rows = accumulate(verdict.added_rows for verdict in verdicts.values())
@@ -236,8 +237,8 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of a month's upkeep, with the rows that each step had to write."""
     table = trips_table(spark, data_dir)
     table.append(read_feed(spark, data_dir, "green_appends"))
-    correct_rate_code(table)
-    table.delete("total_amount <= 0")
+    set_rate_code(table, vendor=4, rate_code=2)
+    delete_refunds(table)
     table.append(read_feed(spark, data_dir, "green_february"), add_columns=True)
     return table.history()
 

@@ -11,6 +11,19 @@ from farelake.trips import reports
 from farelake.trips.lookups import payment_labels
 from farelake.trips.prepare import dates_last, prepare, trip_cleaner
 
+__all__ = [
+    "cleaning_funnel",
+    "daily_revenue",
+    "drop_empty_fill_defaults",
+    "duplicate_trip_groups",
+    "rate_code_report",
+    "revenue_by_payment_type",
+    "sql_location_lookup",
+    "trip_profile",
+    "trips_with_pickup_zone",
+    "zone_pair_average",
+]
+
 JANUARY = Period.month("2025-01")
 
 # The names of the meter's rate codes.

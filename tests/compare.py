@@ -29,9 +29,9 @@ def bag(rows: DataFrame | list) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_matches(rows: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches(rows: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Require the same columns, types and rows in any order, and doubles to nine digits."""
-    actual, expected = _plain(rows.toArrow()), _plain(connection.sql(sql).to_arrow_table())
+    actual, expected = _plain(rows), _plain(connection.sql(sql).to_arrow_table())
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:

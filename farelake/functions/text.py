@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How each type may be spelled. Spark's casts alone are more lenient: they take '12f' for a
-# double and '2025' for a timestamp, which would turn meter faults into plausible values.
-_SPELLINGS = {
-    "int": "[+-]?[0-9]+",
-    "bigint": "[+-]?[0-9]+",
-    "double": "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?",
-    "timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+# How a value of each type is spelled in a text file.
+SPELLINGS = {
+    "bigint": "^[+-]?[0-9]++$",
+    "double": "^[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?$",
+    "timestamp": "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
 }
 
 
@@ -35,13 +33,22 @@ def quote_text(text: str | None) -> str:
 def parse_sql(column: str, type_name: str) -> str:
     """SQL that reads a text column as a type, giving null where the text does not fit.
 
-    Times are taken as UTC.
+    Spark's casts alone are too lenient: they take '12f' and '0x1p3' for doubles and '2025' for a
+    time, which would turn meter faults into plausible values. The guards on numbers rule out just
+    those extra spellings, at a fraction of the cost of a pattern. Times are taken as UTC.
     """
-    text = quote_name(column)
-    if type_name not in _SPELLINGS:
-        return f"try_cast({text} AS {type_name})"
-    value = f"concat({text}, 'Z')" if type_name == "timestamp" else text
-    return f"if({text} RLIKE '^{_SPELLINGS[type_name]}$', try_cast({value} AS {type_name}), NULL)"
+    text = value = quote_name(column)
+    match type_name:
+        case "int" | "bigint":
+            guard = f"NOT contains({text}, ' ')"
+        case "double":
+            is_hex = f"contains({text}, 'x') OR contains({text}, 'X')"
+            guard = f"substr({text}, -1) <= '9' AND NOT (endswith({text}, ' ') OR {is_hex})"
+        case "timestamp":
+            guard, value = f"{text} RLIKE '{SPELLINGS[type_name]}'", f"concat({text}, 'Z')"
+        case _:
+            guard = "true"
+    return f"if({guard}, try_cast({value} AS {type_name}), NULL)"
 
 
 def canonical_id(text: Column | str) -> Column:

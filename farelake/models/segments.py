@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import is_finite
-from farelake.storage import Scratch
 
 MEASURES = ("tripdistance", "duration_seconds", "totalamount")
 
-# Rides are clustered as cells of a grid in which each measure grows by a tenth per step.
-_CELLS_PER_LOG_UNIT = 10
+# Rides are summarised on a grid with five cells per standard deviation. Its outermost cells are
+# open-ended, so it has at most 42 ** 3 cells however many rides there are.
+_GRID_REACH = 4
+_GRID_CELLS = 40
+
+_STARTS = 5
+_MOST_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Cluster centres among the standardised logarithms of `MEASURES`."""
+    """K-means centres among the standardised logarithms of `MEASURES`."""
 
     means: list[float]
     scales: list[float]
@@ -31,36 +34,36 @@ class Segmentation:
     def fit(cls, rides: DataFrame, segments: int = 5, seed: int = 0) -> Segmentation:
         """Find the centres and number them by the mean distance of their rides.
 
-        K-means runs on the weighted cells of a fine grid, whose number does not grow with the
-        rides. The rides themselves are read three times, however many iterations it takes.
+        The rides are read three times, and not once per iteration: to scale them, to reduce them
+        to the weighted centroids of the grid's cells, and to measure the clusters found there.
         """
         logs = _logarithms()
         moments = rides.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
         means = [mean or 0.0 for mean in moments[0]]
         scales = [1 / spread if spread and spread > 1e-12 else 0.0 for spread in moments[1]]
-        unfitted = cls(means, scales, [[0.0] * len(MEASURES)])
+        model = cls(means, scales, centres=[[0.0] * len(MEASURES)])
 
-        centroid = array_to_vector(F.array(*map(F.avg, unfitted._point())))
-        cells = Scratch(rides.sparkSession, "segments").keep(
-            rides.groupBy(*(F.floor(log * _CELLS_PER_LOG_UNIT) for log in logs))
-            .agg(centroid.alias("features"), F.count("*").alias("rides"))
-            .select("features", "rides")
+        point = model._point()
+        cell = [F.width_bucket(x, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), _GRID_CELLS) for x in point]
+        centroids = (
+            rides.withColumns(point)
+            .groupBy(*cell)
+            .agg(F.count("*").alias("rides"), *(F.avg(name).alias(name) for name in point))
         )
-        if cells.isEmpty():
-            return unfitted
-        clustering = KMeans(k=segments, weightCol="rides", seed=seed, maxIter=50, tol=0.01)
-        centres = [centre.tolist() for centre in clustering.fit(cells).clusterCenters()]
+        cells = np.array(centroids.select("rides", *point).collect())
+        if not len(cells):
+            return model
+        model = replace(model, centres=_best_centres(cells[:, 1:], cells[:, 0], segments, seed))
 
-        assigned = cls(means, scales, centres).assign(rides)
-        distance = dict(assigned.groupBy("segment").avg("tripdistance").collect())
-        order = sorted(range(len(centres)), key=lambda number: distance.get(number, math.inf))
-        return cls(means, scales, [centres[number] for number in order])
+        distance = dict(model.assign(rides).groupBy("segment").avg("tripdistance").collect())
+        order = sorted(range(len(model.centres)), key=lambda n: distance.get(n, math.inf))
+        return replace(model, centres=[model.centres[number] for number in order])
 
     def assign(self, rides: DataFrame) -> DataFrame:
         """The rides with the number of their nearest centre as `segment`."""
-        point = {f"_x{axis}": value for axis, value in enumerate(self._point())}
+        point = self._point()
         distances = [
-            " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(point, centre))
+            " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(point, centre))
             for centre in self.centres
         ]
         nearest = "int(array_position(_distances, array_min(_distances))) - 1 AS segment"
@@ -70,13 +73,38 @@ class Segmentation:
             .select(*rides.columns, F.expr(nearest))
         )
 
-    def _point(self) -> list[Column]:
+    def _point(self) -> dict[str, Column]:
         """A ride's coordinates. A reading that is no finite number counts as average."""
-        return [
-            F.zeroifnull((log - mean) * scale)
-            for log, mean, scale in zip(_logarithms(), self.means, self.scales)
-        ]
+        return {
+            f"_{name}": F.zeroifnull((log - mean) * scale)
+            for name, log, mean, scale in zip(MEASURES, _logarithms(), self.means, self.scales)
+        }
 
 
 def _logarithms() -> list[Column]:
     return [F.when(is_finite(name), F.log(name)) for name in MEASURES]
+
+
+def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[list[float]]:
+    """Weighted k-means from several starts.
+
+    MLlib's k-means ignores weights when it picks its starts. Among cells it would favour the
+    thinly filled ones of stray rides, and could waste whole segments on them.
+    """
+    chance, k, found = np.random.default_rng(seed), min(k, len(points)), []
+    in_order = np.lexsort(points.T)
+    points, weights = points[in_order], weights[in_order]
+    for _ in range(_STARTS):
+        centres = chance.choice(points, k, replace=False, p=weights / weights.sum())
+        cost = math.inf
+        for _ in range(_MOST_ITERATIONS):
+            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+            previous_cost, cost = cost, weights @ distances.min(axis=1)
+            if cost >= previous_cost:
+                break
+            nearest = distances.argmin(axis=1)
+            for number in np.unique(nearest):
+                members = nearest == number
+                centres[number] = np.average(points[members], axis=0, weights=weights[members])
+        found.append((cost, centres.tolist()))
+    return min(found)[1]

@@ -6,13 +6,18 @@ stay short and a lost executor costs at most one pass.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from farelake.session import shuffle_partitions
 from farelake.storage import Scratch
 
+_EDGES_PER_TASK = 25_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with a `component`: some node of its component.
@@ -53,54 +58,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 6
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 8
 ) -> DataFrame:
-    """The PageRank `score` of each `node`, for edges with a positive `weight`. Scores add up to 1.
+    """The PageRank `score` of each `node`, for unique edges with a positive `weight`.
 
-    A node without outgoing edges spreads its score over all. That amount is measured once per
-    pass instead of once per step, which leads to the same fixed point with fewer jobs. The
-    iteration ends when one step changes all scores together by less than `tolerance`.
+    Scores add up to 1. A sink, which has no outgoing edge, spreads its score over all nodes. That
+    amount is measured once per pass instead of once per step, which leads to the same fixed point
+    with fewer jobs. The iteration ends when a step moves less than `tolerance` of all score.
     """
-    scratch = Scratch(edges.sparkSession, "pagerank")
+    spark = edges.sparkSession
+    scratch = Scratch(spark, "pagerank")
     ends = edges.selectExpr("stack(2, source, weight, target, weight * 0) AS (node, weight)")
     nodes, found = _keep_measured(
         scratch,
         ends.groupBy("node").agg(F.sum("weight").alias("outflow")),
         "count(*) AS total",
-        "count_if(outflow = 0) AS stranded",
+        "count_if(outflow = 0) AS in_sinks",
     )
     node_count, scores = found["total"], nodes.select("node", F.lit(1.0).alias("score"))
     if not node_count:
         return scores
 
-    # A node's edge to itself carries no score. It keeps the node in the result and tells its kind.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share", "outflow = 0 AS sink")
+    # Each node also gets an edge to itself that carries no score, and alone has a value in `sink`.
+    # It keeps the node in every result, and brings along the node's previous score.
     moves = edges.join(nodes.toDF("source", "outflow"), "source").selectExpr(
-        "source", "target", "weight / outflow AS share", "NULL AS sink"
+        "source AS node", "target", "weight / outflow AS share", "NULL AS sink"
     )
-    moves = scratch.keep(moves.unionByName(loops))
+    loops = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow = 0 AS sink")
+    moves, size = _keep_measured(scratch, moves.union(loops), "count(*) AS edges")
+    next_step = [
+        F.expr(f"max(base) + {damping} * sum(share * score) AS score"),
+        F.expr("max(base) AS base"),
+        F.expr("max(sink) AS sink"),
+        F.expr("sum(if(sink IS NULL, 0, score)) AS previous"),
+    ]
+    # All steps are alike, so they are sized once and not planned anew after every shuffle.
+    tasks = min(math.ceil(size["edges"] / _EDGES_PER_TASK), shuffle_partitions(spark))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
 
     while True:
-        handed_out = ((1 - damping) + damping * found["stranded"] / found["total"]) / node_count
-        scores = scores.select("node", (F.col("score") / found["total"]).alias("score"))
+        base = (1 - damping + damping * found["in_sinks"] / found["total"]) / node_count
+        scores = scores.withColumns({"score": F.col("score") / found["total"], "base": F.lit(base)})
         for _ in range(steps_per_pass):
-            scores = (
-                moves.join(scores.selectExpr("node AS source", "score"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (handed_out + damping * F.expr("sum(share * score)")).alias("score"),
-                    F.expr("sum(if(sink IS NULL, 0, score)) AS previous"),
-                    F.expr("max(sink) AS sink"),
-                )
-            )
+            flows = moves.join(scores.select("node", "score", "base").hint("shuffle_hash"), "node")
+            scores = flows.groupBy(F.col("target").alias("node")).agg(*next_step)
         scores, found = _keep_measured(
             scratch,
             scores,
             "sum(score) AS total",
-            "sum(if(sink, score, 0)) AS stranded",
-            "sum(abs(score - previous)) AS change",
+            "sum(if(sink, score, 0)) AS in_sinks",
+            "sum(abs(score - previous)) AS moved",
+            settings=fixed_plan,
         )
-        if found["change"] + abs(found["total"] - 1) < tolerance:
+        if found["moved"] + abs(found["total"] - 1) < tolerance:
             return scores.select("node", (F.col("score") / found["total"]).alias("score"))
 
 
@@ -111,7 +121,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     it. Every pass doubles the hops that are covered. A best path that is longer than those begins
     with a best path of exactly that many hops, so only these few are extended.
     """
-    scratch = Scratch(edges.sparkSession, "paths")
+    spark = edges.sparkSession
+    scratch = Scratch(spark, "paths")
     paths = edges.selectExpr("source", "target", "length", "1 AS hops", "length AS direct_length")
     covered = 1
     while True:
@@ -119,17 +130,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if not found["open_ends"]:
             return paths
         starts = paths.where(F.col("hops") == covered)
+        # Few rows grow into many here, so they get all tasks, however small they look to Spark.
+        # Each task has whole sources, and can pick the best extensions without another shuffle.
         extended = (
             starts.selectExpr("source", "target AS via", "length AS so_far")
+            .repartition(shuffle_partitions(spark), "source")
             .join(paths.withColumnRenamed("source", "via"), "via")
             .where("source != target")
-            .selectExpr("source", "target", "so_far + length AS length", f"hops + {covered} AS hops")
+            .groupBy("source", "target", (F.col("hops") + covered).alias("hops"))
+            .agg(F.expr("min(so_far + length) AS length"))
         )
-        # The first aggregate has plain numbers only, so Spark does it by hashing, not by sorting.
         paths = (
             paths.unionByName(extended, allowMissingColumns=True)
-            .groupBy("source", "target", "hops")
-            .agg(F.min("length").alias("length"), F.min("direct_length").alias("direct_length"))
             .groupBy("source", "target")
             .agg(
                 F.min(F.struct("length", "hops")).alias("best"),
@@ -141,9 +153,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _keep_measured(
-    scratch: Scratch, rows: DataFrame, *aggregates: str
+    scratch: Scratch, rows: DataFrame, *aggregates: str, settings: Mapping[str, str] | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Store the rows, computing the SQL aggregates in the same job."""
     observation = Observation()
-    kept = scratch.keep(rows.observe(observation, *map(F.expr, aggregates)))
+    kept = scratch.keep(rows.observe(observation, *map(F.expr, aggregates)), settings)
     return kept, observation.get

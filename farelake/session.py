@@ -7,21 +7,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Lets Spark split the hot keys of a shuffle join, even where that costs one more shuffle.
-SKEW_SETTINGS = {
+# Applied to every write of the library, also in sessions that it did not build.
+WRITE_SETTINGS = {
+    # Split the hot keys of a shuffle join, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The legacy timestamp encoding has no statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets longer methods, and parsing a wide row generates such.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Spark's legacy timestamp encoding has no statistics, so filters on time could skip nothing.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 UTC_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
-    **PARQUET_SETTINGS,
+    **WRITE_SETTINGS,
     **UTC_SETTINGS,
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression makes wide plans slow to build.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.text import quote_table, quote_text
-from farelake.session import PARQUET_SETTINGS, scoped_settings
+from farelake.session import WRITE_SETTINGS, scoped_settings
 from farelake.sources.local import from_rows
 from farelake.storage import Scratch
 
@@ -43,7 +43,7 @@ def drop_database(spark: SparkSession, database: str) -> None:
 def save_table(rows: DataFrame, table: str, *partition_by: str) -> None:
     """Create or replace a managed Parquet table."""
     writer = rows.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
-    with scoped_settings(rows.sparkSession, PARQUET_SETTINGS):
+    with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.saveAsTable(quote_table(table))
 
 

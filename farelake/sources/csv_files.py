@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.text import parse_sql, quote_name, quote_text
+from farelake.functions.text import SPELLINGS, parse_sql, quote_name, quote_text
 from farelake.schemas import STRING, declare
 from farelake.sources.landing import PIECE_MARK, first_lines, in_later_piece, source_file
 from farelake.storage import Scratch
 
-# The types that inference tries, narrowest first, each with the others that hold its values.
-_WIDER_TYPES = {"int": ("bigint", "double"), "bigint": ("double",), "double": (), "timestamp": ()}
+# The types that inference tries, narrowest first, each with a bit to stand for it.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 # A quote inside quotes is doubled; a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
@@ -169,17 +169,23 @@ def _narrowest_types(lines: DataFrame, *by: str) -> DataFrame:
 
     Each value yields one bit per type that it fits, and a column keeps the bits common to all.
     """
-    bit = {name: 1 << index for index, name in enumerate(_WIDER_TYPES)}
-    fits = " ".join(
-        f"WHEN {parse_sql('field', name)} IS NOT NULL THEN {sum(bit[t] for t in (name, *wider))}"
-        for name, wider in _WIDER_TYPES.items()
+
+    def bit_if_fits(name: str) -> str:
+        return f"nvl2({parse_sql('field', name)}, {_TYPE_BITS[name]}, 0)"
+
+    # Patterns come first here, because most casts would fail, and a failing cast is slow.
+    fits = (
+        f"WHEN field RLIKE '{SPELLINGS['bigint']}'"
+        f" THEN {bit_if_fits('int')} | {bit_if_fits('bigint')} | {_TYPE_BITS['double']}"
+        f" WHEN field RLIKE '{SPELLINGS['double']}' THEN {_TYPE_BITS['double']}"
+        f" ELSE {bit_if_fits('timestamp')}"
     )
-    narrowest = " ".join(f"WHEN fits & {bit[name]} > 0 THEN '{name}'" for name in bit)
+    narrowest = " ".join(f"WHEN fits & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return (
         lines.select(*by, F.posexplode("fields").alias("position", "field"))
         .where("field IS NOT NULL")
         .groupBy(*by, "position")
-        .agg(F.expr(f"bit_and(CASE {fits} ELSE 0 END) AS fits"))
+        .agg(F.expr(f"bit_and(CASE {fits} END) AS fits"))
         .selectExpr(*by, "position", f"CASE {narrowest} END AS data_type")
     )
 

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import PARQUET_SETTINGS, scoped_settings
+from farelake.session import WRITE_SETTINGS, scoped_settings
 
 # What Spark writes in a partition folder's name in place of null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -27,5 +27,5 @@ def read_with_source(spark: SparkSession, *paths: str, column: str = "filename")
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the content of a folder, including partitions that `rows` has nothing for."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    with scoped_settings(rows.sparkSession, PARQUET_SETTINGS):
+    with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.partitionBy(*partition_by).parquet(path)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.session import PARQUET_SETTINGS, SKEW_SETTINGS, scoped_settings
+from farelake.session import WRITE_SETTINGS, scoped_settings
 
 _HIDDEN_NAME = re.compile(r"[.].*|_[^=]*")
 
@@ -107,8 +108,8 @@ class Scratch(NewFolder):
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, checkpoint_root(spark), f"farelake-{purpose}-")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them back.
+    def keep(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+        """Write `rows`, under further SQL `settings` if given, and read them back.
 
         This cuts their lineage in a way that survives the loss of executors. It also tells Spark
         their true size: a later join broadcasts them only if they are under the session's limit,
@@ -116,7 +117,7 @@ class Scratch(NewFolder):
         """
         path = self / unique_id()
         spark = rows.sparkSession
-        with scoped_settings(spark, SKEW_SETTINGS | PARQUET_SETTINGS):
+        with scoped_settings(spark, {**WRITE_SETTINGS, **(settings or {})}):
             rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 

@@ -113,8 +113,12 @@ WITH trips AS (
     SELECT vendorid, total_amount, 0 AS load FROM green_trips
     UNION ALL SELECT vendorid, total_amount, 1 FROM green_appends),
 updated AS (
-    SELECT count(*) AS total, count(*) FILTER (total_amount <= 0) AS deleted
+    SELECT vendorid, count(*) AS total, count(*) FILTER (total_amount <= 0) AS deleted
     FROM trips GROUP BY vendorid, if(vendorid = 4, 2, load)),
+slices_left(n) AS (
+    SELECT count(*) FILTER (deleted = 0)
+           + count(DISTINCT [vendorid]) FILTER (deleted BETWEEN 1 AND total - 1)
+    FROM updated),
 steps(table_version, operation, rows_written, slices) AS (
     SELECT 0::BIGINT, 'create', count(*), count(DISTINCT [vendorid]) FROM green_trips
     UNION ALL
@@ -123,11 +127,10 @@ steps(table_version, operation, rows_written, slices) AS (
     SELECT 2, 'update', count(*) FILTER (vendorid = 4), (SELECT count(*) FROM updated) FROM trips
     UNION ALL
     SELECT 3, 'delete', coalesce(sum(total - deleted) FILTER (deleted > 0), 0)::BIGINT,
-           count(*) FILTER (total > deleted)
+           (FROM slices_left)
     FROM updated
     UNION ALL
-    SELECT 4, 'append', count(*),
-           count(DISTINCT [vendorid]) + (SELECT count(*) FROM updated WHERE total > deleted)
+    SELECT 4, 'append', count(*), count(DISTINCT [vendorid]) + (FROM slices_left)
     FROM green_february)
 FROM steps
 """

@@ -19,7 +19,7 @@ from farelake.functions.text import quote_name, quote_text
 from farelake.operators.conform import UNFIT_COLUMN, conform
 from farelake.operators.quality import Rule
 from farelake.schemas import BIGINT, STRING, TIMESTAMP, declare, pick
-from farelake.session import PARQUET_SETTINGS, SKEW_SETTINGS, scoped_settings
+from farelake.session import WRITE_SETTINGS, scoped_settings
 from farelake.sources.local import from_rows
 from farelake.sources.parquet import partition_value
 from farelake.storage import NewFolder
@@ -98,7 +98,7 @@ def write_slices(rows: DataFrame, version: Version, folder: NewFolder) -> tuple[
         *(check.failures().alias(f"check {check.name}") for check in checks),
     )
     writer = observed.drop(UNFIT_COLUMN).write
-    with scoped_settings(rows.sparkSession, SKEW_SETTINGS | PARQUET_SETTINGS):
+    with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.parquet(folder.path, partitionBy=version.partition_by)
 
     found = observation.get

@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import cents, is_finite, sum_or_zero
-from farelake.functions.times import DAY, seconds_between, utc_date, utc_month
+from farelake.functions.times import utc_month
+from farelake.operators.changes import differences, tally
 from farelake.operators.copies import count_copies
-from farelake.plans.datasets import ROUTE, VALID_RIDE_ID, ride_totals
+from farelake.plans.datasets import ROUTE, ride_totals
 
 # The charges that should add up to a ride's total.
 CHARGES = ("fareamount", "extra", "mtatax", "tipamount", "tollsamount", "improvementsurcharge")
@@ -51,6 +52,18 @@ def unmatched_locations(rides: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_changes(rides: DataFrame, old_zones: DataFrame, new_zones: DataFrame) -> DataFrame:
+    """The zone rows that a new edition of the list adds, drops or repeats, and what is at stake.
+
+    That is the pickups and revenue at the row's location, which would move between zones.
+    """
+    changed = differences(tally(old_zones, before=1, after=0), tally(new_zones, before=0, after=1))
+    at_stake = ride_totals(rides, F.col("pickuplocationid").alias("locationid"))
+    return changed.join(at_stake.drop("totaldistance"), "locationid", "left").withColumns(
+        {name: F.zeroifnull(name) for name in ("totalrides", "totalamount")}
+    )
+
+
 def fare_gaps(rides: DataFrame) -> DataFrame:
     """Per vendor and month, the rides whose total is over or under the sum of their charges."""
     complete = reduce(and_, map(is_finite, ("totalamount", *CHARGES)))
@@ -66,34 +79,3 @@ def fare_gaps(rides: DataFrame) -> DataFrame:
             sum_or_zero(gap).alias("net_gap_cents"),
         )
     )
-
-
-def delivery_reach(rides: DataFrame, deliveries: DataFrame, late_after: int = 2 * DAY) -> DataFrame:
-    """Per delivery and pickup date: its rows, those of rides seen before, and how late they are.
-
-    Both inputs are first reduced to one row per id, delivery and date. The window that finds
-    where an id was first seen is thus small even for an id that is resent without end.
-    """
-    delay = seconds_between("pickuptime", "delivered_at")
-    delivered = deliveries.groupBy(
-        "rideid", "delivery_no", utc_date("pickuptime").alias("pickup_date")
-    ).agg(
-        F.count("*").alias("rows"),
-        F.count_if(delay > late_after).alias("late_rows"),
-        F.max(delay).alias("delay"),
-    )
-    same_id = Window.partitionBy("rideid")
-    in_rides = F.bool_or(F.isnull("delivery_no")).over(same_id)
-    sent_before = F.col("delivery_no") > F.min("delivery_no").over(same_id)
-    return (
-        delivered.unionByName(rides.select("rideid").distinct(), allowMissingColumns=True)
-        .withColumn("known", F.expr(VALID_RIDE_ID.condition) & (in_rides | sent_before))
-        .where("delivery_no IS NOT NULL")
-        .groupBy("delivery_no", "pickup_date")
-        .agg(
-            F.sum("rows").alias("delivered_rows"),
-            sum_or_zero(F.when(F.col("known"), F.col("rows"))).alias("known_rows"),
-            F.sum("late_rows").alias("late_rows"),
-            F.max("delay").alias("max_delay_seconds"),
-        )
-    )

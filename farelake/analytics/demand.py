@@ -88,7 +88,7 @@ def weekly_grid(rides: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def revenue_trend(rides: DataFrame) -> DataFrame:
-    """Each location's daily revenue with its trailing week, month to date and that of a week ago."""
+    """Daily revenue per location, with its trailing week, month to date and a week earlier."""
     days = (
         rides.where("pickuptime IS NOT NULL")
         .groupBy("pickuplocationid", utc_date("pickuptime").alias("pickup_date"))
@@ -111,18 +111,25 @@ def hourly_peaks(rides: DataFrame) -> DataFrame:
     Rides under way are the running sum of pickups less drop-offs. Every hour is summed in its
     own task, starting from the balance of the hours before it.
     """
-    instants = (
-        rides.where("droptime > pickuptime")
-        .selectExpr("stack(2, pickuptime, 1, droptime, -1) AS (instant, step)")
-        .groupBy("instant")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("pickups"))
+    events = rides.where("droptime > pickuptime").selectExpr(
+        "stack(2, pickuptime, 1, droptime, -1) AS (instant, change)"
+    )
+    instants = events.groupBy("instant").agg(
+        F.count_if(F.col("change") > 0).alias("pickups"), F.sum("change").alias("change")
     )
     hour = hour_start("instant")
+    balances = with_preceding(
+        instants,
+        F.sum,
+        "change",
+        into="before",
+        keys=[],
+        order=["instant"],
+        block=hour,
+        ungrouped=events,
+    )
     return (
-        with_preceding(
-            instants, F.sum, "change", into="before", keys=[], order=["instant"], block=hour
-        )
-        .where("pickups > 0")
+        balances.where("pickups > 0")
         .withColumn("under_way", F.expr("coalesce(before, 0) + change"))
         .groupBy(hour.alias("hour_start"))
         .agg(

@@ -2,7 +2,13 @@
 
 from farelake.analytics.audits import CHARGES
 from farelake.analytics.demand import WEEKDAYS
-from farelake.plans.duckdb_sql import VALID_RIDES, ZONES_SILVER
+from farelake.plans.duckdb_sql import (
+    LATEST_RECORDS,
+    TAXI_ZONES_JOB,
+    VALID,
+    VALID_RIDES,
+    ZONES_SILVER,
+)
 from farelake.schemas import YELLOW_RIDE
 from farelake.trips.duckdb_sql import PREPARED_TRIPS
 
@@ -43,6 +49,17 @@ FROM (SELECT *, (SELECT count(*) FROM ({ZONES_SILVER}) z WHERE z.locationid = s.
 WHERE zone_rows <> 1 GROUP BY ALL
 """
 
+ZONE_LIST_CHANGES = f"""
+WITH editions AS (
+    SELECT *, 'old' AS edition FROM taxi_zones UNION ALL SELECT *, 'new' FROM ({TAXI_ZONES_JOB})),
+changed AS (
+    SELECT * EXCLUDE (edition), count(*) FILTER (edition = 'old') AS copies_before,
+           count(*) FILTER (edition = 'new') AS copies_after
+    FROM editions GROUP BY ALL HAVING copies_before <> copies_after)
+SELECT c.*, count(totalamount) AS totalrides, coalesce(sum(r.totalamount), 0) AS totalamount
+FROM changed c LEFT JOIN ({VALID_RIDES}) r ON pickuplocationid = locationid GROUP BY ALL
+"""
+
 _AMOUNTS = ("totalamount", *CHARGES)
 
 FARE_COMPONENT_AUDIT = f"""
@@ -69,6 +86,31 @@ FROM (SELECT *, {seconds("pickuptime", "delivered_at")} AS delay,
 GROUP BY ALL
 """
 
+REVENUE_RESTATEMENTS = f"""
+WITH latest AS ({LATEST_RECORDS}),
+restated AS (FROM yellow_rides ANTI JOIN latest USING (rideid) UNION ALL BY NAME FROM latest)
+SELECT pickuptime::DATE AS pickup_date,
+       count(*) FILTER (state = 'before') AS rides_before,
+       count(*) FILTER (state = 'after') AS rides_after,
+       coalesce(sum(totalamount) FILTER (state = 'before'), 0) AS amount_before,
+       coalesce(sum(totalamount) FILTER (state = 'after'), 0) AS amount_after
+FROM (SELECT 'before' AS state, * FROM yellow_rides
+      UNION ALL BY NAME SELECT 'after' AS state, * FROM restated)
+WHERE {VALID} GROUP BY ALL
+"""
+
+RIDE_REVISION_HISTORY = f"""
+WITH records AS (
+    SELECT *, to_json(({_RIDE_COLUMNS})) AS state FROM yellow_deliveries WHERE rideid > 0
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY rideid, delivery_no)),
+revisions AS (
+    FROM records
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY rideid ORDER BY delivery_no))
+SELECT {_RIDE_COLUMNS}, (row_number() OVER in_order)::INT AS revision, delivery_no,
+       delivered_at AS valid_from, lead(delivered_at) OVER in_order AS valid_to
+FROM revisions WINDOW in_order AS (PARTITION BY rideid ORDER BY delivery_no)
+"""
+
 FLEET_SHARE_BY_LOCATION = f"""
 SELECT pickuplocationid, pickuptime::DATE AS pickup_date,
        count(*) FILTER (fleet = 'green') AS green_count,

@@ -109,9 +109,8 @@ def fleets(rides: DataFrame) -> DataFrame:
     connects the same cabs with one edge per cab and driver.
     """
     scratch = Scratch(rides.sparkSession, "fleets")
-    crews = scratch.keep(
-        with_cab(rides).select("cab", canonical_id("driverlicensenumber").alias("driver")).distinct()
-    )
+    licence = canonical_id("driverlicensenumber").alias("driver")
+    crews = scratch.keep(with_cab(rides).select("cab", licence).distinct())
     homes = scratch.keep(crews.dropna().groupBy("driver").agg(F.min("cab").alias("home")))
     links = crews.join(homes, "driver").selectExpr("cab AS source", "home AS target")
     cabs = scratch.keep(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics import audits, demand, estimates, fleet, routes
+from farelake.analytics import audits, deliveries, demand, estimates, fleet, routes
 from farelake.operators.profile import completeness_profile
 from farelake.operators.quality import drop_failing
 from farelake.operators.sampling import stratified_sample
 from farelake.plans.datasets import ZONE_RULES, valid_rides
+from farelake.plans.loads import read_zone_file
 from farelake.sources.feeds import read_feed
+from farelake.sources.queries import land_zone_file
 from farelake.trips.queries import JANUARY, prepared_trips
 
 __all__ = [
@@ -26,13 +28,16 @@ __all__ = [
     "location_revenue_trend",
     "location_travel_times",
     "peak_concurrent_rides",
+    "revenue_restatements",
     "ride_column_profile",
     "ride_id_audit",
+    "ride_revision_history",
     "route_amount_outliers",
     "stratified_ride_sample",
     "top_routes_per_borough",
     "unknown_location_audit",
     "weekly_demand_grid",
+    "zone_list_changes",
 ]
 
 
@@ -56,6 +61,13 @@ def unknown_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_locations(rides, _valid_zones(spark, data_dir))
 
 
+def zone_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the zone list's CSV edition differs from its Parquet copy, and the rides concerned."""
+    new_zones = read_zone_file(spark, land_zone_file(spark, data_dir))
+    old_zones = read_feed(spark, data_dir, "taxi_zones")
+    return audits.zone_changes(read_valid_rides(spark, data_dir), old_zones, new_zones)
+
+
 def fare_component_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor and month, the totals that differ from the sum of their charges."""
     return audits.fare_gaps(read_feed(spark, data_dir, "yellow_rides"))
@@ -68,8 +80,19 @@ def ride_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup days that each delivery reaches back to, whose figures must be restated."""
-    deliveries = read_feed(spark, data_dir, "yellow_deliveries")
-    return audits.delivery_reach(read_feed(spark, data_dir, "yellow_rides"), deliveries)
+    records = read_feed(spark, data_dir, "yellow_deliveries")
+    return deliveries.delivery_reach(read_feed(spark, data_dir, "yellow_rides"), records)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rides and revenue as first published, and as they stand after all deliveries."""
+    records = read_feed(spark, data_dir, "yellow_deliveries")
+    return deliveries.restatements(read_feed(spark, data_dir, "yellow_rides"), records)
+
+
+def ride_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each delivered ride has had, and from when to when."""
+    return deliveries.ride_revisions(read_feed(spark, data_dir, "yellow_deliveries"))
 
 
 def fleet_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

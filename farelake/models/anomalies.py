@@ -4,25 +4,39 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.analytics.audits import CHARGES
 from farelake.functions.numbers import is_finite, signed_log
-from farelake.functions.times import HOUR
 from farelake.models.features import with_duration
 from farelake.models.tariff import FEWEST_RIDES, fit_tariffs
 from farelake.plans.datasets import valid_rides
+from farelake.sources.local import from_rows
 from farelake.trips.prepare import METERED_RATE, SHARED_RATE
 
 # From this score on a ride is worth a look.
 SUSPICIOUS_SCORE = 6.0
 
+# What is looked at in a ride. `fare_due` is the fare under the tariff fitted to its rate code.
+SIGNALS = {
+    "distance": "tripdistance",
+    "duration": "duration_seconds",
+    "speed": "try_divide(tripdistance * 60, minutes)",
+    "fare_against_tariff": "try_divide(100 * fareamount, fare_due)",
+    "total_against_charges": f"totalamount - ({' + '.join(CHARGES)})",
+    "tip_against_fare": "try_divide(tipamount, fareamount)",
+}
+
+_RATE_CODES = range(METERED_RATE, SHARED_RATE + 1)
+
 # In a normal distribution these quantiles lie two standard deviations around the median.
 _QUANTILES = [0.02275, 0.5, 0.97725]
 
-# On the signals' logarithmic scale, a difference of a few percent is never remarkable.
+# Signals are compared on a logarithmic scale. There a difference of a few percent is never
+# remarkable, and no finite number reaches the value that stands for NaN and infinity.
 _LEAST_SPREAD = 0.03
+_NOT_FINITE = 710.0
 
 
 @dataclass(frozen=True)
@@ -30,39 +44,32 @@ class AnomalyModel:
     """What is normal under each rate code, learned from the rides themselves.
 
     Attributes:
-        tariffs: base fare, price per mile and price per minute, by rate code.
-        quantiles: for each signal, its low, middle and high value by rate code. The key None
-            holds those of the commonest code, which serve for codes with too few rides.
+        tariffs: the base fare and prices per mile and minute. At most a row per known rate code.
+        norms: each signal's low, middle and high value. At most a row per known rate code.
     """
 
-    tariffs: dict[int, list[float]]
-    quantiles: dict[str, dict[int | None, list[float]]]
+    tariffs: DataFrame
+    norms: DataFrame
 
     @classmethod
     def fit(cls, rides: DataFrame) -> AnomalyModel:
-        """Learn from the valid rides in two passes. Quantiles are not swayed by the faulty ones."""
-        normal = valid_rides(rides).withColumn("_rate", _rate())
-        fitted = fit_tariffs(normal.where(is_finite("fareamount")), "_rate").dropna().collect()
-        tariffs = {row["_rate"]: [row.base_fare, row.per_mile, row.per_minute] for row in fitted}
-
-        signals = _signals(tariffs)
-        spreads = (
-            with_duration(normal)
-            .select("_rate", *(signal.alias(name) for name, signal in signals.items()))
-            .groupBy("_rate")
-            .agg(
-                F.count("*").alias("rides"),
-                *(F.percentile_approx(name, _QUANTILES, 1000).alias(name) for name in signals),
-            )
-            .collect()
-        )
-        usable = {row["_rate"]: row for row in spreads if row.rides >= FEWEST_RIDES}
-        if spreads:
-            usable[None] = max(spreads, key=lambda row: row.rides)
-        quantiles = {
-            name: {rate: row[name] for rate, row in usable.items() if row[name]} for name in signals
-        }
-        return cls(tariffs, quantiles)
+        """Learn from the valid rides in two passes. Quantiles are not swayed by the faulty ones.
+
+        A rate code with too few rides borrows the norms of the commonest.
+        """
+        spark, valid = rides.sparkSession, _with_rate(valid_rides(rides))
+        fitted = fit_tariffs(valid.where(is_finite("fareamount")), "_rate").drop("rides", "rmse")
+        tariffs = from_rows(spark, fitted.collect(), fitted.schema)
+
+        quantiles = [
+            F.percentile_approx(name, _QUANTILES, 1000).alias(f"{name}_norm") for name in SIGNALS
+        ]
+        spreads = _with_signals(valid, tariffs).groupBy("_rate").agg(F.count("*"), *quantiles)
+        found = {rate: (count, *norms) for rate, count, *norms in spreads.collect()}
+        own = {rate: norms for rate, norms in found.items() if norms[0] >= FEWEST_RIDES}
+        commonest = max(found.values(), key=lambda norms: norms[0], default=None)
+        norms = [(rate, *own.get(rate, commonest)) for rate in _RATE_CODES if commonest]
+        return cls(tariffs, from_rows(spark, norms, spreads.schema))
 
     def score(self, rides: DataFrame) -> DataFrame:
         """The rides with an `anomaly_score`, the `main_signal` behind it, and `is_suspicious`.
@@ -70,56 +77,43 @@ class AnomalyModel:
         The score is the distance of the ride's most unusual signal from its median, in standard
         deviations as measured on that side of the median. Without any usable signal it is 0.
         """
-        signals = _signals(self.tariffs)
-        deviations = []
-        for name in signals:
-            value, (low, middle, high) = F.col(f"_{name}"), _three_by_rate(self.quantiles[name])
-            spread = F.when(value > middle, high - middle).otherwise(middle - low) / 2
-            deviation = F.abs(value - middle) / F.greatest(spread, F.lit(_LEAST_SPREAD))
-            deviations.append(F.struct(deviation.alias("score"), F.lit(name).alias("signal")))
-        score = F.zeroifnull("_worst.score")
+        deviations = {}
+        for name in SIGNALS:
+            low, middle, high = (f"{name}_norm[{index}]" for index in range(3))
+            spread = f"if({name} > {middle}, {high} - {middle}, {middle} - {low}) / 2"
+            deviation = f"abs({name} - {middle}) / greatest({spread}, {_LEAST_SPREAD})"
+            deviations[name] = F.expr(deviation)
+        main_signal = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
         return (
-            with_duration(rides.withColumn("_rate", _rate()))
-            .withColumns({f"_{name}": signal for name, signal in signals.items()})
-            .withColumn("_worst", F.greatest(*deviations))
-            .select(
+            _with_signals(_with_rate(rides), self.tariffs)
+            .join(self.norms, "_rate", "left")
+            .withColumns(deviations)
+            .withColumn("anomaly_score", F.greatest(F.lit(0.0), *SIGNALS))
+            .selectExpr(
                 *rides.columns,
-                score.alias("anomaly_score"),
-                F.when(score > 0, F.col("_worst.signal")).alias("main_signal"),
-                (score >= SUSPICIOUS_SCORE).alias("is_suspicious"),
+                "anomaly_score",
+                f"CASE anomaly_score WHEN 0 THEN NULL {main_signal} END AS main_signal",
+                f"anomaly_score >= {SUSPICIOUS_SCORE} AS is_suspicious",
             )
         )
 
 
-def _rate() -> Column:
-    """The rate code, with unknown ones taken as metered. This bounds the model to six groups."""
+def _with_rate(rides: DataFrame) -> DataFrame:
+    """Unknown rate codes are taken as metered, which bounds the size of the model."""
     code = F.col("ratecodeid")
-    return F.when(code.between(METERED_RATE, SHARED_RATE), code).otherwise(METERED_RATE)
-
-
-def _three_by_rate(values: dict[int | None, list[float]]) -> list[Column]:
-    """The three numbers that apply to a ride's rate code, or nulls."""
-    by_code = [values.get(code, values.get(None, [None] * 3)) for code in range(SHARED_RATE + 1)]
-    arrays = (", ".join("NULL" if x is None else f"{x!r}D" for x in xs) for xs in zip(*by_code))
-    return [F.expr(f"CAST(array({array}) AS array<double>)[_rate]") for array in arrays]
-
-
-def _signals(tariffs: dict[int, list[float]]) -> dict[str, Column]:
-    """What is looked at in a ride, each on a logarithmic scale and null where it is unknown."""
-    base_fare, per_mile, per_minute = _three_by_rate(tariffs)
-    distance, fare = F.col("tripdistance"), F.col("fareamount")
-    due = base_fare + per_mile * distance + per_minute * F.col("minutes")
-    charged = sum(map(F.col, CHARGES))
-    signals = {
-        "distance": signed_log(distance),
-        "duration": signed_log("duration_seconds"),
-        "speed": signed_log(F.try_divide(distance * HOUR, "duration_seconds")),
-        "fare_against_tariff": signed_log(fare) - signed_log(due),
-        "total_against_charges": signed_log(F.col("totalamount") - charged),
-        "tip_against_fare": signed_log(F.try_divide("tipamount", fare)),
-    }
-    # NaN and infinite readings become the largest that a finite number could give.
-    return {
-        name: F.when(signal.isNotNull(), F.greatest(F.least(signal, F.lit(710.0)), F.lit(-710.0)))
-        for name, signal in signals.items()
+    return rides.withColumn("_rate", F.when(code.isin(*_RATE_CODES), code).otherwise(METERED_RATE))
+
+
+def _with_signals(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
+    scaled = {
+        name: F.when(is_finite(name), signed_log(name)).when(F.isnotnull(name), _NOT_FINITE)
+        for name in SIGNALS
     }
+    fare_due = F.expr("base_fare + per_mile * tripdistance + per_minute * minutes")
+    return (
+        with_duration(rides)
+        .join(tariffs, "_rate", "left")
+        .withColumn("fare_due", fare_due)
+        .withColumns({name: F.expr(signal) for name, signal in SIGNALS.items()})
+        .withColumns(scaled)
+    )

@@ -43,8 +43,8 @@ class Segmentation:
         scales = [1 / spread if spread and spread > 1e-12 else 0.0 for spread in moments[1]]
         model = cls(means, scales, centres=[[0.0] * len(MEASURES)])
 
-        point = model._point()
-        cell = [F.width_bucket(x, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), _GRID_CELLS) for x in point]
+        point, reach = model._point(), F.lit(_GRID_REACH)
+        cell = [F.width_bucket(name, -reach, reach, _GRID_CELLS) for name in point]
         centroids = (
             rides.withColumns(point)
             .groupBy(*cell)
@@ -63,7 +63,7 @@ class Segmentation:
         """The rides with the number of their nearest centre as `segment`."""
         point = self._point()
         distances = [
-            " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(point, centre))
+            " + ".join(f"({x} - {at!r}D) * ({x} - {at!r}D)" for x, at in zip(point, centre))
             for centre in self.centres
         ]
         nearest = "int(array_position(_distances, array_min(_distances))) - 1 AS segment"

@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from farelake.functions.text import quote_name
 from farelake.operators.conform import UNFIT_COLUMN, conform, field_named
+from farelake.schemas import declare
 
 _NEW = "_new_"
 
@@ -24,7 +24,7 @@ def assign(rows: DataFrame, values: Mapping[str, Column], where: Column) -> Data
     fields = [field_named(rows.schema, name) for name in values]
     proposed = {_NEW + f.name: F.when(where, value) for f, value in zip(fields, values.values())}
     widened = rows.withColumn("_chosen", where)
-    schema = StructType([*widened.schema, *(StructField(_NEW + f.name, f.dataType) for f in fields)])
+    schema = declare(widened.schema, **{_NEW + f.name: f.dataType for f in fields})
     chosen = {
         f.name: F.expr(f"if(_chosen, {quote_name(_NEW + f.name)}, {quote_name(f.name)})")
         for f in fields

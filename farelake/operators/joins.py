@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Joins that stay right with null keys and even with hot ones."""
 
 from __future__ import annotations
 
@@ -17,3 +17,12 @@ def join_null_safe(
     renamed = {key: f"_other_key{index}" for index, key in enumerate(keys)}
     equal = " AND ".join(f"{quote_name(key)} <=> {other}" for key, other in renamed.items())
     return rows.join(others.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
+def filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    """A 'semi' or 'anti' join for a key that may be hot on both sides.
+
+    The other side is reduced to its distinct keys. The hint then gives it a shuffle of its own:
+    Spark does not split the hot keys of a join that reuses the partitions of an aggregate.
+    """
+    return rows.join(others.select(key).distinct().hint("rebalance"), key, how)

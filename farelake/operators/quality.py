@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +26,13 @@ class Rule:
         if self.on_violation not in ("drop", "fail"):
             raise ValueError(f"on_violation is 'drop' or 'fail', not {self.on_violation!r}")
 
+    def broken(self) -> Column:
+        """Whether a row breaks the rule."""
+        return F.expr(f"({self.condition}) IS NOT TRUE")
+
     def failures(self) -> Column:
         """An aggregate that counts the rows that break the rule."""
-        return F.expr(f"count_if(({self.condition}) IS NOT TRUE)")
+        return F.count_if(self.broken())
 
 
 @dataclass(frozen=True)
@@ -60,6 +66,12 @@ def drop_failing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows
 
 
+def violating_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break any rule, with the names of all that they break as `broken_rules`."""
+    names = F.concat_ws(", ", *(F.when(rule.broken(), rule.name) for rule in rules))
+    return rows.where(reduce(or_, map(Rule.broken, rules))).withColumn("broken_rules", names)
+
+
 def screen(rows: DataFrame, rules: Sequence[Rule]) -> Screening:
     """Apply all rules, raising `RuleViolation` if any row breaks a fail rule.
 

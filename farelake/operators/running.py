@@ -17,6 +17,7 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[str],
     block: Column,
+    ungrouped: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sum, minimum or maximum of `value` over the earlier rows of the same keys.
 
@@ -27,18 +28,20 @@ def with_preceding(
     Args:
         block: a coarse form of the order that never falls as the order rises, such as the hour
             of a time. A task gets one block's rows, or one row for each block of a group.
+        ungrouped: if `rows` is itself such an aggregate, its input. The blocks' aggregates are
+            then taken from that, which spares a second shuffle of all rows.
     """
-    rows = rows.withColumn("_block", block)
     earlier = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
     openers = (
-        rows.groupBy(*keys, "_block")
+        (rows if ungrouped is None else ungrouped)
+        .groupBy(*keys, block.alias("_block"))
         .agg(aggregate(value).alias(value))
         .withColumns({value: aggregate(value).over(earlier_blocks), "_is_row": F.lit(False)})
     )
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)
     return (
-        rows.withColumn("_is_row", F.lit(True))
+        rows.withColumns({"_block": block, "_is_row": F.lit(True)})
         .unionByName(openers, allowMissingColumns=True)
         .withColumn(into, aggregate(value).over(earlier_rows.rowsBetween(*earlier)))
         .where("_is_row")

@@ -27,14 +27,16 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int = 0)
         .withColumn("_offset", F.pmod(F.xxhash64(F.lit(seed), stratum), "_n"))
     )
     block_bits = shuffle_partitions(spark).bit_length() + 1
+    shuffled = F.xxhash64(F.lit(seed), *rows.columns)
     lined_up = with_preceding(
-        count_copies(rows).withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns)),
+        count_copies(rows).withColumn("_hash", shuffled),
         F.sum,
         "copies",
         into="_before",
         keys=[stratum],
         order=["_hash", *rows.columns],
         block=F.shiftright("_hash", 64 - block_bits),
+        ungrouped=rows.withColumns({"_hash": shuffled, "copies": F.lit(1)}),
     ).fillna(0, ["_before"])
 
     def drawn_up_to(place: str) -> str:

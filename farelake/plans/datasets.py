@@ -25,6 +25,9 @@ RIDE_RULES = (
 
 ROUTE = ["pickuplocationid", "droplocationid"]
 
+# Of two delivered records of a ride, the one that is greater in these columns is the newer.
+RECORD_ORDER = ["delivery_no", "record_id"]
+
 _RIDE = with_comments(YELLOW_RIDE, rideid="Declared key of a ride; repeats are not checked")
 _SILVER_FIELDS = pick(
     _RIDE, "rideid", "vendorid", "pickuptime", "droptime", *ROUTE, "tripdistance", "totalamount"

@@ -130,6 +130,13 @@ EXPECTATION_METRICS = " UNION ALL ".join(
     for table, rule, action, column in _RULES
 )
 
+REJECTED_RIDES = """
+SELECT *, concat_ws(', ', if(totalamount > 0, NULL, 'Valid_TotalAmount'),
+                    if(tripdistance > 0, NULL, 'Valid_TripDistance'),
+                    if(rideid > 0, NULL, 'Valid_RideId')) AS broken_rules
+FROM yellow_rides WHERE broken_rules <> ''
+"""
+
 DELIVERY_FAIL_GATE = f"""
 SELECT *, sum(added_rows) OVER (ORDER BY delivery_no)::BIGINT AS silver_rows
 FROM (SELECT delivery_no, count(*) AS input_rows,

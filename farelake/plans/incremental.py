@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import is_finite
 from farelake.operators.changes import latest_per_key
+from farelake.operators.joins import filter_by_keys
 from farelake.plans.datasets import ROUTE, VALID_RIDE_ID, summed_totals, valid_rides
-from farelake.storage import Scratch
 from farelake.tables import Batch, VersionedTable
 
 _RIDE = ["rideid", *ROUTE, "tripdistance", "totalamount"]
 _CELL = [*ROUTE, "distance_band", "amount_band"]
 _DELIVERY = "delivery "
+_INFINITY = "double('Infinity')"
 
 
 class IncrementalGold:
@@ -31,7 +29,6 @@ class IncrementalGold:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.ledger = VersionedTable(spark, f"{path}/ledger")
         self.totals = VersionedTable(spark, f"{path}/totals")
 
@@ -56,10 +53,8 @@ class IncrementalGold:
             if any(other > delivery_no for other in _deliveries_in(self.ledger)):
                 raise ValueError(f"delivery {delivery_no} is older than one that is applied")
             usable = delivered.where(VALID_RIDE_ID.condition).select("record_id", *_RIDE)
-            with Scratch(self.spark, "delivery") as scratch:
-                latest = scratch.keep(latest_per_key(usable, ["rideid"], ["record_id"]))
-                entries = _additions(latest).unionByName(self._reversals(latest))
-                self.ledger.append(entries, batch=batch)
+            latest = latest_per_key(usable, ["rideid"], ["record_id"])
+            self.ledger.append(_additions(latest).unionByName(self._reversals(usable)), batch=batch)
         self._catch_up()
 
     def summary(self) -> DataFrame:
@@ -68,8 +63,7 @@ class IncrementalGold:
 
     def _reversals(self, rides: DataFrame) -> DataFrame:
         return (
-            self.ledger.read()
-            .join(rides, "rideid", "semi")
+            filter_by_keys(self.ledger.read(), rides, "rideid", "semi")
             .groupBy(*_RIDE)
             .agg((-F.sum("copies")).alias("copies"))
             .where("copies != 0")
@@ -91,26 +85,27 @@ def _additions(rides: DataFrame) -> DataFrame:
     return valid_rides(rides).select(*_RIDE, F.lit(1).cast("bigint").alias("copies"))
 
 
-def _band(name: str) -> Column:
+def _band_sql(name: str) -> str:
     """Steps of a millionfold, with all everyday values in one. NaN and infinity have their own."""
-    return F.when(is_finite(name), F.floor(F.log10(name) / 6 + 0.4)).otherwise(F.col(name))
+    return f"if({name} < {_INFINITY}, floor(log10({name}) / 6 + 0.4), {name})"
 
 
 def _cells(entries: DataFrame) -> DataFrame:
-    return entries.select(
+    return entries.selectExpr(
         *ROUTE,
-        _band("tripdistance").alias("distance_band"),
-        _band("totalamount").alias("amount_band"),
-        F.col("copies").alias("totalrides"),
-        (F.col("copies") * F.col("tripdistance")).alias("totaldistance"),
-        (F.col("copies") * F.col("totalamount")).alias("totalamount"),
+        f"{_band_sql('tripdistance')} AS distance_band",
+        f"{_band_sql('totalamount')} AS amount_band",
+        "copies AS totalrides",
+        "copies * tripdistance AS totaldistance",
+        "copies * totalamount AS totalamount",
     )
 
 
 def _added_up(cells: DataFrame) -> DataFrame:
     # Infinity less infinity is NaN, but a cell that still has infinite readings sums to infinity.
-    mended = {
-        total: F.when(F.col(band) == math.inf, F.col(band)).otherwise(F.col(total))
+    sums = [
+        F.expr(f"if({band} = {_INFINITY}, {_INFINITY}, sum({total})) AS {total}")
         for total, band in (("totaldistance", "distance_band"), ("totalamount", "amount_band"))
-    }
-    return cells.groupBy(*_CELL).agg(*summed_totals()).where("totalrides > 0").withColumns(mended)
+    ]
+    rides = F.sum("totalrides").alias("totalrides")
+    return cells.groupBy(*_CELL).agg(rides, *sums).where("totalrides > 0")

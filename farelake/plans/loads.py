@@ -59,7 +59,7 @@ def trip_load(input_path: str, period: Period, table: str) -> Load:
 
 def zone_load(input_path: str, table: str) -> Load:
     """Reads the zone list's CSV file and replaces the table."""
-    return Load("zones", table, lambda spark: read_typed(spark, input_path, ZONE).drop("file_name"))
+    return Load("zones", table, lambda spark: read_zone_file(spark, input_path))
 
 
 def run_workflow(spark: SparkSession, run_id: str, loads: Sequence[Load]) -> None:
@@ -73,6 +73,11 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     return read_typed(spark, path, GREEN_TRIP).drop("file_name")
 
 
+def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
+    """The zone list from its CSV file, under its declared schema."""
+    return read_typed(spark, path, ZONE).drop("file_name")
+
+
 def load_month(table: VersionedTable, month: str, raw_trips: DataFrame) -> Version:
     """Load or reload one month (yyyy-MM) of a table that is partitioned by `load_month`.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farelake.errors import Stopped
 from farelake.functions.times import utc_date
 from farelake.operators.placement import split_batches
-from farelake.operators.quality import rule_metrics
+from farelake.operators.quality import rule_metrics, violating_rows
 from farelake.plans import loads
 from farelake.plans.admission import offer_delivery
 from farelake.plans.datasets import RIDE_RULES, ZONE_RULES, date_totals, valid_rides
@@ -45,6 +45,7 @@ __all__ = [
     "load_workflow_restart",
     "medallion_refresh",
     "monthly_backfill",
+    "rejected_rides",
     "rejected_trips",
     "rides_bronze",
     "rides_silver",
@@ -85,7 +86,8 @@ def load_workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             if table.exists():
                 version, rows = table.version().number, spark.table(table.name).count()
             found.append((attempt, load.task, version, rows))
-    return from_rows(spark, found, "attempt int, task string, table_version bigint, row_count bigint")
+    schema = "attempt int, task string, table_version bigint, row_count bigint"
+    return from_rows(spark, found, schema)
 
 
 def green_trips_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +181,11 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source of the silver layer pass and fail each rule."""
-    sources = {"taxi_zones": ZONE_RULES, "yellow_rides": RIDE_RULES, "yellow_deliveries": RIDE_RULES}
+    sources = {
+        "taxi_zones": ZONE_RULES,
+        "yellow_rides": RIDE_RULES,
+        "yellow_deliveries": RIDE_RULES,
+    }
     reports = (
         rule_metrics(read_feed(spark, data_dir, feed), rules).select(
             F.lit(feed).alias("source_table"), "*"
@@ -189,6 +195,13 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rides that do not reach silver, each with the rules that it breaks."""
+    quarantine = scratch_table(spark)
+    quarantine.overwrite(violating_rows(read_feed(spark, data_dir, "yellow_rides"), RIDE_RULES))
+    return quarantine.read()
+
+
 def delivery_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deliveries get into silver, when one bad ride id rejects a whole delivery."""
     silver = scratch_table(spark)
@@ -210,6 +223,7 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary by location after all deliveries were applied to it one by one."""
     gold = IncrementalGold(spark, Scratch(spark, "gold").path)
     gold.start(read_feed(spark, data_dir, "yellow_rides"))
-    for number, rides in split_batches(read_feed(spark, data_dir, "yellow_deliveries"), "delivery_no"):
+    deliveries = read_feed(spark, data_dir, "yellow_deliveries")
+    for number, rides in split_batches(deliveries, "delivery_no"):
         gold.apply(number, rides)
     return gold.summary()

@@ -17,6 +17,7 @@ from farelake.functions.times import Period, utc_month
 from farelake.operators.quality import drop_failing
 from farelake.plans.datasets import (
     GOLD_BY_ZONE,
+    RECORD_ORDER,
     RIDES_BRONZE,
     RIDES_SILVER,
     VALID_RIDE_ID,
@@ -25,15 +26,12 @@ from farelake.plans.datasets import (
     valid_rides,
     zone_totals,
 )
-from farelake.schemas import DELIVERED_RIDE, GREEN_TRIP, YELLOW_RIDE
+from farelake.schemas import DELIVERED_RIDE, GREEN_TRIP, YELLOW_RIDE, pick
 from farelake.storage import Scratch
 from farelake.streaming.stream import FileStream
 from farelake.tables import Batch, VersionedTable
 from farelake.trips.prepare import trip_cleaner
 
-# Ids rise with time and corrections concern recent rides, so a batch touches few ranges of ids.
-IDS_PER_PARTITION = 10_000_000
-
 
 def ingest_rides(
     stream: FileStream, bronze: VersionedTable, silver: VersionedTable
@@ -114,21 +112,14 @@ def clean_trips(stream: FileStream, period: Period, clean: VersionedTable) -> St
 def upsert_rides(
     stream: FileStream, rides: VersionedTable, quarantine: VersionedTable
 ) -> StreamingQuery:
-    """Keep the latest delivered record of each ride, and quarantine records without a usable id."""
-
-    def as_stored(records: DataFrame) -> DataFrame:
-        return records.where(VALID_RIDE_ID.condition).selectExpr(
-            *YELLOW_RIDE.names,
-            "delivery_no",
-            "record_id",
-            f"rideid div {IDS_PER_PARTITION} AS id_range",
-        )
+    """Keep each ride's latest delivered record, and quarantine records without a usable id."""
+    stored = pick(DELIVERED_RIDE, *YELLOW_RIDE.names, *RECORD_ORDER)
+    rides.declare(stored)
+    quarantine.declare(DELIVERED_RIDE)
 
     def publish(records: DataFrame, batch: Batch) -> None:
-        quarantine.append(records.where(f"({VALID_RIDE_ID.condition}) IS NOT TRUE"), batch=batch)
-        rides.upsert(as_stored(records), ["rideid"], order=["delivery_no", "record_id"], batch=batch)
+        quarantine.append(records.where(VALID_RIDE_ID.broken()), batch=batch)
+        usable = records.where(VALID_RIDE_ID.condition).select(*stored.names)
+        rides.upsert(usable, ["rideid"], order=RECORD_ORDER, batch=batch)
 
-    records = stream.read(DELIVERED_RIDE)
-    rides.declare(as_stored(records).schema, partition_by="id_range")
-    quarantine.declare(DELIVERED_RIDE)
-    return stream.start(records, publish)
+    return stream.start(stream.read(DELIVERED_RIDE), publish)

@@ -34,7 +34,7 @@ def stream_rides_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary by zone that a stream of rides leaves."""
-    rides = read_feed(spark, data_dir, "yellow_rides")
+    rides = _narrow_rides(spark, data_dir, "pickuplocationid")
     zones, gold = read_feed(spark, data_dir, "taxi_zones"), scratch_table(spark)
     replay([rides], lambda stream: jobs.summarise_zones(stream, zones, gold))
     return gold.read()
@@ -42,14 +42,16 @@ def stream_gold_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and revenue per location and hour, with every late ride counted."""
-    rides, demand = read_feed(spark, data_dir, "yellow_rides"), scratch_table(spark)
+    rides = _narrow_rides(spark, data_dir, "pickuplocationid", "pickuptime")
+    demand = scratch_table(spark)
     replay([rides], lambda stream: jobs.count_hourly_demand(stream, demand))
     return demand.read().drop("pickup_month")
 
 
 def stream_cab_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cab's takings and last known place, from rides that come out of order."""
-    rides, status = read_feed(spark, data_dir, "yellow_rides"), scratch_table(spark)
+    rides = _narrow_rides(spark, data_dir, "cabnumber", "droptime", "droplocationid")
+    status = scratch_table(spark)
     replay([rides], lambda stream: jobs.track_cabs(stream, status))
     return status.read()
 
@@ -67,4 +69,10 @@ def stream_rides_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_feed(spark, data_dir, "yellow_deliveries")
     rides, quarantine = scratch_table(spark), scratch_table(spark)
     replay([records], lambda stream: jobs.upsert_rides(stream, rides, quarantine))
-    return rides.read().drop("id_range")
+    return rides.read()
+
+
+def _narrow_rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """All rides, in just the columns that a job looks at, so that the replay copies no others."""
+    rides = read_feed(spark, data_dir, "yellow_rides")
+    return rides.select(*columns, "tripdistance", "totalamount")

@@ -28,7 +28,8 @@ def replay(
         for number, rows in enumerate(tables):
             waiting = f"waiting-{number}"
             instalment = F.pmod(F.monotonically_increasing_id(), F.lit(parts))
-            write_parquet(rows.withColumn("instalment", instalment), scratch / waiting, "instalment")
-            for part, name in enumerate(scratch.names(waiting)):
+            write_parquet(rows.withColumn("part", instalment), scratch / waiting, "part")
+            # A table without rows lands as one empty folder, so that the job still runs.
+            for part, name in enumerate(scratch.names(waiting) or [""]):
                 scratch.move(f"{waiting}/{name}", f"landing/{number}-{part}")
                 job(stream).awaitTermination()

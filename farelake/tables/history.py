@@ -80,6 +80,7 @@ class History:
     def __init__(self, spark: SparkSession, table_path: str):
         self._table_path = table_path
         self._folder = Folder(spark, f"{table_path}/_history")
+        self._known = 0
 
     def latest(self) -> Version | None:
         """The newest version, or None if nothing is published."""
@@ -128,10 +129,12 @@ class History:
 
     def _count(self) -> int:
         """Found by doubling and halving: a table fed by a stream has too many versions to list."""
-        bound = 1
-        while self._has(bound - 1):
-            bound *= 2
-        return bisect_right(range(bound), False, lo=bound // 2, key=lambda n: not self._has(n))
+        known, step = self._known if self._known and self._has(self._known - 1) else 0, 1
+        while self._has(known + step - 1):
+            known, step = known + step, 2 * step
+        unsure = range(known, known + step - 1)
+        self._known = known + bisect_right(unsure, False, key=lambda number: not self._has(number))
+        return self._known
 
     def _has(self, number: int) -> bool:
         return self._folder.has(_file_name(number))

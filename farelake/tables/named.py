@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from farelake.functions.text import quote_name, quote_table, quote_text
+from farelake.operators.conform import fields_not_in
 from farelake.sources.catalog import database_of, drop_table
 from farelake.tables.history import Version
-from farelake.tables.slices import WRITE, membership_sql, value_of, write_of
+from farelake.tables.slices import folder_columns, folder_values, membership_sql
 from farelake.tables.versioned import VersionedTable
 
 
@@ -82,15 +83,16 @@ class NamedTable(VersionedTable):
         return f"{self.name}_files_{zlib.crc32(layout.encode()):08x}"
 
     def _add_slices(self, files: str, version: Version, slices: frozenset[str]) -> None:
-        columns = [f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in version.schema]
-        folders = [WRITE, *map(quote_name, filter(None, [version.partition_by]))]
+        folders = folder_columns(version)
+        fields = [*version.schema, *fields_not_in(folders, version.schema)]
+        columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)
+        names = [quote_name(name) for name in folders.names]
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_table(files)}"
-            f" ({', '.join(columns)}, {WRITE} string) USING parquet"
-            f" PARTITIONED BY ({', '.join(folders)}) LOCATION {quote_text(self.path)}"
+            f"CREATE TABLE IF NOT EXISTS {quote_table(files)} ({columns}) USING parquet"
+            f" PARTITIONED BY ({', '.join(names)}) LOCATION {quote_text(self.path)}"
         )
         if slices:
-            partitions = " ".join(_partition_sql(folders, name) for name in sorted(slices))
+            partitions = " ".join(_partition_sql(names, name) for name in sorted(slices))
             self.spark.sql(f"ALTER TABLE {quote_table(files)} ADD IF NOT EXISTS {partitions}")
 
 
@@ -99,5 +101,5 @@ def _comment_sql(comment: str | None) -> str:
 
 
 def _partition_sql(folders: list[str], slice_name: str) -> str:
-    values = zip(folders, (write_of(slice_name), value_of(slice_name)))
+    values = zip(folders, folder_values(slice_name))
     return f"PARTITION ({', '.join(f'{name} = {quote_text(text)}' for name, text in values)})"

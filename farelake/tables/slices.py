@@ -1,22 +1,24 @@
 """Where a table's rows lie.
 
-Every write goes to a folder of its own, `_write=<id>`, with a subfolder per partition value.
-One such subfolder is a slice, named `<id>/<value>`, or `<id>` if the value is null or the table
-is not partitioned. Slices never change, so versions can share them. To Spark the write id is one
-more partition column: any set of slices is a single Parquet scan with partition pruning.
+Every write goes to new folders, `_write=<id>/_chunk=<n>/<column>=<value>`. A chunk is the output
+of a fixed number of tasks, and the last level exists only in a partitioned table. One such folder
+is a slice: the least that a change has to rewrite, and bounded however large its partition is.
+
+Slices never change, so versions can share them. To Spark the write id and the chunk are two more
+partition columns, which makes any set of slices a single Parquet scan with partition pruning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from farelake.errors import RuleViolation, UnfitValues
 from farelake.functions.text import quote_name, quote_text
-from farelake.operators.conform import UNFIT_COLUMN, conform
+from farelake.operators.conform import UNFIT_COLUMN, conform, fields_not_in
 from farelake.operators.quality import Rule
 from farelake.schemas import BIGINT, STRING, TIMESTAMP, declare, pick
 from farelake.session import WRITE_SETTINGS, scoped_settings
@@ -26,33 +28,35 @@ from farelake.storage import NewFolder
 from farelake.tables.history import Version
 
 WRITE = "_write"
+CHUNK = "_chunk"
 SLICE = "_slice"
 
-_FILE_LISTING = declare(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
+_LISTING = declare(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def write_of(slice_name: str) -> str:
-    """The id of the write that made a slice."""
-    return slice_name.partition("/")[0]
+def folder_columns(version: Version) -> StructType:
+    """The columns that are stored as folder names, outermost first."""
+    own = pick(version.schema, version.partition_by) if version.partition_by else StructType()
+    return declare(declare(**{WRITE: STRING, CHUNK: STRING}), own)
 
 
-def value_of(slice_name: str) -> str | None:
-    """The partition value of a slice, as text."""
-    return slice_name.partition("/")[2] or None
+def folder_values(slice_name: str) -> tuple[str, str, str | None]:
+    """The write id, chunk and partition value in a slice's name, `<id>/<n>[/<value>]`."""
+    write, chunk, *value = slice_name.split("/", 2)
+    return write, chunk, value[0] if value else None
 
 
-def slice_sql(version: Version) -> str:
-    """SQL for the name of the slice that holds a row."""
-    if not version.partition_by:
-        return WRITE
-    return f"concat_ws('/', {WRITE}, CAST({quote_name(version.partition_by)} AS string))"
+def in_partitions(version: Version, values: Collection[str | None]) -> set[str]:
+    """The slices of a version that have one of these partition values."""
+    return {name for name in version.slices if folder_values(name)[2] in values}
 
 
 def membership_sql(version: Version, slices: Collection[str]) -> str:
-    """SQL that is true for the rows of `slices`. It names partition columns only."""
+    """SQL that is true for the rows of `slices`. It names folder columns only."""
     if not slices:
         return "false"
-    return f"{slice_sql(version)} IN ({', '.join(quote_text(name) for name in sorted(slices))})"
+    return f"{_name_sql(version)} IN ({', '.join(map(quote_text, sorted(slices)))})"
 
 
 def read_slices(
@@ -61,28 +65,24 @@ def read_slices(
     """The rows of some of a version's slices, in its column order and followed by `SLICE`."""
     if not slices:
         return from_rows(spark, [], declare(version.schema, **{SLICE: STRING}))
-    reader = spark.read.format("parquet").schema(declare(version.schema, **{WRITE: STRING}))
-    columns = [quote_name(name) for name in version.schema.names]
-    rows = _scan(spark, reader, path, version, slices)
-    return rows.selectExpr(*columns, f"{slice_sql(version)} AS {SLICE}")
+    rows = _scan(spark, path, version, slices, "parquet", version.schema)
+    columns = map(quote_name, version.schema.names)
+    return rows.selectExpr(*columns, f"{_name_sql(version)} AS {SLICE}")
 
 
 def list_slice_files(spark: SparkSession, path: str, version: Version) -> DataFrame:
     """A version's data files as `partition_value`, `path` and `size_bytes`. None is opened."""
     if not version.slices:
         return from_rows(spark, [], declare(partition_value=STRING, path=STRING, size_bytes=BIGINT))
-    column = version.partition_by
-    folders = pick(version.schema, *filter(None, [column]))
-    schema = declare(_FILE_LISTING, folders, **{WRITE: STRING})
-    reader = spark.read.format("binaryFile").schema(schema)
-    return _scan(spark, reader, path, version, version.slices).selectExpr(
-        f"CAST({quote_name(column) if column else 'NULL'} AS string) AS partition_value",
-        "path",
-        "length AS size_bytes",
+    value = quote_name(version.partition_by) if version.partition_by else "NULL"
+    return _scan(spark, path, version, version.slices, "binaryFile", _LISTING).selectExpr(
+        f"string({value}) AS partition_value", "path", "length AS size_bytes"
     )
 
 
-def write_slices(rows: DataFrame, version: Version, folder: NewFolder) -> tuple[set[str], int]:
+def write_slices(
+    rows: DataFrame, version: Version, folder: NewFolder, tasks_per_chunk: int
+) -> tuple[set[str], int]:
     """Write rows under a version's schema and checks; return the new slices and their rows.
 
     The rows are validated while they are written, so they are computed once and what was
@@ -97,9 +97,10 @@ def write_slices(rows: DataFrame, version: Version, folder: NewFolder) -> tuple[
         F.expr(f"min({UNFIT_COLUMN}) AS unfit_column"),
         *(check.failures().alias(f"check {check.name}") for check in checks),
     )
-    writer = observed.drop(UNFIT_COLUMN).write
+    chunk = f"spark_partition_id() div {tasks_per_chunk} AS {CHUNK}"
+    chunked = observed.selectExpr(f"* EXCEPT ({UNFIT_COLUMN})", chunk)
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-        writer.parquet(folder.path, partitionBy=version.partition_by)
+        chunked.write.parquet(folder.path, partitionBy=folder_columns(version).names[1:])
 
     found = observation.get
     if found["unfit_rows"]:
@@ -107,21 +108,31 @@ def write_slices(rows: DataFrame, version: Version, folder: NewFolder) -> tuple[
     violations = {check.name: found[f"check {check.name}"] for check in checks}
     if any(violations.values()):
         raise RuleViolation(found["rows"], {name: n for name, n in violations.items() if n})
-    if not found["rows"]:
-        return set(), 0
-    values = map(partition_value, folder.names()) if version.partition_by else [None]
-    return {f"{folder.id}/{value}" if value else folder.id for value in values}, found["rows"]
+
+    written = set()
+    for entry in folder.names():
+        name = f"{folder.id}/{partition_value(entry)}"
+        values = map(partition_value, folder.names(entry)) if version.partition_by else [None]
+        written.update(name if value is None else f"{name}/{value}" for value in values)
+    return written, found["rows"]
+
+
+def _name_sql(version: Version) -> str:
+    parts = (f"string({quote_name(name)})" for name in folder_columns(version).names)
+    return f"concat_ws('/', {', '.join(parts)})"
 
 
 def _scan(
     spark: SparkSession,
-    reader: DataFrameReader,
     path: str,
     version: Version,
     slices: Collection[str],
+    file_format: str,
+    schema: StructType,
 ) -> DataFrame:
-    folders = sorted({f"{path}/{WRITE}={write_of(name)}" for name in slices})
+    writes = sorted({f"{path}/{WRITE}={folder_values(name)[0]}" for name in slices})
+    schema = StructType([*schema, *fields_not_in(folder_columns(version), schema)])
     # Left alone, Spark starts a task for every folder that it lists.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        return reader.load(folders, basePath=path).where(membership_sql(version, slices))
+    with scoped_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        files = spark.read.load(writes, file_format, schema, basePath=path)
+    return files.where(membership_sql(version, slices))

@@ -47,6 +47,7 @@ class VersionedTable:
     Args:
         clock: gives the commit time of each version.
         audit: is shown the table as a write would leave it, and may raise to prevent that.
+        tasks_per_chunk: fewer make a change cheaper and the history entries longer.
     """
 
     def __init__(
@@ -56,12 +57,14 @@ class VersionedTable:
         *,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
         audit: Audit | None = None,
+        tasks_per_chunk: int = 128,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._history = History(spark, self.path)
         self._clock = clock
         self._audit = audit
+        self._tasks_per_chunk = tasks_per_chunk
 
     # Reading
 
@@ -188,8 +191,8 @@ class VersionedTable:
         if not base.partition_by:
             raise ValueError(f"the table at {self.path} is not partitioned")
         typed = F.lit(value).cast(base.schema[base.partition_by].dataType)
-        text = self.spark.sql("VALUES (0)").select(typed.cast("string")).first()[0] or None
-        replaced = {name for name in base.slices if slices.value_of(name) == text}
+        (as_text,) = self.spark.range(1, numPartitions=1).select(typed.cast("string")).first()
+        replaced = slices.in_partitions(base, [as_text or None])
         rows = rows.withColumn(base.partition_by, typed)
         return self._write("replace partition", base, rows, retire=replaced)
 
@@ -315,7 +318,7 @@ class VersionedTable:
             for value, files, size in sizes.agg(F.count("*"), F.sum("size_bytes")).collect()
             if files > 1 and size / files < target_file_bytes / 2
         }
-        crowded = {name for name in base.slices if slices.value_of(name) in wanted_files}
+        crowded = slices.in_partitions(base, wanted_files)
         value = F.col(base.partition_by) if base.partition_by else F.lit(None)
         # The rows of a small file stay together, which keeps its time range narrow.
         rows = dedicate_tasks(
@@ -341,7 +344,7 @@ class VersionedTable:
         """Publish the version after `base`, in which `rows` take the place of some slices."""
         folder = NewFolder(self.spark, self.path, f"{slices.WRITE}=")
         try:
-            added, rows_written = slices.write_slices(rows, base, folder)
+            added, rows_written = slices.write_slices(rows, base, folder, self._tasks_per_chunk)
             draft = replace(
                 base,
                 slices=base.slices.difference(retire).union(added),

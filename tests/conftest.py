@@ -16,10 +16,10 @@ from tests.harsh_data import write_harsh_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any reliance on its time zone shows."""
+    """A session that retries failed tasks, far from UTC so that reliance on its zone shows."""
     session = build_session(
         "farelake-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -33,7 +33,8 @@ def test_a_gap_is_measured_from_the_latest_earlier_dropoff(frame):
 def test_a_ride_is_under_way_until_just_before_its_dropoff(frame):
     spans = [(0, 400 * DAY), (DAY, DAY + 60), (DAY + 60, DAY + 120)]
     peaks = demand.hourly_peaks(rides_over(frame, *spans)).sort("hour_start").toArrow().to_pylist()
-    assert [tuple(hour.values()) for hour in peaks] == [(at(0), 1, 1, at(0)), (at(DAY), 2, 2, at(DAY))]
+    expected = [(at(0), 1, 1, at(0)), (at(DAY), 2, 2, at(DAY))]
+    assert [tuple(hour.values()) for hour in peaks] == expected
 
 
 def test_fleets_are_linked_by_known_licences_only(frame):

@@ -36,7 +36,8 @@ def test_loads(spark, run, csv_inputs, new_table):
     database, trips = f"d{unique_id()}", "--trips @/trips.csv --month 2025-01"
     assert run(f"load-all {trips} --zones @/zones.csv --database {database} --run-id a") == 0
     joined = f"{database}.green_trips JOIN {database}.zones ON pickuplocationid = locationid"
-    assert bag(spark.sql(f"SELECT zone_name, triptimeinminutes FROM {joined}")) == {("Wharf", 10): 1}
+    loaded = spark.sql(f"SELECT zone_name, triptimeinminutes FROM {joined}")
+    assert bag(loaded) == {("Wharf", 10): 1}
     assert run(f"load-month {trips} --path @/months") == 0
     assert run(f"export {trips} --path @/export --table {database}.exported") == 0
     assert new_table("months").read().count() == spark.table(f"{database}.exported").count() == 1

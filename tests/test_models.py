@@ -25,7 +25,8 @@ BLANK_RIDE = ride(**dict.fromkeys(set(YELLOW_RIDE.names) - {"tripdistance", "tot
 
 def test_tariffs_are_the_least_squares_fits(spark, data_dir, duck):
     vendors = duck.sql(duckdb_sql.METERED_FARES).df().fillna({"vendorid": -1}).groupby("vendorid")
-    fitted = {row.vendorid or -1: row for row in queries.fare_tariff_model(spark, data_dir).collect()}
+    tariffs = queries.fare_tariff_model(spark, data_dir).fillna({"vendorid": -1})
+    fitted = {row.vendorid: row for row in tariffs.collect()}
     assert fitted.keys() == {vendor for vendor, rides in vendors if len(rides) >= 30}
     for vendor, row in fitted.items():
         rides = vendors.get_group(vendor)

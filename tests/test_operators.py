@@ -32,7 +32,8 @@ def test_fail_rules_also_see_the_rows_that_drop_rules_remove(frame):
 
 
 def test_a_profile_needs_two_values_for_a_deviation(frame):
-    profile = numeric_profile(frame("one int, none double", (3, None), (None, None)), ["one", "none"])
+    rows = frame("one int, none double", (3, None), (None, None))
+    profile = numeric_profile(rows, rows.columns)
     assert bag(profile) == bag([("one", 1, 3, None, 3, 3), ("none", 0, None, None, None, None)])
 
 
@@ -60,7 +61,7 @@ def test_batches_come_in_numeric_order_with_null_first(frame):
 @pytest.mark.parametrize("aggregate", [F.sum, F.max])
 def test_running_aggregates_equal_those_of_a_plain_window(frame, aggregate):
     chance = random.Random(2)
-    values = [(chance.choice("aab") if t % 7 else None, t, chance.randint(-9, 99)) for t in range(200)]
+    values = [(chance.choice([*"aab", None]), t, chance.randint(-9, 99)) for t in range(200)]
     rows = frame("key string, t int, x bigint", *values, ("c", 0, None), ("c", 50, 1))
     earlier = Window.partitionBy("key").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     in_blocks = with_preceding(

@@ -47,7 +47,8 @@ def test_a_refresh_counts_failures_and_describes_its_datasets(spark, medallion):
         "Valid_TripDistance": 0,
         "Valid_RideId": 0,
     }
-    assert bag(spark.table(f"{medallion.database}.gold_by_zone")) == {("Wharf", "North", 1, 2, 10): 1}
+    gold = spark.table(f"{medallion.database}.gold_by_zone")
+    assert bag(gold) == {("Wharf", "North", 1, 2, 10): 1}
 
     bronze, silver = medallion.table("rides_bronze"), medallion.table("rides_silver")
     assert bronze.version().partition_by == "vendorid"
@@ -120,7 +121,8 @@ def test_the_three_copies_of_a_repeated_export_agree(spark, frame, tmp_path):
 
 def test_no_row_of_a_refused_file_is_stored(new_table, tmp_path):
     (tmp_path / "in").mkdir()
-    for name, text in {"good": "a,b\n1,\n2,3,x\n", "bad": "a,b\n4,5\n6,x\n", "bare": "a,b\n"}.items():
+    texts = {"good": "a,b\n1,\n2,3,x\n", "bad": "a,b\n4,5\n6,x\n", "bare": "a,b\n"}
+    for name, text in texts.items():
         (tmp_path / "in" / name).write_text(text)
     table = new_table()
     table.declare(declare(a=INT, b=INT))

@@ -70,7 +70,11 @@ def test_first_lines_are_found_when_a_file_is_read_in_splits(spark, files):
 @pytest.mark.parametrize(
     ("kind", "fitting", "unfit"),
     [
-        (INT, {"+7": 7, "-007": -7}, ["1.0", "1.", "1e3", "2147483648", "٣", " 1", "1 ", "1L", "-"]),
+        (
+            INT,
+            {"+7": 7, "-007": -7},
+            ["1.0", "1.", "1e3", "2147483648", "٣", " 1", "1 ", "1L", "-"],
+        ),
         (
             DOUBLE,
             {"1e3": 1000.0, ".5": 0.5, "-5.": -5.0},

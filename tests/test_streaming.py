@@ -23,7 +23,11 @@ def stream(spark, tmp_path):
 @pytest.fixture
 def land(stream, frame):
     """Lands rows as one new file."""
-    return lambda schema, *rows: frame(schema, *rows).coalesce(1).write.parquet(stream.landing, "append")
+
+    def write(schema, *rows):
+        frame(schema, *rows).coalesce(1).write.parquet(stream.landing, mode="append")
+
+    return write
 
 
 def run_with_replay(stream, start):

@@ -119,6 +119,14 @@ def test_update_sees_the_old_row_and_spares_other_partitions(table):
     assert {value for value, _ in files_of(table) ^ files_of(table, 0)} == {"2"}
 
 
+def test_a_change_rewrites_only_its_chunk_of_a_large_partition(spark, new_table):
+    table = new_table(tasks_per_chunk=2)
+    rows = spark.range(0, 800, numPartitions=8).withColumn("vendor", F.lit(1))
+    table.create(rows, partition_by="vendor")
+    assert table.delete("id = 5").rows_written == 199
+    assert bag(table.read()) == bag(rows.where("id != 5"))
+
+
 def test_update_can_move_rows_to_another_partition(table):
     table.update({"vendor": "1"}, where="vendor IS NULL")
     assert table.read().where("vendor = 1").count() == 4
@@ -248,7 +256,7 @@ def test_versions_are_found_by_time_even_if_the_clock_runs_back(new_table, frame
     with pytest.raises(VersionNotFound):
         table.read(utc("2025-01-31 23:59:59"))
     history = table.history().sort("committed_at").select("table_version", "operation")
-    assert list(map(tuple, history.collect())) == [(0, "create"), (1, "overwrite"), (2, "overwrite")]
+    assert history.collect() == [(0, "create"), (1, "overwrite"), (2, "overwrite")]
 
 
 def test_diff_counts_copies_in_shared_files_too(table, frame):
@@ -272,9 +280,11 @@ def test_compaction_merges_small_files_only(spark, new_table):
 
 
 def test_daily_files_are_compacted_to_one_per_vendor(spark, harsh_dir, harsh_duck):
-    sql = "SELECT vendorid, count(DISTINCT [lpep_pickup_datetime::DATE]) FROM green_trips GROUP BY 1"
+    days = harsh_duck.sql(
+        "SELECT vendorid, count(DISTINCT [lpep_pickup_datetime::DATE]) FROM green_trips GROUP BY 1"
+    )
     report = queries.table_compact(spark, harsh_dir).collect()
-    assert {row.vendorid: row.files_before for row in report} == dict(harsh_duck.sql(sql).fetchall())
+    assert {row.vendorid: row.files_before for row in report} == dict(days.fetchall())
     assert {row.files_after for row in report} == {1}
 
 

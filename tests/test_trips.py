@@ -54,7 +54,8 @@ def test_only_the_shared_rate_makes_a_shared_trip(frame):
 def test_an_empty_row_is_not_saved_by_its_defaults(frame):
     only_flag = (None, None, None, "", *EMPTY[4:])
     repaired = CLEANER.repair(frame(GREEN_TRIP, EMPTY, only_flag))
-    assert bag(repaired.select("store_and_fwd_flag", "ratecodeid", "payment_type")) == {("", 1, 5): 1}
+    values = repaired.select("store_and_fwd_flag", "ratecodeid", "payment_type")
+    assert bag(values) == {("", 1, 5): 1}
     assert bag(CLEANER.repair(repaired)) == bag(repaired)
 
 

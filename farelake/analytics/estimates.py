@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.analytics.fleet import with_driver
-from farelake.functions.sketches import distinct_sketch, estimate
+from farelake.functions.sketches import distinct_sketch, estimate, fingerprint
 from farelake.functions.text import canonical_id
 from farelake.functions.times import utc_date, utc_month
 
@@ -18,10 +18,13 @@ _PERCENTILE_ACCURACY = 2000
 
 def cabs_per_location(rides: DataFrame) -> DataFrame:
     """Per pickup location and month: its rides, and about how many cabs and drivers served it."""
-    return rides.groupBy("pickuplocationid", utc_month("pickuptime").alias("pickup_month")).agg(
-        F.count("*").alias("rides"),
-        estimate(distinct_sketch(canonical_id("cabnumber"))).alias("cabs"),
-        estimate(distinct_sketch(canonical_id("driverlicensenumber"))).alias("drivers"),
+    numbers = {"cabs": "cabnumber", "drivers": "driverlicensenumber"}
+    estimates = [estimate(distinct_sketch(name)).alias(name) for name in numbers]
+    return (
+        rides.withColumns({name: canonical_id(number) for name, number in numbers.items()})
+        .withColumns({name: fingerprint(name) for name in numbers})
+        .groupBy("pickuplocationid", utc_month("pickuptime").alias("pickup_month"))
+        .agg(F.count("*").alias("rides"), *estimates)
     )
 
 
@@ -32,8 +35,9 @@ def active_drivers(rides: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataF
     """
     days = (
         with_driver(rides.where("pickuptime IS NOT NULL"))
+        .withColumn("driver", fingerprint("driver"))
         .groupBy("vendorid", utc_date("pickuptime").alias("pickup_date"))
-        .agg(distinct_sketch(F.col("driver")).alias("drivers"))
+        .agg(distinct_sketch("driver").alias("drivers"))
         .withColumn("day", F.unix_date("pickup_date"))
     )
     calendar = Window.partitionBy("vendorid").orderBy("day")

@@ -44,7 +44,7 @@ _OPTIONS = {
     "every": {"help": "time between batches, such as '1 minute'; by default run until caught up"},
     "as-of": {"help": "a version number, or a time in ISO 8601"},
     "data": {"help": "folder with one Parquet table per feed"},
-    "output": {"help": "write the result to this Parquet folder instead of showing it"},
+    "output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
 
@@ -72,7 +72,7 @@ def load_month(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Publish a month's clean trips as CSV and Parquet under --path, and as a managed table."""
+    """Publish a month's clean trips as new CSV and Parquet folders and a new managed table."""
     loads.export_trips(
         loads.read_trip_files(spark, args.trips),
         Period.month(args.month),

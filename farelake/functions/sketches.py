@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """An aggregate that sketches the non-null values of a column of any type."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+def fingerprint(value: Column | str) -> Column:
+    """A 64-bit hash that stands for a value of any type in a sketch; null stays null."""
+    return F.when(F.isnotnull(value), F.xxhash64(value))
+
+
+def distinct_sketch(fingerprints: str) -> Column:
+    """An aggregate that sketches a column of fingerprints.
+
+    It takes a name because Spark would interpret an expression here, instead of compiling it.
+    """
+    return F.hll_sketch_agg(fingerprints, SKETCH_BITS)
 
 
 def estimate(sketch: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.sketches import distinct_sketch, estimate
+from farelake.functions.sketches import distinct_sketch, estimate, fingerprint
 from farelake.functions.text import quote_name
 
 
@@ -31,18 +31,18 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def completeness_profile(rows: DataFrame, by: str) -> DataFrame:
     """Per value of `by` and other column: rows, null rows and estimated distinct values."""
-    profiles = []
-    for name in rows.drop(by).columns:
-        value = F.col(quote_name(name))
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("null_rows"),
-                estimate(distinct_sketch(value)).alias("distinct_values"),
-            )
+    columns = rows.drop(by).columns
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(name)).alias("null_rows"),
+            estimate(distinct_sketch(name)).alias("distinct_values"),
         )
-    profiled = rows.groupBy(by).agg(F.array(*profiles).alias("profiles"))
+        for name in columns
+    ]
+    hashed = rows.withColumns({name: fingerprint(name) for name in columns})
+    profiled = hashed.groupBy(by).agg(F.array(*profiles).alias("profiles"))
     return profiled.select(by, F.inline("profiles"))
 
 

@@ -96,16 +96,23 @@ def quarantine_rejects(table: VersionedTable, raw_trips: DataFrame, period: Peri
 
 
 def export_trips(
-    raw_trips: DataFrame, period: Period, *, csv_path: str, parquet_path: str, table: str
+    raw_trips: DataFrame,
+    period: Period,
+    *,
+    csv_path: str,
+    parquet_path: str,
+    table: str,
+    mode: str = "error",
 ) -> None:
     """Publish prepared trips as a CSV folder, a Parquet folder and a managed table.
 
     The trips are cleaned once, into the Parquet folder; the other two are copies of that.
+    Spark's save `mode` says what happens to earlier copies: with 'overwrite' a rerun replaces them.
     """
     spark = raw_trips.sparkSession
     trips = dates_last(prepare(raw_trips, period))
-    write_parquet(trips, parquet_path)
+    write_parquet(trips, parquet_path, mode=mode)
     stored = spark.read.schema(trips.schema).parquet(parquet_path)
-    write_csv(stored, csv_path)
+    write_csv(stored, csv_path, mode=mode)
     create_database(spark, database_of(spark, table))
-    save_table(stored, table)
+    save_table(stored, table, mode=mode)

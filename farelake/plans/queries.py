@@ -99,6 +99,7 @@ def green_trips_export(spark: SparkSession, data_dir: str) -> DataFrame:
         csv_path=folder / "csv",
         parquet_path=folder / "parquet",
         table=table,
+        mode="overwrite",
     )
     return read_exported(spark, folder / "csv", spark.table(table).schema)
 

@@ -40,9 +40,9 @@ def drop_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {quote_table(database)}")
 
 
-def save_table(rows: DataFrame, table: str, *partition_by: str) -> None:
-    """Create or replace a managed Parquet table."""
-    writer = rows.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
+def save_table(rows: DataFrame, table: str, *partition_by: str, mode: str = "error") -> None:
+    """Write a managed Parquet table under one of Spark's save modes."""
+    writer = rows.write.mode(mode).format("parquet").partitionBy(*partition_by)
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.saveAsTable(quote_table(table))
 

@@ -150,9 +150,9 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     return read_typed(spark, path, StructType.fromDDL(", ".join(fields)))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder with CSV files that have headers and keep every digit."""
-    rows.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, *, mode: str = "error") -> None:
+    """Write CSV files that have headers and keep every digit, under one of Spark's save modes."""
+    rows.write.mode(mode).options(**_EXPORT_DIALECT).csv(path)
 
 
 def read_exported(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -29,5 +29,7 @@ def parse_objects(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every non-blank line as `record` or `corrupt_line`, under a schema inferred from all."""
-    schema = spark.read.options(mode="DROPMALFORMED", **_STRICT).json(path).schema
-    return parse_objects(spark.read.text(path).toDF("line"), schema)
+    lines, schema = spark.read.text(path).toDF("line"), StructType()
+    if lines.inputFiles():
+        schema = spark.read.options(mode="DROPMALFORMED", **_STRICT).json(path).schema
+    return parse_objects(lines, schema)

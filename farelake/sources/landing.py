@@ -1,8 +1,8 @@
 """The landing folder: raw text files, and what can be said of them without parsing.
 
-A file can have only one writer. So that no task has to write a huge one, a file of more than a
-million lines lands in pieces: `trips.csv`, `trips.csv.piece-1` and so on. The readers of this
-package treat the pieces as the one file they are.
+A file can have only one writer. So that no task has to write a large share of all lines, a huge
+file lands in pieces: `trips.csv`, `trips.csv.piece-1` and so on. The readers of this package
+treat the pieces as the one file they are.
 """
 
 from __future__ import annotations
@@ -20,26 +20,34 @@ from farelake.sources.parquet import partition_value
 from farelake.storage import Folder, NewFolder
 
 PIECE_MARK = ".piece-"
+SMALLEST_PIECE_LINES = 50_000
+LARGEST_PIECE_LINES = 1_000_000
 
 # Spark skips files whose names start with '_' or '.', and Hadoop paths cannot hold a colon.
 _LANDABLE_NAME = re.compile(r"[^_./:][^/:]*")
 _MOVE_THREADS = 8
 
 
-def land_files(lines: DataFrame, folder: str, piece_lines: int = 1_000_000) -> str:
+def land_files(lines: DataFrame, folder: str, piece_lines: int | None = None) -> str:
     """Write archived lines (`file_name`, `line_no`, `line`) as UTF-8 files; return the folder.
 
     Files are written out of sight and then renamed, so none is ever seen half written.
     A file that is already there is not replaced: that raises `FileExistsError`.
+
+    Args:
+        piece_lines: the most lines in one piece; by default one task's even share, within bounds.
     """
     spark = lines.sparkSession
+    tasks = shuffle_partitions(spark)
+    if piece_lines is None:
+        piece_lines = min(max(lines.count() // tasks, SMALLEST_PIECE_LINES), LARGEST_PIECE_LINES)
     landing = Folder(spark, folder)
     # One computed column: with a constant among the partition columns, Spark discards the sort.
     piece = F.expr(f"concat((line_no - 1) div {piece_lines}, '_', file_name)")
     with NewFolder(spark, folder, "_writing-") as staging:
         (
             lines.select("line", "line_no", piece.alias("piece"))
-            .repartition(shuffle_partitions(spark), "piece")
+            .repartition(tasks, "piece")
             .sortWithinPartitions("piece", "line_no")
             .drop("line_no")
             .write.partitionBy("piece")
@@ -58,7 +66,7 @@ def land_files(lines: DataFrame, folder: str, piece_lines: int = 1_000_000) -> s
 
 def land_file(lines: DataFrame, folder: str, name: str) -> str:
     """Write the archived lines (`line_no`, `line`) of one file; return the folder."""
-    return land_files(lines.withColumn("file_name", F.lit(name)), folder)
+    return land_files(lines.withColumn("file_name", F.lit(name)), folder, LARGEST_PIECE_LINES)
 
 
 def _landing_names(entries: list[str]) -> dict[str, str]:

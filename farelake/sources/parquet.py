@@ -24,8 +24,11 @@ def read_with_source(spark: SparkSession, *paths: str, column: str = "filename")
     return spark.read.parquet(*paths).withColumn(column, F.col("_metadata.file_path"))
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the content of a folder, including partitions that `rows` has nothing for."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, mode: str = "error") -> None:
+    """Write a folder under one of Spark's save modes; by default it must not exist.
+
+    An overwrite also replaces the partitions that `rows` has nothing for.
+    """
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.partitionBy(*partition_by).parquet(path)

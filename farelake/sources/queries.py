@@ -9,7 +9,7 @@ from farelake.operators.profile import filled_rows
 from farelake.schemas import GREEN_TRIP, GREEN_TRIP_WITH_CONGESTION
 from farelake.sources import catalog, csv_files
 from farelake.sources.feeds import read_feed
-from farelake.sources.landing import file_inventory, land_file, land_files
+from farelake.sources.landing import LARGEST_PIECE_LINES, file_inventory, land_file, land_files
 from farelake.sources.parquet import write_parquet
 from farelake.storage import Scratch
 from farelake.trips.lookups import read_payment_types
@@ -27,9 +27,10 @@ __all__ = [
 ]
 
 
-def land_trip_files(spark: SparkSession, data_dir: str) -> str:
+def land_trip_files(spark: SparkSession, data_dir: str, piece_lines: int | None = None) -> str:
     """Land the archived green trip files in a new folder, and return it."""
-    return land_files(read_feed(spark, data_dir, "green_lines"), Scratch(spark, "trips").path)
+    lines = read_feed(spark, data_dir, "green_lines")
+    return land_files(lines, Scratch(spark, "trips").path, piece_lines)
 
 
 def land_zone_file(spark: SparkSession, data_dir: str) -> str:
@@ -40,7 +41,7 @@ def land_zone_file(spark: SparkSession, data_dir: str) -> str:
 
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed trip files with their size, line count and first three lines."""
-    return file_inventory(spark, land_trip_files(spark, data_dir))
+    return file_inventory(spark, land_trip_files(spark, data_dir, LARGEST_PIECE_LINES))
 
 
 def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def vendor_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, revenue and files per vendor of a partitioned folder that was written twice."""
     path = Scratch(spark, "by-vendor").path
     for _ in range(2):
-        write_parquet(read_feed(spark, data_dir, "green_trips"), path, "vendorid")
+        write_parquet(read_feed(spark, data_dir, "green_trips"), path, "vendorid", mode="overwrite")
     return (
         spark.read.schema(GREEN_TRIP)
         .parquet(path)

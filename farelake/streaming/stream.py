@@ -16,12 +16,14 @@ from farelake.tables import Batch, VersionedTable
 
 Publisher = Callable[[DataFrame, Batch], object]
 
-# Keeps state on disk instead of the heap, and checkpoints only what a batch has changed.
+# Keep state on disk instead of the heap, checkpoint only what a batch has changed, and spare the
+# lookup before every write that serves only to count the keys.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

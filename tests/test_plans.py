@@ -2,8 +2,10 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farelake.errors import RuleViolation, Stopped, UnfitValues
@@ -61,7 +63,8 @@ def test_a_refresh_counts_failures_and_describes_its_datasets(spark, medallion):
 
 def test_a_bad_ride_id_leaves_silver_and_gold_as_they_were(medallion, frame):
     medallion.refresh("gold_by_location")
-    write_parquet(frame(YELLOW_RIDE, ride(rideid=0, totalamount=0.0)), medallion.ride_paths[0])
+    bad_ride = frame(YELLOW_RIDE, ride(rideid=0, totalamount=0.0))
+    write_parquet(bad_ride, medallion.ride_paths[0], mode="append")
     with pytest.raises(RuleViolation, match="Valid_RideId"):
         medallion.refresh("gold_by_location")
     assert versions(medallion) == [1, 0, 0]
@@ -69,7 +72,7 @@ def test_a_bad_ride_id_leaves_silver_and_gold_as_they_were(medallion, frame):
 
 def test_bronze_refuses_a_source_whose_values_have_the_wrong_type(medallion, frame):
     mistyped = frame(YELLOW_RIDE, ride()).withColumn("passengercount", F.lit("two"))
-    write_parquet(mistyped, medallion.ride_paths[0])
+    write_parquet(mistyped, medallion.ride_paths[0], mode="overwrite")
     with pytest.raises(UnfitValues, match="passengercount"):
         medallion.refresh("rides_bronze")
 
@@ -111,8 +114,11 @@ def test_reloading_a_month_touches_no_other_and_may_be_stopped(spark, new_table,
 def test_the_three_copies_of_a_repeated_export_agree(spark, frame, tmp_path):
     raw = frame(GREEN_TRIP, trip(), trip(lpep_pickup_datetime=utc("2025-01-02 00:00:00.123456")))
     csv, parquet, table = str(tmp_path / "csv"), str(tmp_path / "parquet"), f"d{unique_id()}.trips"
-    for _ in range(2):
-        loads.export_trips(raw, JANUARY, csv_path=csv, parquet_path=parquet, table=table)
+    export = partial(loads.export_trips, raw, JANUARY, csv_path=csv, parquet_path=parquet)
+    export(table=table)
+    with pytest.raises(AnalysisException, match="already exists"):
+        export(table=table)
+    export(table=table, mode="overwrite")
     managed = spark.table(table)
     assert managed.count() == 2
     assert bag(managed) == bag(spark.read.parquet(parquet))

@@ -116,7 +116,7 @@ def test_an_exported_csv_folder_reads_back_unchanged(spark, frame, tmp_path):
         (None, None, None, None),
     )
     for _ in range(2):
-        csv_files.write_csv(rows, str(tmp_path / "csv"))
+        csv_files.write_csv(rows, str(tmp_path / "csv"), mode="overwrite")
     assert bag(csv_files.read_exported(spark, str(tmp_path / "csv"), rows.schema)) == bag(rows)
 
 
@@ -146,7 +146,8 @@ def test_an_overwrite_removes_partitions_that_the_new_rows_lack(spark, frame, tm
     path = str(tmp_path / "folder")
     with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for vendor in (1, 2):
-            write_parquet(frame("n int, vendor int", (0, vendor)), path, "vendor")
+            rows = frame("n int, vendor int", (0, vendor))
+            write_parquet(rows, path, "vendor", mode="overwrite")
     assert bag(spark.read.parquet(path)) == bag([(0, 2)])
 
 

@@ -27,11 +27,12 @@ def delivery_reach(rides: DataFrame, deliveries: DataFrame, late_after: int = 2
         F.count_if(delay > late_after).alias("late_rows"),
         F.max(delay).alias("delay"),
     )
+    known_ids = rides.select("rideid").distinct().join(delivered, "rideid", "semi")
     same_id = Window.partitionBy("rideid")
     in_rides = F.bool_or(F.isnull("delivery_no")).over(same_id)
     sent_before = F.col("delivery_no") > F.min("delivery_no").over(same_id)
     return (
-        delivered.unionByName(rides.select("rideid").distinct(), allowMissingColumns=True)
+        delivered.unionByName(known_ids, allowMissingColumns=True)
         .withColumn("known", F.expr(VALID_RIDE_ID.condition) & (in_rides | sent_before))
         .where("delivery_no IS NOT NULL")
         .groupBy("delivery_no", "pickup_date")

@@ -136,8 +136,7 @@ def apply_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the summary by location up to date with the deliveries that it does not have yet."""
     gold = IncrementalGold(spark, args.path)
     gold.start(spark.read.parquet(args.rides))
-    for number, rides in split_batches(_deliveries(spark, args), "delivery_no"):
-        gold.apply(number, rides)
+    gold.apply(_deliveries(spark, args))
     return gold.summary()
 
 

@@ -43,9 +43,11 @@ _NOT_FINITE = 710.0
 class AnomalyModel:
     """What is normal under each rate code, learned from the rides themselves.
 
+    Both tables have at most six rows, one per known rate code, and are therefore broadcast.
+
     Attributes:
-        tariffs: the base fare and prices per mile and minute. At most a row per known rate code.
-        norms: each signal's low, middle and high value. At most a row per known rate code.
+        tariffs: the base fare and the prices per mile and per minute.
+        norms: each signal's low, middle and high value.
     """
 
     tariffs: DataFrame
@@ -86,7 +88,7 @@ class AnomalyModel:
         main_signal = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
         return (
             _with_signals(_with_rate(rides), self.tariffs)
-            .join(self.norms, "_rate", "left")
+            .join(F.broadcast(self.norms), "_rate", "left")
             .withColumns(deviations)
             .withColumn("anomaly_score", F.greatest(F.lit(0.0), *SIGNALS))
             .selectExpr(
@@ -112,7 +114,7 @@ def _with_signals(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
     fare_due = F.expr("base_fare + per_mile * tripdistance + per_minute * minutes")
     return (
         with_duration(rides)
-        .join(tariffs, "_rate", "left")
+        .join(F.broadcast(tariffs), "_rate", "left")
         .withColumn("fare_due", fare_due)
         .withColumns({name: F.expr(signal) for name, signal in SIGNALS.items()})
         .withColumns(scaled)

@@ -47,13 +47,13 @@ class Cleaner:
 
     def repair(self, rows: DataFrame) -> DataFrame:
         """Drop the rows that are null throughout and fill in the defaults of the others."""
-        return rows.dropna(how="all").fillna(dict(self.defaults))
+        return rows.where(_has_value(rows)).fillna(dict(self.defaults))
 
     def duplicate_groups(self, rows: DataFrame) -> DataFrame:
         """Each repaired row that has several `copies`, and how many of them got a default."""
         was_filled = reduce(or_, (F.isnull(name) for name in self.defaults), F.lit(False))
         return (
-            rows.dropna(how="all")
+            rows.where(_has_value(rows))
             .withColumn("_was_filled", was_filled)
             .fillna(dict(self.defaults))
             .groupBy(*rows.columns)
@@ -63,8 +63,7 @@ class Cleaner:
 
     def funnel(self, rows: DataFrame) -> DataFrame:
         """The rows left after each step and the rows it removed, from a single scan."""
-        has_value = F.expr(" OR ".join(f"{quote_name(name)} IS NOT NULL" for name in rows.columns))
-        marked = rows.withColumns({"_positive": self._is_positive(), "_has_value": has_value})
+        marks = {"_positive": self._is_positive(), "_has_value": _has_value(rows)}
         copies, positive = F.col("copies"), F.col("_positive")
         not_empty = positive & F.col("_has_value")
         left = {
@@ -84,7 +83,7 @@ class Cleaner:
             )
             for index, stage in enumerate(left)
         ]
-        groups = count_copies(marked.fillna(dict(self.defaults)))
+        groups = count_copies(rows.withColumns(marks).fillna(dict(self.defaults)))
         return groups.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
     def rejected(self, rows: DataFrame) -> DataFrame:
@@ -113,3 +112,8 @@ class Cleaner:
 
     def _in_period(self) -> Column:
         return self.period.covers(self.begins, self.ends)
+
+
+def _has_value(rows: DataFrame) -> Column:
+    """Whether any column is not null. Spark's `dropna` would also take NaN for null."""
+    return F.expr(" OR ".join(f"{quote_name(name)} IS NOT NULL" for name in rows.columns))

@@ -18,6 +18,14 @@ from farelake.storage import Scratch
 
 _EDGES_PER_TASK = 25_000
 
+_PAGERANK_STEP = """
+SELECT /*+ SHUFFLE_HASH(scores) */
+       target AS node, max(base) + :damping * sum(share * score) AS score, max(base) AS base,
+       max(sink) AS sink, sum(if(sink IS NULL, 0, score)) AS previous
+FROM {moves} JOIN (SELECT node, score, base FROM (<scores>)) scores USING (node)
+GROUP BY target
+"""
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with a `component`: some node of its component.
@@ -86,25 +94,19 @@ def pagerank(
     )
     loops = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow = 0 AS sink")
     moves, size = _keep_measured(scratch, moves.union(loops), "count(*) AS edges")
-    next_step = [
-        F.expr(f"max(base) + {damping} * sum(share * score) AS score"),
-        F.expr("max(base) AS base"),
-        F.expr("max(sink) AS sink"),
-        F.expr("sum(if(sink IS NULL, 0, score)) AS previous"),
-    ]
+    one_pass = "SELECT node, score / :total AS score, :base AS base FROM {scores}"
+    for _ in range(steps_per_pass):
+        one_pass = _PAGERANK_STEP.replace("<scores>", one_pass)
     # All steps are alike, so they are sized once and not planned anew after every shuffle.
     tasks = min(math.ceil(size["edges"] / _EDGES_PER_TASK), shuffle_partitions(spark))
     fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
 
     while True:
         base = (1 - damping + damping * found["in_sinks"] / found["total"]) / node_count
-        scores = scores.withColumns({"score": F.col("score") / found["total"], "base": F.lit(base)})
-        for _ in range(steps_per_pass):
-            flows = moves.join(scores.select("node", "score", "base").hint("shuffle_hash"), "node")
-            scores = flows.groupBy(F.col("target").alias("node")).agg(*next_step)
+        values = {"damping": damping, "base": base, "total": found["total"]}
         scores, found = _keep_measured(
             scratch,
-            scores,
+            spark.sql(one_pass, values, moves=moves, scores=scores),
             "sum(score) AS total",
             "sum(if(sink, score, 0)) AS in_sinks",
             "sum(abs(score - previous)) AS moved",

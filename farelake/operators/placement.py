@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import Any
 
@@ -10,9 +11,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.schemas import INT, declare
+from farelake.session import scoped_settings, shuffle_partitions
 from farelake.sources.local import from_rows
-from farelake.sources.parquet import partition_value
-from farelake.storage import Scratch, unique_id
+from farelake.sources.parquet import partition_value, write_parquet
+from farelake.storage import Scratch
+
+_SHUFFLED_ROW_BYTES = 24
+_LEAST_TASK_BYTES = 1024**2
+_MOST_TASK_BYTES = 256 * 1024**2
+
+
+@contextmanager
+def gathered(rows: DataFrame, by: str, row_count: int) -> Iterator[DataFrame]:
+    """The rows shuffled by a partition column, to be written within the `with` block.
+
+    This avoids a small file per task and value. Spark splits a value that exceeds about one
+    task's even share. It is kept from merging small tasks, as that would save no file.
+    """
+    spark = rows.sparkSession
+    even_share = row_count * _SHUFFLED_ROW_BYTES // shuffle_partitions(spark)
+    task_bytes = min(max(even_share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, settings):
+        yield rows.hint("rebalance", by)
 
 
 def dedicate_tasks(
@@ -23,6 +47,7 @@ def dedicate_tasks(
     Hash partitioning would put some groups together and leave a large group in one task. Here
     a group's rows are spread over its tasks by the hash of `spread_by`. `tasks` must name every
     value of `group`, null included; the rows of any other value land in the first task.
+    What is broadcast is `tasks` itself, which has at most one entry per task.
     """
     if not tasks:
         return rows
@@ -32,7 +57,7 @@ def dedicate_tasks(
     task = F.col("_first_task") + F.pmod("_hash", "_tasks")
     return (
         rows.withColumn("_hash", F.hash(spread_by))
-        .join(places, group.eqNullSafe(F.col("_group")), "left")
+        .join(F.broadcast(places), group.eqNullSafe(F.col("_group")), "left")
         .repartitionById(sum(tasks.values()), F.coalesce(task, F.lit(0)))
         .drop("_hash", *schema.names)
     )
@@ -46,9 +71,8 @@ def split_batches(rows: DataFrame, by: str) -> Iterator[tuple[int | None, DataFr
     """
     spark = rows.sparkSession
     with Scratch(spark, "batches") as scratch:
-        name = unique_id()
-        rows.withColumn("batch_no", F.col(by)).write.partitionBy("batch_no").parquet(scratch / name)
-        folders = {partition_value(folder): folder for folder in scratch.names(name)}
+        write_parquet(rows.withColumn("batch_no", F.col(by)), scratch.path, "batch_no")
+        folders = {partition_value(folder): folder for folder in scratch.names()}
         for text in sorted(folders, key=lambda text: (text is not None, int(text or 0))):
-            batch = spark.read.schema(rows.schema).parquet(scratch / f"{name}/{folders[text]}")
+            batch = spark.read.schema(rows.schema).parquet(scratch / folders[text])
             yield (None if text is None else int(text)), batch

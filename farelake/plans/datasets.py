@@ -42,8 +42,7 @@ class Dataset:
         inputs: the sources or datasets that `query` takes, in order.
         schema: the declared columns, types and comments; without it, those of the query.
         generated: gives the declared columns that are computed from the query's own.
-        gather_partitions: shuffle by `partition_by` before writing. With many partition values
-            this avoids a small file per task and value; Spark splits values that are too large.
+        gather_partitions: shuffle by `partition_by` before writing, as it has many values.
     """
 
     name: str

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.operators.changes import latest_per_key
 from farelake.operators.joins import filter_by_keys
-from farelake.plans.datasets import ROUTE, VALID_RIDE_ID, summed_totals, valid_rides
+from farelake.operators.placement import split_batches
+from farelake.plans.datasets import RECORD_ORDER, ROUTE, VALID_RIDE_ID, summed_totals, valid_rides
+from farelake.storage import Scratch
 from farelake.tables import Batch, VersionedTable
 
 _RIDE = ["rideid", *ROUTE, "tripdistance", "totalamount"]
@@ -21,8 +23,9 @@ class IncrementalGold:
 
     The ledger only grows. An entry with `copies` 1 adds a valid ride; when the ride is corrected
     or voided, an entry with negative `copies` takes it back. A delivery appends its entries and
-    then adds just those to the totals. It costs one scan of the narrow ledger, and rewrites no
-    ride. Both tables record the delivery as they publish it, so a stop at any point is harmless.
+    then adds just those to the totals. No ride is rewritten, and the narrow ledger is scanned
+    once for all deliveries that are waiting. Both tables record a delivery as they publish it,
+    so a stop at any point is harmless.
 
     The totals are kept apart by order of magnitude. An absurd reading therefore leaves no trace
     in its route's sums when it is taken back, as it would if it had been added to them.
@@ -41,44 +44,50 @@ class IncrementalGold:
 
     def applied(self) -> list[int]:
         """The numbers of the deliveries that the summary includes."""
-        return _deliveries_in(self.totals)
+        return sorted(int(name.removeprefix(_DELIVERY)) for name in self.totals.version().batches)
 
-    def apply(self, delivery_no: int, delivered: DataFrame) -> None:
-        """Let each ride's last record in a delivery replace all current rows with its id.
+    def apply(self, deliveries: DataFrame) -> None:
+        """Apply delivered records, one `delivery_no` at a time and in ascending order.
 
-        A delivery that was applied before is skipped. New ones must come in ascending order.
+        A ride's last record in a delivery replaces all current rows with its id. Deliveries that
+        were applied before are skipped; the others must be newer than all of those.
         """
-        batch = Batch(f"{_DELIVERY}{delivery_no}")
-        if not self.ledger.includes(batch):
-            if any(other > delivery_no for other in _deliveries_in(self.ledger)):
-                raise ValueError(f"delivery {delivery_no} is older than one that is applied")
-            usable = delivered.where(VALID_RIDE_ID.condition).select("record_id", *_RIDE)
-            latest = latest_per_key(usable, ["rideid"], ["record_id"])
-            self.ledger.append(_additions(latest).unionByName(self._reversals(usable)), batch=batch)
         self._catch_up()
+        applied, opening = self.applied(), self.ledger.version().number
+        is_new = ~F.col("delivery_no").isin(applied)
+        pending = deliveries.where(is_new).select(*RECORD_ORDER, *_RIDE)
+        with Scratch(deliveries.sparkSession, "deliveries") as scratch:
+            concerned = scratch.keep(filter_by_keys(self.ledger.read(), pending, "rideid", "semi"))
+            for number, records in split_batches(pending, "delivery_no"):
+                if applied and number < applied[-1]:
+                    raise ValueError(f"delivery {number} is older than one that is applied")
+                entries = _entries(records, concerned.union(self.ledger.read_added(opening)))
+                self.ledger.append(entries, batch=Batch(f"{_DELIVERY}{number}"))
+                self._catch_up()
 
     def summary(self) -> DataFrame:
         """Rides, distance and revenue per pickup and drop-off location."""
         return self.totals.read().groupBy(*ROUTE).agg(*summed_totals())
 
-    def _reversals(self, rides: DataFrame) -> DataFrame:
-        return (
-            filter_by_keys(self.ledger.read(), rides, "rideid", "semi")
-            .groupBy(*_RIDE)
-            .agg((-F.sum("copies")).alias("copies"))
-            .where("copies != 0")
-        )
-
     def _catch_up(self) -> None:
         """Version n of the totals is the sum of version n of the ledger."""
-        for number in range(self.totals.version().number + 1, self.ledger.version().number + 1):
-            (source,) = self.ledger.version(number).batches.keys() - self.totals.version().batches
-            cells = self.totals.read().unionByName(_cells(self.ledger.written_by(number)))
-            self.totals.overwrite(_added_up(cells), batch=Batch(source))
-
-
-def _deliveries_in(table: VersionedTable) -> list[int]:
-    return sorted(int(source.removeprefix(_DELIVERY)) for source in table.version().batches)
+        totals = self.totals.version()
+        for number in range(totals.number + 1, self.ledger.version().number + 1):
+            (source,) = self.ledger.version(number).batches.keys() - totals.batches.keys()
+            cells = self.totals.read().union(_cells(self.ledger.read_added(number - 1, number)))
+            totals = self.totals.overwrite(_added_up(cells), batch=Batch(source))
+
+
+def _entries(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries that take back what the ledger has of some rides, and add their new state."""
+    usable = records.where(VALID_RIDE_ID.condition)
+    reversals = (
+        filter_by_keys(ledger, usable, "rideid", "semi")
+        .groupBy(*_RIDE)
+        .agg(F.expr("-sum(copies) AS copies"))
+        .where("copies != 0")
+    )
+    return reversals.union(_additions(latest_per_key(usable, ["rideid"], RECORD_ORDER)))
 
 
 def _additions(rides: DataFrame) -> DataFrame:

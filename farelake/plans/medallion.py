@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.placement import gathered
+from farelake.operators.quality import Screening
 from farelake.plans.datasets import DATASETS, Dataset
-from farelake.session import scoped_settings
 from farelake.sources.catalog import create_database
 from farelake.sources.parquet import read_with_source
 from farelake.tables import Batch, NamedTable
@@ -57,7 +59,7 @@ class Medallion:
                 table.register()
                 continue
             screening = dataset.build(*map(self._read, dataset.inputs))
-            _store(dataset, screening.kept, table, batch)
+            _store(dataset, screening, table, batch)
             failed_rows[dataset.name] = screening.failed_rows
             log.info("%s: rows that broke a rule: %s", dataset.name, screening.failed_rows)
         return failed_rows
@@ -90,13 +92,11 @@ class Medallion:
         )
 
 
-def _store(dataset: Dataset, rows: DataFrame, table: NamedTable, batch: Batch | None) -> None:
-    settings = {}
+def _store(dataset: Dataset, screening: Screening, table: NamedTable, batch: Batch | None) -> None:
+    layout = nullcontext(screening.kept)
     if dataset.gather_partitions:
-        rows = rows.hint("rebalance", dataset.partition_by)
-        # Every value gets its own files anyway, so merging small tasks would only idle cores.
-        settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with scoped_settings(rows.sparkSession, settings):
+        layout = gathered(screening.kept, dataset.partition_by, screening.checked_rows)
+    with layout as rows:
         table.overwrite(
             rows,
             schema=dataset.schema,

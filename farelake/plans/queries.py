@@ -224,7 +224,5 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary by location after all deliveries were applied to it one by one."""
     gold = IncrementalGold(spark, Scratch(spark, "gold").path)
     gold.start(read_feed(spark, data_dir, "yellow_rides"))
-    deliveries = read_feed(spark, data_dir, "yellow_deliveries")
-    for number, rides in split_batches(deliveries, "delivery_no"):
-        gold.apply(number, rides)
+    gold.apply(read_feed(spark, data_dir, "yellow_deliveries"))
     return gold.summary()

@@ -15,8 +15,6 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy timestamp encoding has no statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task with rows for a few partition folders writes them side by side, without a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The JVM only interprets longer methods, and parsing a wide row generates such.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -43,10 +43,10 @@ def read_text_fields(
     reader = spark.read.schema(declare(**dict.fromkeys(names, STRING))).options(**_DIALECT)
     columns = [source_file().alias("file_name"), "*"]
     fields = reader.csv(path, header=skip_header)
-    if not skip_header or not any(PIECE_MARK in file for file in fields.inputFiles()):
+    later_pieces = reader.csv(path, header=False, pathGlobFilter=f"*{PIECE_MARK}*")
+    if not skip_header or not later_pieces.inputFiles():
         return fields.select(*columns)
-    later_pieces = reader.csv(path, header=False).where(in_later_piece()).select(*columns)
-    return fields.where(~in_later_piece()).select(*columns).union(later_pieces)
+    return fields.where(~in_later_piece()).select(*columns).union(later_pieces.select(*columns))
 
 
 def read_raw(spark: SparkSession, path: str, width: int) -> DataFrame:

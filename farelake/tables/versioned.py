@@ -91,11 +91,10 @@ class VersionedTable:
         version = self.version(as_of)
         return self._rows(version, version.slices)
 
-    def written_by(self, number: int) -> DataFrame:
-        """The rows that a version has in slices which the one before it lacks."""
-        version = self.version(number)
-        earlier = self.version(number - 1).slices if number else frozenset()
-        return self._rows(version, version.slices - earlier)
+    def read_added(self, since: int, until: int | None = None) -> DataFrame:
+        """The rows that were written after one version and are part of a later one."""
+        version = self.version(until)
+        return self._rows(version, version.slices - self.version(since).slices)
 
     def history(self) -> DataFrame:
         """One row per version, with its time, operation and the number of rows it wrote."""
@@ -241,7 +240,10 @@ class VersionedTable:
                 .groupBy(*keys, "_agreed")
                 .agg(F.collect_set(F.when(alters, F.col(SLICE))).alias("_slices"))
             )
-            touched = _slices_of(matches.select(F.explode("_slices").alias(SLICE)))
+            per_slice = matches.select(F.explode_outer("_slices").alias(SLICE), "_agreed")
+            touched = dict(per_slice.groupBy(SLICE).agg(F.expr("count_if(NOT _agreed)")).collect())
+            if disputed_keys := touched.pop(None, 0):
+                log.warning("%s: the changes disagree about %d key(s)", self.path, disputed_keys)
             updated = change.assign(
                 self._rows(base, touched).join(proposals.where("_agreed"), keys, "left"),
                 {name: F.col("_wanted")[name] for name in update},

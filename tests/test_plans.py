@@ -155,7 +155,7 @@ def test_absurd_readings_leave_no_trace_in_gold_once_they_are_corrected(spark, f
 
     def void(delivery_no, *ids):
         voided = [record(delivery_no, n, rideid=n, totalamount=0.0) for n in ids]
-        gold.apply(delivery_no, frame(DELIVERED_RIDE, *voided))
+        gold.apply(frame(DELIVERED_RIDE, *voided))
 
     void(1, 2, 3, 4)
     assert bag(gold.summary()) == {(1, 2, 2, 4.0, math.inf): 1}
@@ -171,13 +171,13 @@ def test_a_delivery_that_stopped_halfway_is_applied_exactly_once(spark, frame, t
     stopping.totals = VersionedTable(spark, stopping.totals.path, audit=stop_before_publishing)
     moved = frame(DELIVERED_RIDE, record(5, 2, droplocationid=9), record(5, 1, droplocationid=8))
     with pytest.raises(Stopped):
-        stopping.apply(5, moved)
+        stopping.apply(moved)
 
     gold = IncrementalGold(spark, str(tmp_path))
     assert gold.applied() == []
     for _ in range(2):
-        gold.apply(5, moved)
+        gold.apply(moved)
     assert gold.applied() == [5]
     assert bag(gold.summary()) == {(1, 9, 1, 2.0, 10.0): 1}
     with pytest.raises(ValueError, match="older"):
-        gold.apply(4, moved)
+        gold.apply(frame(DELIVERED_RIDE, record(4, 3)))

@@ -63,7 +63,7 @@ def test_append_binds_by_name_and_writes_only_the_new_rows(table, frame):
     version = table.append(frame("ID bigint, vendor string", (9, "3")))
     assert (version.number, version.rows_written, version.partition_by) == (1, 1, "vendor")
     assert bag(table.read()) == bag([*ROWS, (3, 9, None)])
-    assert bag(table.written_by(1)) == bag([(3, 9, None)])
+    assert bag(table.read_added(since=0)) == bag([(3, 9, None)])
     assert bag(table.read(0)) == bag(ROWS)
 
 

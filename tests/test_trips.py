@@ -53,6 +53,8 @@ def test_only_the_shared_rate_makes_a_shared_trip(frame):
 
 def test_an_empty_row_is_not_saved_by_its_defaults(frame):
     only_flag = (None, None, None, "", *EMPTY[4:])
+    only_nan = (*EMPTY[:8], float("nan"), *EMPTY[9:])
+    assert CLEANER.repair(frame(GREEN_TRIP, only_nan)).count() == 1
     repaired = CLEANER.repair(frame(GREEN_TRIP, EMPTY, only_flag))
     values = repaired.select("store_and_fwd_flag", "ratecodeid", "payment_type")
     assert bag(values) == {("", 1, 5): 1}

@@ -36,21 +36,6 @@ def assign(rows: DataFrame, values: Mapping[str, Column], where: Column) -> Data
     )
 
 
-def proposals(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """What the changes want for each complete key: one row with the keys and two more columns.
-
-    `_wanted` is a struct of `columns`. `_agreed` says whether all the key's changes want that,
-    null counting as a value. The least and greatest wish tell as much, in constant space per key.
-    """
-    wanted = F.struct(*columns)
-    complete = " AND ".join(f"{quote_name(key)} IS NOT NULL" for key in keys)
-    return (
-        changes.where(complete)
-        .groupBy(*keys)
-        .agg(F.min(wanted).alias("_wanted"), (F.min(wanted) == F.max(wanted)).alias("_agreed"))
-    )
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns; the other columns settle a tie.
 

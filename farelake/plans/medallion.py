@@ -21,6 +21,8 @@ from farelake.tables.versioned import Audit
 
 log = logging.getLogger(__name__)
 
+_CHECKED = "checked_rows"
+
 
 @dataclass(frozen=True)
 class Medallion:
@@ -48,6 +50,7 @@ class Medallion:
         the datasets whose history shows that this run has published them.
 
         Returns the number of rows that broke each rule, for every dataset that was rebuilt.
+        The dataset's history keeps these numbers too.
         """
         create_database(self.spark, self.database)
         batch = Batch(f"refresh {run_id}") if run_id else None
@@ -79,7 +82,7 @@ class Medallion:
         rows = self._read(dataset.name)
         dropped, rides, revenue = F.lit(0), F.lit(None), F.lit(None)
         if dataset.rules:
-            dropped = self.table(dataset.inputs[0]).version().rows_written - F.count("*")
+            dropped = self.table(dataset.name).version().metrics[_CHECKED] - F.count("*")
         if "totalamount" in rows.columns:
             rides = F.sum("totalrides") if "totalrides" in rows.columns else F.count("*")
             rides, revenue = F.coalesce(rides, F.lit(0)), F.sum("totalamount")
@@ -104,6 +107,7 @@ def _store(dataset: Dataset, screening: Screening, table: NamedTable, batch: Bat
             comment=dataset.comment,
             replace_schema=True,
             batch=batch,
+            metrics={_CHECKED: screening.checked_rows, **screening.failed_rows},
         )
 
 

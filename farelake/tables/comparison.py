@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.changes import proposals
+from farelake.operators.merge import Merge
 from farelake.schemas import GREEN_TRIP_KEY
 from farelake.sources.local import from_rows
 from farelake.sources.parquet import write_parquet
@@ -38,13 +38,18 @@ class _PlainFolder:
         return self._scratch.spark.read.schema(self._schema).parquet(self._scratch / self.name)
 
     def merge(self, changes: DataFrame) -> None:
-        stored, keys = self.read(), list(GREEN_TRIP_KEY)
-        updated = (
-            stored.join(proposals(changes, keys, [_FLAG]), keys, "left")
-            .withColumn(_FLAG, F.expr(f"if(_agreed, _wanted.{_FLAG}, {_FLAG})"))
-            .select(*stored.columns)
-        )
-        self.write(updated.unionByName(changes.join(stored.select(*keys).distinct(), keys, "anti")))
+        stored = self.read()
+        with Scratch(stored.sparkSession, "merge") as scratch:
+            merge = Merge.match(
+                stored,
+                changes,
+                keys=GREEN_TRIP_KEY,
+                columns=[_FLAG],
+                place="vendorid",
+                scratch=scratch,
+            )
+            updated = merge.updated(stored).select(*stored.columns)
+            self.write(updated.unionByName(merge.unmatched(changes)))
 
 
 def compare_formats(trips: DataFrame, changes: DataFrame) -> DataFrame:

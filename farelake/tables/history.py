@@ -34,6 +34,7 @@ class Version:
         slices: the folders that hold the rows; see `farelake.tables.slices`.
         batches: the highest batch number taken from each source.
         rows_written: the rows in the files that this version added.
+        metrics: other figures about this write, such as the rows that broke each rule.
     """
 
     schema: StructType
@@ -46,6 +47,7 @@ class Version:
     committed_at: datetime | None = None
     operation: str = ""
     rows_written: int = 0
+    metrics: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether the batch was written in this version or an earlier one."""

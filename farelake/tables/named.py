@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -63,8 +64,14 @@ class NamedTable(VersionedTable):
             self.spark.sql(f"DROP VIEW {quote_table(self.name)}")
             drop_table(self.spark, self._files_table(shown))
 
-    def _publish(self, operation: str, draft: Version, rows_written: int = 0) -> Version:
-        version = super()._publish(operation, draft, rows_written)
+    def _publish(
+        self,
+        operation: str,
+        draft: Version,
+        rows_written: int = 0,
+        metrics: Mapping[str, int] | None = None,
+    ) -> Version:
+        version = super()._publish(operation, draft, rows_written, metrics)
         self.register()
         return version
 

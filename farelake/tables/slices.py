@@ -31,6 +31,7 @@ WRITE = "_write"
 CHUNK = "_chunk"
 SLICE = "_slice"
 
+_FILE = declare(path=STRING, size_bytes=BIGINT, partition_value=STRING, slice=STRING)
 _LISTING = declare(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -71,13 +72,32 @@ def read_slices(
 
 
 def list_slice_files(spark: SparkSession, path: str, version: Version) -> DataFrame:
-    """A version's data files as `partition_value`, `path` and `size_bytes`. None is opened."""
+    """A version's files as `path`, `size_bytes`, `partition_value` and `slice`; none is opened."""
     if not version.slices:
-        return from_rows(spark, [], declare(partition_value=STRING, path=STRING, size_bytes=BIGINT))
+        return from_rows(spark, [], _FILE)
     value = quote_name(version.partition_by) if version.partition_by else "NULL"
-    return _scan(spark, path, version, version.slices, "binaryFile", _LISTING).selectExpr(
-        f"string({value}) AS partition_value", "path", "length AS size_bytes"
+    files = _scan(spark, path, version, version.slices, "binaryFile", _LISTING)
+    columns = ["path", "length", f"string({value})", _name_sql(version)]
+    return files.selectExpr(*columns).toDF(*_FILE.names)
+
+
+def worth_compacting(files: DataFrame, target_bytes: int) -> tuple[set[str], dict[str | None, int]]:
+    """The slices of small files, and by partition value the number of files they should become."""
+    partitions = (
+        files.groupBy("partition_value", "slice")
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+        .where(F.col("bytes") / F.col("files") < target_bytes / 2)
+        .groupBy("partition_value")
+        .agg(
+            F.collect_list("slice").alias("slices"),
+            F.sum("files").alias("files"),
+            F.ceil(F.sum("bytes") / target_bytes).alias("wanted_files"),
+        )
+        .where("wanted_files < files")
+        .collect()
     )
+    names = {name for partition in partitions for name in partition.slices}
+    return names, {partition.partition_value: partition.wanted_files for partition in partitions}
 
 
 def write_slices(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -14,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from farelake.errors import ConcurrentWrite, SchemaMismatch, Stopped, VersionNotFound, WriteRefused
-from farelake.operators import changes as change
+from farelake.operators.changes import assign, differences, latest_per_key, tally
 from farelake.operators.conform import UNFIT_COLUMN, conform, field_named, fields_not_in
 from farelake.operators.joins import join_null_safe
+from farelake.operators.merge import Merge
 from farelake.operators.placement import dedicate_tasks
 from farelake.operators.quality import Rule, screen
 from farelake.sources.local import from_tuples
@@ -113,14 +113,14 @@ class VersionedTable:
         """
         old, new = self.version(before), self.version(after)
         found = Scratch(self.spark, "diff").keep(
-            change.differences(
-                change.tally(self._rows(new, new.slices - old.slices), before=0, after=1),
-                change.tally(self._rows(old, old.slices - new.slices), before=1, after=0),
+            differences(
+                tally(self._rows(new, new.slices - old.slices), before=0, after=1),
+                tally(self._rows(old, old.slices - new.slices), before=1, after=0),
             )
         )
         shared = self._rows(new, old.slices & new.slices)
         more_copies = join_null_safe(shared, found, new.schema.names, "semi")
-        return change.differences(found, change.tally(more_copies, before=1, after=1))
+        return differences(found, tally(more_copies, before=1, after=1))
 
     # Loading
 
@@ -148,24 +148,26 @@ class VersionedTable:
         comment: str | None = None,
         replace_schema: bool = False,
         batch: Batch | None = None,
+        metrics: Mapping[str, int] | None = None,
     ) -> Version:
         """Replace all rows, creating the table if need be.
 
         `schema` defaults to that of the rows. An existing table keeps its columns, types and
-        partitioning, and refuses others, unless `replace_schema` is set.
+        partitioning, and refuses others, unless `replace_schema` is set. `metrics` are figures
+        about the rows that the history should keep with them.
         """
         wanted = _layout(schema or rows.schema, partition_by, comment)
         base = self._history.latest()
         if base is None:
-            return self._write("create", wanted, rows, batch=batch)
+            return self._write("create", wanted, rows, batch=batch, metrics=metrics)
         if base.includes(batch):
             return base
         if replace_schema:
             base = replace(base, schema=wanted.schema, partition_by=wanted.partition_by)
         else:
             _require_same_layout(base, wanted)
-        base = replace(base, comment=comment or base.comment)
-        return self._write("overwrite", base, rows, retire=base.slices, batch=batch)
+        base = replace(base, slices=frozenset(), comment=comment or base.comment)
+        return self._write("overwrite", base, rows, batch=batch, metrics=metrics)
 
     def append(
         self, rows: DataFrame, *, add_columns: bool = False, batch: Batch | None = None
@@ -202,7 +204,7 @@ class VersionedTable:
         base, condition = self.version(), _expression(where)
         touched = _slices_of(self._sliced_rows(base).where(condition))
         assignments = {name: _expression(value) for name, value in values.items()}
-        rows = change.assign(self._rows(base, touched), assignments, condition)
+        rows = assign(self._rows(base, touched), assignments, condition)
         return self._write("update", base, rows, retire=touched)
 
     def delete(self, where: Column | str) -> Version:
@@ -224,39 +226,28 @@ class VersionedTable:
 
         A null in a key matches nothing. Where the changes for a stored key disagree, its rows
         stay as they are, and those changes are appended to the table `set_aside`.
-
-        The changes are first reduced to one row per key, so that no join multiplies rows, and
-        matches are looked for in the key and `update` columns only.
         """
         base = self.version()
-        keys, update = ([field_named(base.schema, n).name for n in ns] for ns in (keys, update))
         changes = conform(changes, base.schema)
         with Scratch(self.spark, "merge") as scratch:
-            proposals = scratch.keep(change.proposals(changes, keys, update))
-            alters = F.col("_agreed") & (F.col("_wanted") != F.struct(*update))
-            matches = scratch.keep(
-                self._sliced_rows(base)
-                .join(proposals, keys)
-                .groupBy(*keys, "_agreed")
-                .agg(F.collect_set(F.when(alters, F.col(SLICE))).alias("_slices"))
+            stored = self._sliced_rows(base)
+            merge = Merge.match(
+                stored, changes, keys=keys, columns=update, place=SLICE, scratch=scratch
             )
-            per_slice = matches.select(F.explode_outer("_slices").alias(SLICE), "_agreed")
-            touched = dict(per_slice.groupBy(SLICE).agg(F.expr("count_if(NOT _agreed)")).collect())
-            if disputed_keys := touched.pop(None, 0):
+            touched, disputed_keys = merge.outcome()
+            if disputed_keys:
                 log.warning("%s: the changes disagree about %d key(s)", self.path, disputed_keys)
-            updated = change.assign(
-                self._rows(base, touched).join(proposals.where("_agreed"), keys, "left"),
-                {name: F.col("_wanted")[name] for name in update},
-                F.col("_agreed"),
-            ).drop("_wanted", "_agreed")
-            # A change with an unfit value is always offered, so that it gets the write refused.
-            fits = F.col(UNFIT_COLUMN).isNull()
-            inserted = changes.where(fits).join(matches, keys, "anti")
-            rows = updated.unionByName(inserted).unionByName(changes.where(~fits))
             if set_aside:
                 set_aside.declare(base.schema)
-                set_aside.append(changes.join(matches.where("NOT _agreed"), keys, "semi"))
-            return self._write("merge", base, rows, retire=touched)
+                set_aside.append(merge.disputed(changes))
+            # Changes with an unfit value are offered even if they match, to get the write refused.
+            rows = (
+                merge.updated(self._rows(base, touched))
+                .unionByName(merge.unmatched(changes.where(F.isnull(UNFIT_COLUMN))))
+                .unionByName(changes.where(F.isnotnull(UNFIT_COLUMN)))
+            )
+            metrics = {"disputed_keys": disputed_keys}
+            return self._write("merge", base, rows, retire=touched, metrics=metrics)
 
     def upsert(
         self,
@@ -274,16 +265,18 @@ class VersionedTable:
         base = self.version()
         if base.includes(batch):
             return base
-        rows = change.latest_per_key(rows, keys, order) if order else rows
+        rows = conform(rows, base.schema)
+        if order:
+            rows = latest_per_key(rows, keys, order)
         if not base.slices:
             return self._write("upsert", base, rows, batch=batch)
         with Scratch(self.spark, "upsert") as scratch:
-            incoming = winners = scratch.keep(conform(rows, base.schema))
+            incoming = winners = scratch.keep(rows)
             touched = _slices_of(join_null_safe(self._sliced_rows(base), incoming, keys, "semi"))
             stored = conform(self._rows(base, touched), base.schema)
             if order:
                 rivals = join_null_safe(stored, incoming, keys, "semi")
-                winners = change.latest_per_key(rivals.unionByName(incoming), keys, order)
+                winners = latest_per_key(rivals.unionByName(incoming), keys, order)
             rows = join_null_safe(stored, incoming, keys, "anti").unionByName(winners)
             return self._write("upsert", base, rows, retire=touched, batch=batch)
 
@@ -312,15 +305,10 @@ class VersionedTable:
         return self._publish("restore", draft)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
-        """Rewrite the partitions whose files average under half the target size."""
+        """Rewrite the slices whose files average under half the target size."""
         base = self.version()
-        sizes = self.files(base.number).groupBy("partition_value")
-        wanted_files = {
-            value: math.ceil(size / target_file_bytes)
-            for value, files, size in sizes.agg(F.count("*"), F.sum("size_bytes")).collect()
-            if files > 1 and size / files < target_file_bytes / 2
-        }
-        crowded = slices.in_partitions(base, wanted_files)
+        files = self.files(base.number)
+        crowded, wanted_files = slices.worth_compacting(files, target_file_bytes)
         value = F.col(base.partition_by) if base.partition_by else F.lit(None)
         # The rows of a small file stay together, which keeps its time range narrow.
         rows = dedicate_tasks(
@@ -342,6 +330,7 @@ class VersionedTable:
         *,
         retire: Collection[str] = (),
         batch: Batch | None = None,
+        metrics: Mapping[str, int] | None = None,
     ) -> Version:
         """Publish the version after `base`, in which `rows` take the place of some slices."""
         folder = NewFolder(self.spark, self.path, f"{slices.WRITE}=")
@@ -354,7 +343,7 @@ class VersionedTable:
             )
             if self._audit:
                 self._audit(self._rows(draft, draft.slices))
-            version = self._publish(operation, draft, rows_written)
+            version = self._publish(operation, draft, rows_written, metrics)
         except (WriteRefused, ConcurrentWrite):
             folder.discard()
             raise
@@ -362,7 +351,13 @@ class VersionedTable:
             folder.discard()
         return version
 
-    def _publish(self, operation: str, draft: Version, rows_written: int = 0) -> Version:
+    def _publish(
+        self,
+        operation: str,
+        draft: Version,
+        rows_written: int = 0,
+        metrics: Mapping[str, int] | None = None,
+    ) -> Version:
         """Add `draft`, which still has the number and time of the version it follows."""
         committed_at = self._clock()
         if draft.committed_at:
@@ -373,6 +368,7 @@ class VersionedTable:
             committed_at=committed_at,
             operation=operation,
             rows_written=rows_written,
+            metrics=dict(metrics or {}),
         )
         self._history.add(version)
         log.info("%s: version %d, %s, %d rows", self.path, version.number, operation, rows_written)

@@ -55,6 +55,7 @@ def test_a_refresh_counts_failures_and_describes_its_datasets(spark, medallion):
     bronze, silver = medallion.table("rides_bronze"), medallion.table("rides_silver")
     assert bronze.version().partition_by == "vendorid"
     assert silver.version().partition_by == "pickuplocationid"
+    assert silver.version().metrics == {"checked_rows": 3, **failed["rides_silver"]}
     assert catalog.describe_table(spark, bronze.name)["Comment"]
     assert "key" in spark.catalog.listColumns(bronze.name)[0].description
     (loaded,), (refined,) = (bag(table.read().select("createdon")) for table in (bronze, silver))

@@ -168,6 +168,7 @@ def test_merge_agrees_with_brute_force(new_table, frame):
     expected, disputed = merged_by_brute_force(stored, changes)
     assert disputed and bag(set_aside.read()) == bag(disputed)
     assert bag(table.read()) == bag(expected)
+    assert table.version().metrics == {"disputed_keys": len({row[:2] for row in disputed})}
 
     again = table.merge(frame(layout, *changes), ["vendor", "id"], ["flag"])
     keyless = [change for change in changes if None in change[:2]]
@@ -279,6 +280,16 @@ def test_compaction_merges_small_files_only(spark, new_table):
     assert bag(table.read()) == bag(rows)
 
 
+def test_compaction_leaves_the_large_files_of_a_partition_alone(spark, new_table, frame):
+    table = new_table()
+    table.create(spark.range(0, 5000, numPartitions=1).selectExpr("hash(id) AS x"))
+    for x in range(2):
+        table.append(frame("x int", (x,)))
+    assert table.compact(target_file_bytes=20_000).rows_written == 2
+    assert table.compact(target_file_bytes=20_000).rows_written == 0
+    assert (len(files_of(table)), table.read().count()) == (2, 5002)
+
+
 def test_daily_files_are_compacted_to_one_per_vendor(spark, harsh_dir, harsh_duck):
     days = harsh_duck.sql(
         "SELECT vendorid, count(DISTINCT [lpep_pickup_datetime::DATE]) FROM green_trips GROUP BY 1"

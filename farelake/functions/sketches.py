@@ -23,5 +23,9 @@ def distinct_sketch(fingerprints: str) -> Column:
 
 
 def estimate(sketch: Column | str) -> Column:
-    """The number of distinct values that a sketch has seen."""
-    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+    """The number of distinct values that a sketch has seen.
+
+    A sketch that was never merged answers according to the order in which its values came.
+    Merging it with itself makes the answer depend on the set of values alone.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_union(sketch, sketch)), F.lit(0))

@@ -38,12 +38,12 @@ def parse_sql(column: str, type_name: str) -> str:
     those extra spellings, at a fraction of the cost of a pattern. Times are taken as UTC.
     """
     text = value = quote_name(column)
+    plain_ends = f"ascii({text}) >= ascii('+') AND substr({text}, -1) BETWEEN '.' AND '9'"
     match type_name:
         case "int" | "bigint":
-            guard = f"NOT contains({text}, ' ')"
+            guard = plain_ends
         case "double":
-            is_hex = f"contains({text}, 'x') OR contains({text}, 'X')"
-            guard = f"substr({text}, -1) <= '9' AND NOT (endswith({text}, ' ') OR {is_hex})"
+            guard = f"{plain_ends} AND NOT (contains({text}, 'x') OR contains({text}, 'X'))"
         case "timestamp":
             guard, value = f"{text} RLIKE '{SPELLINGS[type_name]}'", f"concat({text}, 'Z')"
         case _:

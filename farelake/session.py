@@ -25,6 +25,9 @@ SESSION_SETTINGS = {
     **WRITE_SETTINGS,
     **UTC_SETTINGS,
     "spark.ui.enabled": "false",
+    # Jobs that work batch by batch run the same plans again, and need not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ from farelake.operators.copies import expand_copies
 from farelake.operators.graphs import connected_components, pagerank, shortest_paths
 from farelake.operators.medians import lower_medians
 from farelake.operators.placement import dedicate_tasks, split_batches
-from farelake.operators.profile import numeric_profile
+from farelake.operators.profile import completeness_profile, numeric_profile
 from farelake.operators.quality import Rule, screen
 from farelake.operators.regression import fit_planes
 from farelake.operators.running import with_preceding
@@ -37,6 +37,15 @@ def test_a_profile_needs_two_values_for_a_deviation(frame):
     assert bag(profile) == bag([("one", 1, 3, None, 3, 3), ("none", 0, None, None, None, None)])
 
 
+def test_estimates_do_not_depend_on_order_split_or_repeats(spark):
+    values = spark.range(0, 30_000, numPartitions=1).selectExpr("id % 2 AS key", "id", "id % 999 x")
+    rearranged = values.union(values).repartition(7).sortWithinPartitions(F.hash("id"))
+    profile = bag(completeness_profile(values, "key").drop("row_count"))
+    assert profile == bag(completeness_profile(rearranged, "key").drop("row_count"))
+    for _, column, _, estimate in profile:
+        assert estimate == pytest.approx({"id": 15_000, "x": 999}[column], rel=0.03)
+
+
 def test_a_large_group_of_copies_is_expanded_by_many_tasks(frame):
     counts = frame("key string, copies bigint", ("hot", 1001), (None, 2), ("none", 0))
     expanded = expand_copies(counts, chunk_rows=10)

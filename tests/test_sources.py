@@ -73,7 +73,7 @@ def test_first_lines_are_found_when_a_file_is_read_in_splits(spark, files):
         (
             INT,
             {"+7": 7, "-007": -7},
-            ["1.0", "1.", "1e3", "2147483648", "٣", " 1", "1 ", "1L", "-"],
+            ["1.0", "1.", "1e3", "2147483648", "٣", " 1", "1\t", "1L", "-"],
         ),
         (
             DOUBLE,

@@ -38,17 +38,17 @@ def parse_sql(column: str, type_name: str) -> str:
     those extra spellings, at a fraction of the cost of a pattern. Times are taken as UTC.
     """
     text = value = quote_name(column)
-    plain_ends = f"ascii({text}) >= ascii('+') AND substr({text}, -1) BETWEEN '.' AND '9'"
     match type_name:
         case "int" | "bigint":
-            guard = plain_ends
+            unfit = f"contains({text}, ' ') OR contains({text}, '\t')"
         case "double":
-            guard = f"{plain_ends} AND NOT (contains({text}, 'x') OR contains({text}, 'X'))"
+            # Java takes one type suffix. With this one added, any other makes the cast fail.
+            unfit, value = f"contains({text}, 'x') OR contains({text}, 'X')", f"concat({text}, 'd')"
         case "timestamp":
-            guard, value = f"{text} RLIKE '{SPELLINGS[type_name]}'", f"concat({text}, 'Z')"
+            unfit, value = f"{text} NOT RLIKE '{SPELLINGS[type_name]}'", f"concat({text}, 'Z')"
         case _:
-            guard = "true"
-    return f"if({guard}, try_cast({value} AS {type_name}), NULL)"
+            unfit = "false"
+    return f"if({unfit}, NULL, try_cast({value} AS {type_name}))"
 
 
 def canonical_id(text: Column | str) -> Column:

@@ -40,13 +40,15 @@ def read_text_fields(
     spark: SparkSession, path: str, names: Sequence[str], *, skip_header: bool = True
 ) -> DataFrame:
     """`file_name` and the leading fields of every line as text, named by position."""
-    reader = spark.read.schema(declare(**dict.fromkeys(names, STRING))).options(**_DIALECT)
+    schema = declare(**dict.fromkeys(names, STRING))
     columns = [source_file().alias("file_name"), "*"]
-    fields = reader.csv(path, header=skip_header)
-    later_pieces = reader.csv(path, header=False, pathGlobFilter=f"*{PIECE_MARK}*")
-    if not skip_header or not later_pieces.inputFiles():
-        return fields.select(*columns)
-    return fields.where(~in_later_piece()).select(*columns).union(later_pieces.select(*columns))
+    fields = spark.read.csv(path, schema, header=skip_header, **_DIALECT)
+    if skip_header:
+        # Only the first piece of a file begins with a header.
+        later = spark.read.csv(path, schema, pathGlobFilter=f"*{PIECE_MARK}*", **_DIALECT)
+        if later.inputFiles():
+            return fields.where(~in_later_piece()).select(*columns).union(later.select(*columns))
+    return fields.select(*columns)
 
 
 def read_raw(spark: SparkSession, path: str, width: int) -> DataFrame:

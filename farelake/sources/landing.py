@@ -23,8 +23,9 @@ PIECE_MARK = ".piece-"
 SMALLEST_PIECE_LINES = 50_000
 LARGEST_PIECE_LINES = 1_000_000
 
-# Spark skips files whose names start with '_' or '.', and Hadoop paths cannot hold a colon.
-_LANDABLE_NAME = re.compile(r"[^_./:][^/:]*")
+# Spark skips files whose names start with '_' or '.' and unpacks those with certain endings,
+# and Hadoop paths cannot hold a colon.
+_LANDABLE_NAME = re.compile(r"(?!.*[.](bz2|deflate|gz|lz4|snappy|zstd?)$)[^_./:][^/:]*")
 _MOVE_THREADS = 8
 
 
@@ -51,7 +52,8 @@ def land_files(lines: DataFrame, folder: str, piece_lines: int | None = None) ->
             .sortWithinPartitions("piece", "line_no")
             .drop("line_no")
             .write.partitionBy("piece")
-            .text(staging.path)
+            .option("maxRecordsPerFile", 0)
+            .text(staging.path, compression="none")
         )
 
         def publish(entry: str, name: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.session import shuffle_partitions
 from farelake.sources.parquet import write_parquet
 from farelake.storage import Scratch
 from farelake.streaming.stream import FileStream
@@ -24,12 +25,17 @@ def replay(
     """
     spark = tables[0].sparkSession
     with Scratch(spark, "replay") as scratch:
-        stream = FileStream(spark, scratch / "landing", scratch / "checkpoint")
+        instalments = []
         for number, rows in enumerate(tables):
             waiting = f"waiting-{number}"
-            instalment = F.pmod(F.monotonically_increasing_id(), F.lit(parts))
-            write_parquet(rows.withColumn("part", instalment), scratch / waiting, "part")
+            part = F.pmod(F.monotonically_increasing_id(), F.lit(parts))
+            write_parquet(rows.withColumn("part", part), scratch / waiting, "part")
             # A table without rows lands as one empty folder, so that the job still runs.
-            for part, name in enumerate(scratch.names(waiting) or [""]):
-                scratch.move(f"{waiting}/{name}", f"landing/{number}-{part}")
-                job(stream).awaitTermination()
+            instalments += [f"{waiting}/{name}" for name in scratch.names(waiting)] or [waiting]
+
+        cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        landing, checkpoint = scratch / "landing", scratch / "checkpoint"
+        stream = FileStream(spark, landing, checkpoint, state_partitions=cores)
+        for number, folder in enumerate(instalments):
+            scratch.move(folder, f"landing/{number}")
+            job(stream).awaitTermination()

@@ -36,6 +36,8 @@ class FileStream:
         files_per_batch: the most files in one batch; by default all that are waiting.
         every: the time between batches, such as '1 minute'. By default the job works through
             the files that have landed and then ends.
+        state_partitions: the tasks that share a job's state; by default the session's shuffle
+            partitions. Each saves a file per batch, and the first run fixes their number.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class FileStream:
     checkpoint: str
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the files in and below the landing folder, under a declared schema."""
@@ -88,5 +91,8 @@ class FileStream:
             else:
                 publish(batch_rows, batch)
 
-        with scoped_settings(self.spark, LARGE_STATE_SETTINGS if large_state else {}):
+        settings = dict(LARGE_STATE_SETTINGS) if large_state else {}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with scoped_settings(self.spark, settings):
             return self.start(rows, publish_or_replay, mode)

@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from farelake.operators.joins import filter_by_keys
 from farelake.queries import QUERIES
 from farelake.session import scoped_settings
-from farelake.storage import Scratch
+from farelake.storage import Scratch, checkpoint_root
 
 # Makes Spark treat a few kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -99,6 +100,12 @@ def test_working_files_lie_in_the_checkpoint_folder(spark):
     assert path.startswith(named)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_settings_are_given_back_after_an_error(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}
     with pytest.raises(KeyError), scoped_settings(spark, settings):

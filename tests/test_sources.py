@@ -39,7 +39,7 @@ def test_lines_land_in_order_under_their_file_name(frame, tmp_path):
         landing.land_files(lines, str(tmp_path))
 
 
-@pytest.mark.parametrize("name", ["../up.csv", "_hidden.csv", ""])
+@pytest.mark.parametrize("name", ["../up.csv", "_hidden.csv", "a.csv.gz", ""])
 def test_a_name_that_would_lose_the_file_is_refused(frame, tmp_path, name):
     with pytest.raises(ValueError, match="cannot land"):
         landing.land_files(frame(LINES, (name, 1, "x")), str(tmp_path))

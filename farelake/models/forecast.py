@@ -28,12 +28,13 @@ def forecast_week(rides: DataFrame, history: Period) -> DataFrame:
     rides are few. The rides are read once; all the rest works on 168 rows per location.
     """
     first_hour = int(history.end.timestamp()) // HOUR
+    with_next_week = Period(history.start, history.end + timedelta(weeks=1))
     in_history = F.col("pickuptime") < history.end
     slot = F.pmod(time_slot("pickuptime", HOUR) - first_hour, F.lit(HOURS_PER_WEEK))
     counts = F.struct(F.count_if(in_history).alias("past"), F.count_if(~in_history).alias("next"))
     weeks = (
         rides.where("pickuplocationid IS NOT NULL")
-        .where(Period(history.start, history.end + timedelta(weeks=1)).covers(*["pickuptime"] * 2))
+        .where(with_next_week.covers("pickuptime", "pickuptime"))
         .groupBy("pickuplocationid", slot.cast("int").alias("slot"))
         .agg(counts.alias("counts"))
         .groupBy("pickuplocationid")

@@ -26,7 +26,7 @@ from farelake.sources.local import from_rows
 from farelake.sources.queries import land_trip_files
 from farelake.storage import Scratch
 from farelake.tables import VersionedTable
-from farelake.tables.comparison import compare_formats
+from farelake.trips.formats import compare_formats
 from farelake.trips.reports import totals_per_vendor
 from farelake.trips.upkeep import delete_refunds, limit_passengers, merge_flags, set_rate_code
 
@@ -246,4 +246,4 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and storage of the same work on a plain Parquet folder and on a versioned table."""
     feeds = (read_feed(spark, data_dir, feed) for feed in ("green_trips", "green_changes"))
-    return compare_formats(*feeds)
+    return compare_formats(*feeds, vendor=4, rate_code=2)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from farelake.schemas import GREEN_TRIP_KEY
 from farelake.tables import Version, VersionedTable
 
+# All that a correction may change in a trip that is stored already.
+MERGED_COLUMNS = ("store_and_fwd_flag",)
+
 
 def set_rate_code(table: VersionedTable, *, vendor: int, rate_code: int) -> Version:
     """Put all trips of one vendor under a rate code."""
@@ -18,7 +21,7 @@ def merge_flags(
     table: VersionedTable, changes: DataFrame, set_aside: VersionedTable | None = None
 ) -> Version:
     """Give known trips the store-and-forward flag of their change, and insert unknown trips."""
-    return table.merge(changes, GREEN_TRIP_KEY, ["store_and_fwd_flag"], set_aside=set_aside)
+    return table.merge(changes, GREEN_TRIP_KEY, MERGED_COLUMNS, set_aside=set_aside)
 
 
 def delete_refunds(table: VersionedTable) -> Version:

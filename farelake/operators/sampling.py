@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.copies import count_copies, expand_copies
@@ -11,40 +11,62 @@ from farelake.operators.running import with_preceding
 from farelake.session import shuffle_partitions
 from farelake.storage import Scratch
 
+_MOST_RUNS = 32
+_CELL_BITS = 10
+
 
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int = 0) -> DataFrame:
     """From each stratum of n rows draw k = n / `one_in`, rounded up, with the `weight` n / k.
 
-    This is systematic sampling from a shuffled list: a stratum is lined up by a seeded hash of
-    its rows, and every (n/k)-th row is drawn from a seeded start. Each row has the chance k / n.
-    Identical rows stand side by side, so a group of them gets its share and not all or nothing.
+    A stratum's rows stand in a ring, in the order of a seeded hash. From a seeded start, k places
+    are drawn in evenly spaced runs, so each row has the chance k / n. A single run would take all
+    or nothing of a large group of identical rows; of many runs, such a group gets its share.
+
+    The ring is not sorted. Its rows are counted per range of the hash, called a cell, and only
+    the rows of the few cells that a run touches are shuffled.
     """
-    spark = rows.sparkSession
-    strata = Scratch(spark, "strata").keep(
-        rows.groupBy(stratum)
-        .agg(F.count("*").alias("_n"))
+    scratch = Scratch(rows.sparkSession, "sample")
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns))
+    hashed = hashed.withColumn("_cell", F.shiftright("_hash", 64 - _CELL_BITS))
+
+    ring = Window.partitionBy(stratum)
+    offset = F.pmod(F.xxhash64(F.lit(seed), stratum), "_n")
+    cells = scratch.keep(
+        hashed.groupBy(stratum, "_cell")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_n", F.sum("_rows").over(ring))
         .withColumn("_k", F.expr(f"(_n + {one_in - 1}) div {one_in}"))
-        .withColumn("_offset", F.pmod(F.xxhash64(F.lit(seed), stratum), "_n"))
+        .withColumn("_place", offset + F.sum("_rows").over(ring.orderBy("_cell")) - F.col("_rows"))
+        .where(_drawn_among("_place", "_rows") > 0)
+        .drop("_rows")
     )
-    block_bits = shuffle_partitions(spark).bit_length() + 1
-    shuffled = F.xxhash64(F.lit(seed), *rows.columns)
+    candidates = scratch.keep(count_copies(join_null_safe(hashed, cells, [stratum, "_cell"])))
+
+    block_bits = _CELL_BITS + (shuffle_partitions(rows.sparkSession) // _MOST_RUNS).bit_length()
     lined_up = with_preceding(
-        count_copies(rows).withColumn("_hash", shuffled),
+        candidates,
         F.sum,
         "copies",
         into="_before",
-        keys=[stratum],
+        keys=[stratum, "_cell"],
         order=["_hash", *rows.columns],
         block=F.shiftright("_hash", 64 - block_bits),
-        ungrouped=rows.withColumns({"_hash": shuffled, "copies": F.lit(1)}),
-    ).fillna(0, ["_before"])
+    )
+    weight = (F.col("_n") / F.col("_k")).alias("weight")
+    drawn = _drawn_among("_place + coalesce(_before, 0)", "copies").alias("copies")
+    return expand_copies(lined_up.select(*rows.columns, weight, drawn))
 
-    def drawn_up_to(place: str) -> str:
-        return f"((CAST({place} AS decimal(19)) * _k + _offset) div _n)"
 
-    drawn = F.expr(f"{drawn_up_to('_before + copies')} - {drawn_up_to('_before')}")
-    return expand_copies(
-        join_null_safe(lined_up, strata, [stratum]).select(
-            *rows.columns, (F.col("_n") / F.col("_k")).alias("weight"), drawn.alias("copies")
-        )
-    )
+def _drawn_among(first_place: str, count: str) -> Column:
+    """How many of `count` places in a row are drawn.
+
+    Of m runs, run j begins at place j * n / m and at draw j * k / m, both rounded down.
+    """
+    runs = f"least(_k, {_MOST_RUNS})"
+
+    def drawn_before(place: str) -> str:
+        run = f"((({place} + 1) * {runs} - 1) div _n)"
+        into_run = f"{place} - ({run} * _n div {runs})"
+        return f"least(({run} * _k div {runs}) + {into_run}, ({run} + 1) * _k div {runs})"
+
+    return F.expr(f"{drawn_before(f'{first_place} + {count}')} - {drawn_before(first_place)}")

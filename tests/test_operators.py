@@ -104,6 +104,20 @@ def test_a_sample_has_exact_sizes_whatever_the_order_of_its_input(frame):
     assert bag(stratified_sample(rows, "stratum", one_in=10, seed=1)) != sample
 
 
+@pytest.mark.parametrize("one_in", [1, 2, 3])
+def test_strata_of_every_size_get_their_number_of_distinct_rows(spark, one_in):
+    rows = spark.range(1, 300).selectExpr("id AS size", "explode(sequence(1, id)) AS n")
+    sample = bag(stratified_sample(rows, "size", one_in))
+    assert set(sample.values()) == {1}
+    assert Counter(row[0] for row in sample) == {n: math.ceil(n / one_in) for n in range(1, 300)}
+
+
+def test_copies_have_the_same_chance_as_single_rows(spark):
+    rows = spark.range(3000).selectExpr("id AS stratum", "explode(array(0, 0, 0, 1, 2)) AS n")
+    drawn = bag(stratified_sample(rows, "stratum", one_in=5).select("n"))
+    assert [drawn[n,] / 3000 for n in range(3)] == pytest.approx([0.6, 0.2, 0.2], abs=0.03)
+
+
 def test_a_group_of_copies_gets_its_share_of_a_sample(frame):
     rows = frame("stratum int, n int", *[(1, -1)] * 1000, *((1, n) for n in range(2000)))
     sample = bag(stratified_sample(rows, "stratum", one_in=100))

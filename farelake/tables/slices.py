@@ -35,6 +35,9 @@ _FILE = declare(path=STRING, size_bytes=BIGINT, partition_value=STRING, slice=ST
 _LISTING = declare(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Spark sorts rows by their folder unless told otherwise, even if a task has only one.
+_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def folder_columns(version: Version) -> StructType:
     """The columns that are stored as folder names, outermost first."""
@@ -119,7 +122,8 @@ def write_slices(
     )
     chunk = f"spark_partition_id() div {tasks_per_chunk} AS {CHUNK}"
     chunked = observed.selectExpr(f"* EXCEPT ({UNFIT_COLUMN})", chunk)
-    with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
+    settings = WRITE_SETTINGS if version.partition_by else WRITE_SETTINGS | _WITHOUT_SORT
+    with scoped_settings(rows.sparkSession, settings):
         chunked.write.parquet(folder.path, partitionBy=folder_columns(version).names[1:])
 
     found = observation.get

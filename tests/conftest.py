@@ -40,7 +40,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
-    """Sample data that is large enough to judge estimates and models by."""
+    """Sample data that is large enough to test estimates and models on."""
     return str(data_root / "sf0.01")
 
 

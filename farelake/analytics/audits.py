@@ -12,27 +12,33 @@ from farelake.functions.numbers import cents, is_finite, sum_or_zero
 from farelake.functions.times import utc_month
 from farelake.operators.changes import differences, tally
 from farelake.operators.copies import count_copies
-from farelake.plans.datasets import ROUTE, ride_totals
+from farelake.operators.joins import join_null_safe
+from farelake.plans.datasets import ROUTE, VALID_RIDE_ID, ride_totals
+from farelake.storage import Scratch
 
 # The charges that should add up to a ride's total.
 CHARGES = ("fareamount", "extra", "mtatax", "tipamount", "tollsamount", "improvementsurcharge")
 
 
 def key_problems(rides: DataFrame) -> DataFrame:
-    """Every ride id that is missing, not positive, in conflicting rows, or merely resent."""
-    ride_id = F.col("rideid")
+    """Every ride id that is missing, not positive, in conflicting rows, or merely resent.
+
+    The ids alone show which are faulty. Whole rows are then compared only for those few.
+    """
+    faulty_ids = Scratch(rides.sparkSession, "ride-ids").keep(
+        rides.groupBy("rideid").count().where(VALID_RIDE_ID.broken() | (F.col("count") > 1))
+    )
     problem = (
-        F.when(ride_id.isNull(), "missing")
-        .when(ride_id <= 0, "not_positive")
+        F.when(F.isnull("rideid"), "missing")
+        .when(F.col("rideid") <= 0, "not_positive")
         .when(F.col("variants") > 1, "conflicting")
-        .when(F.col("row_count") > 1, "resent")
+        .otherwise("resent")
     )
     return (
-        count_copies(rides)
+        count_copies(join_null_safe(rides, faulty_ids, ["rideid"], "semi"))
         .groupBy("rideid")
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))
         .withColumn("problem", problem)
-        .where("problem IS NOT NULL")
     )
 
 

@@ -176,6 +176,50 @@ def test_merge_agrees_with_brute_force(new_table, frame):
     assert bag(table.read()) == bag(expected + keyless)
 
 
+def test_every_version_of_a_random_sequence_of_writes_stays_what_it_was(spark, new_table, frame):
+    chance, layout = random.Random(6), f"{LAYOUT}, fare int"
+    choices = ([1, 2, 3, None], [*range(30), None], ["Y", "N", None], range(5))
+    table, versions = new_table(tasks_per_chunk=2), [[]]
+    table.declare(StructType.fromDDL(layout), partition_by="vendor")
+    steps = ["append", "merge", "update", "delete", "compact", "restore"] * 2
+    for step in ["append", *chance.sample(steps, len(steps))]:
+        rows, fare = versions[-1], chance.randrange(5)
+        batch = [tuple(map(chance.choice, choices)) for _ in range(20)]
+        match step:
+            case "append":
+                table.append(frame(layout, *batch))
+                rows = rows + batch
+            case "merge":
+                table.merge(frame(layout, *batch), ["vendor", "id"], ["flag"])
+                rows, _ = merged_by_brute_force(rows, batch)
+            case "update":
+                table.update({"vendor": "3"}, where=f"fare = {fare}")
+                rows = [(3, *row[1:]) if row[3] == fare else row for row in rows]
+            case "delete":
+                table.delete(f"fare = {fare} AND flag != 'Y'")
+                rows = [row for row in rows if row[2:] != ("N", fare)]
+            case "compact":
+                table.compact()
+            case "restore":
+                number = chance.randrange(1, len(versions))
+                table.restore(number)
+                rows = versions[number]
+        versions.append(rows)
+
+    reader = VersionedTable(spark, table.path)
+    assert reader.version().number == len(versions) - 1
+    assert [bag(reader.read(number)) for number in range(len(versions))] == list(map(bag, versions))
+    first, last = bag(versions[1]), bag(versions[-1])
+    changed = [(*row, first[row], last[row]) for row in first | last if first[row] != last[row]]
+    assert bag(reader.diff(1, len(versions) - 1)) == bag(changed)
+
+
+def test_merge_takes_column_names_in_any_case(table, frame):
+    table.merge(frame("VENDOR int, Id int, Flag string", (2, 2, "N")), ["Vendor", "ID"], ["FLAG"])
+    assert table.read().columns == ["vendor", "id", "flag"]
+    assert bag(table.read().where("id = 2")) == bag([(2, 2, "N")])
+
+
 def test_merge_refuses_an_unfit_value_in_a_matched_change(table, frame):
     changes = frame("vendor int, id string, flag string", (2, "two", "Y"))
     with pytest.raises(UnfitValues):

@@ -20,10 +20,11 @@ from farelake.plans.medallion import Medallion
 from farelake.queries import QUERIES
 from farelake.schemas import DELIVERED_RIDE
 from farelake.session import build_session
+from farelake.sources.catalog import create_database, database_of
 from farelake.sources.parquet import write_parquet
 from farelake.streaming import jobs
 from farelake.streaming.stream import FileStream
-from farelake.tables import VersionedTable
+from farelake.tables import NamedTable, VersionedTable
 from farelake.trips.upkeep import merge_flags
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ def load_all(spark: SparkSession, args: Namespace) -> None:
 def load_month(spark: SparkSession, args: Namespace) -> None:
     """Load or reload one month of a table that holds many."""
     trips = loads.read_trip_files(spark, args.trips)
-    loads.load_month(VersionedTable(spark, args.path), args.month, trips)
+    loads.load_month(_table(spark, args), args.month, trips)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -84,38 +85,36 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def append(spark: SparkSession, args: Namespace) -> None:
     """Append raw green trips to a table, creating it partitioned by vendor if need be."""
-    table, trips = VersionedTable(spark, args.path), loads.read_trip_files(spark, args.trips)
+    table, trips = _table(spark, args), loads.read_trip_files(spark, args.trips)
     table.declare(trips.schema, partition_by="vendorid")
     table.append(trips)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections into a table of raw green trips; disputed ones go to <path>-disputed."""
-    merge_flags(
-        VersionedTable(spark, args.path),
-        loads.read_trip_files(spark, args.trips),
-        set_aside=VersionedTable(spark, f"{args.path.rstrip('/')}-disputed"),
-    )
+    table = _table(spark, args)
+    disputed = VersionedTable(spark, f"{table.path}-disputed")
+    merge_flags(table, loads.read_trip_files(spark, args.trips), set_aside=disputed)
 
 
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a table's versions, latest first."""
-    return VersionedTable(spark, args.path).history().sort("table_version", ascending=False)
+    return _table(spark, args).history().sort("table_version", ascending=False)
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a table as it is, or as it was."""
-    return VersionedTable(spark, args.path).read(args.as_of and _as_of(args.as_of))
+    return _table(spark, args).read(_as_of(args.as_of) if args.as_of else None)
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Make an earlier version of a table its latest."""
-    VersionedTable(spark, args.path).restore(_as_of(args.as_of))
+    _table(spark, args).restore(_as_of(args.as_of))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files into large ones."""
-    VersionedTable(spark, args.path).compact()
+    _table(spark, args).compact()
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -184,17 +183,22 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=is_required, **_OPTIONS[option])
         return command
 
+    def add_for_table(run: Callable, required: str = "", optional: str = "") -> None:
+        either = add(run, required, optional).add_mutually_exclusive_group(required=True)
+        for option in ("table", "path"):
+            either.add_argument(f"--{option}", **_OPTIONS[option])
+
     add(load_trips, "trips month table", "run-id")
     add(load_zones, "zones table", "run-id")
     add(load_all, "zones trips month database run-id")
-    add(load_month, "trips month path")
     add(export, "trips month path table")
-    add(append, "trips path")
-    add(merge, "trips path")
-    add(history, "path", "output")
-    add(show, "path", "as-of output")
-    add(restore, "path as-of")
-    add(compact, "path")
+    add_for_table(load_month, "trips month")
+    add_for_table(append, "trips")
+    add_for_table(merge, "trips")
+    add_for_table(history, optional="output")
+    add_for_table(show, optional="as-of output")
+    add_for_table(restore, "as-of")
+    add_for_table(compact)
     add(refresh, "rides zones database", "datasets run-id output")
     add(admit, "deliveries path")
     add(apply_deliveries, "rides deliveries path", "output")
@@ -222,6 +226,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _table(spark: SparkSession, args: Namespace) -> VersionedTable:
+    if args.path:
+        return VersionedTable(spark, args.path)
+    create_database(spark, database_of(spark, args.table))
+    return NamedTable(spark, args.table)
+
+
 def _as_of(text: str) -> int | datetime:
     return int(text) if text.isdigit() else utc(text)
 

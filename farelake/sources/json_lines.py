@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.session import scoped_settings
+
 # Spark accepts these departures from JSON unless it is told not to.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -27,9 +31,17 @@ def parse_objects(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-blank line as `record` or `corrupt_line`, under a schema inferred from all."""
+def read_json_lines(
+    spark: SparkSession, path: str, fields: Collection[str] | None = None
+) -> DataFrame:
+    """Every non-blank line as `record` or `corrupt_line`, under a schema inferred from all.
+
+    With `fields`, records keep only those of exactly these names.
+    """
     lines, schema = spark.read.text(path).toDF("line"), StructType()
     if lines.inputFiles():
-        schema = spark.read.options(mode="DROPMALFORMED", **_STRICT).json(path).schema
-    return parse_objects(lines, schema)
+        # In JSON, names that differ in case are different fields.
+        with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
+            schema = spark.read.options(mode="DROPMALFORMED", **_STRICT).json(path).schema
+    kept = [field for field in schema if fields is None or field.name in fields]
+    return parse_objects(lines, StructType(kept))

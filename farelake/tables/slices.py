@@ -111,8 +111,7 @@ def write_slices(
     The rows are validated while they are written, so they are computed once and what was
     validated is what is stored. If this raises, the folder must not be published.
     """
-    checks = [Rule(name, condition) for name, condition in version.checks.items()]
-    observation = Observation()
+    checks, observation = _checks_of(version), Observation()
     observed = conform(rows, version.schema).observe(
         observation,
         F.expr("count(*) AS rows"),
@@ -141,6 +140,15 @@ def write_slices(
     return written, found["rows"]
 
 
+def _checks_of(version: Version) -> list[Rule]:
+    checks = [Rule(name, condition) for name, condition in version.checks.items()]
+    if version.partition_by and version.schema[version.partition_by].dataType == STRING:
+        # As the name of a folder, an empty text would be read back as null.
+        not_empty = f"{quote_name(version.partition_by)} IS DISTINCT FROM ''"
+        checks.append(Rule("partition_value_is_not_empty", not_empty))
+    return checks
+
+
 def _name_sql(version: Version) -> str:
     parts = (f"string({quote_name(name)})" for name in folder_columns(version).names)
     return f"concat_ws('/', {', '.join(parts)})"

@@ -193,7 +193,7 @@ class VersionedTable:
             raise ValueError(f"the table at {self.path} is not partitioned")
         typed = F.lit(value).cast(base.schema[base.partition_by].dataType)
         (as_text,) = self.spark.range(1, numPartitions=1).select(typed.cast("string")).first()
-        replaced = slices.in_partitions(base, [as_text or None])
+        replaced = slices.in_partitions(base, [as_text])
         rows = rows.withColumn(base.partition_by, typed)
         return self._write("replace partition", base, rows, retire=replaced)
 

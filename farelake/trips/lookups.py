@@ -11,7 +11,7 @@ from farelake.sources.json_lines import parse_objects, read_json_lines
 
 def read_payment_types(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the file as `payment_type` and `payment_label`, or as `corrupt_line`."""
-    lines = read_json_lines(spark, path)
+    lines = read_json_lines(spark, path, PAYMENT_TYPE.names)
     found = lines.schema["record"].dataType.names
 
     def field(name: str) -> Column:

@@ -38,6 +38,9 @@ def test_loads(spark, run, csv_inputs, new_table):
     joined = f"{database}.green_trips JOIN {database}.zones ON pickuplocationid = locationid"
     loaded = spark.sql(f"SELECT zone_name, triptimeinminutes FROM {joined}")
     assert bag(loaded) == {("Wharf", 10): 1}
+    assert run(f"load-zones --zones @/trips.csv --table {database}.zones") == 0
+    assert run(f"restore --table {database}.zones --as-of 0") == 0
+    assert spark.table(f"{database}.zones").first().zone_name == "Wharf"
     assert run(f"load-month {trips} --path @/months") == 0
     assert run(f"export {trips} --path @/export --table {database}.exported") == 0
     assert new_table("months").read().count() == spark.table(f"{database}.exported").count() == 1

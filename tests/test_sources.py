@@ -122,7 +122,7 @@ def test_an_exported_csv_folder_reads_back_unchanged(spark, frame, tmp_path):
 
 def test_only_whole_json_objects_are_records(spark, files):
     torn = ['{"payment_ty', '{"payment_type": 1} x', "{'payment_type': 1}", "7", "null", "{}, {}"]
-    whole = ['{"label": "a\\u2013b", "payment_type": 2, "note": [1]}', " {} ", "", "  "]
+    whole = ['{"label": "a\\u2013b", "payment_type": 2, "Label": [1]}', " {} ", "", "  "]
     rows = read_payment_types(spark, files(a="\n".join(torn + whole)))
     expected = [(2, "a–b", None), (None, None, None), *((None, None, line) for line in torn)]
     assert bag(rows) == bag(expected)

@@ -102,6 +102,19 @@ def test_copies_of_a_trip_are_recognised_after_a_restart(stream, land, new_table
     assert bag(clean.read().select("vendorid")) == {(1,): 1, (2,): 1}
 
 
+def test_a_job_that_keeps_running_takes_files_as_they_land(stream, land, new_table):
+    clean, stream = new_table(), replace(stream, every="100 milliseconds", state_partitions=2)
+    land(GREEN_TRIP, trip())
+    running = jobs.clean_trips(stream, Period.month("2025-01"), clean)
+    try:
+        running.processAllAvailable()
+        land(GREEN_TRIP, trip(), trip(vendorid=2))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert bag(clean.read().select("vendorid")) == {(1,): 1, (2,): 1}
+
+
 def test_an_older_record_never_replaces_a_newer_one(stream, land, new_table):
     rides, quarantine = new_table("rides"), new_table("quarantine")
     for records in ([record(2, 1), record(2, 2, rideid=0)], [record(1, 9), record(1, 8, rideid=2)]):

@@ -250,6 +250,11 @@ def test_replacing_a_partition_leaves_the_others(new_table, frame, kind, one, ot
     assert bag(table.read()) == bag([(other, 3)])
 
 
+def test_an_empty_text_is_refused_as_a_partition_value(new_table, frame):
+    with pytest.raises(RuleViolation, match="not_empty"):
+        new_table().create(frame(LAYOUT, *ROWS), partition_by="flag")
+
+
 def test_a_check_must_hold_for_stored_rows_and_then_binds_every_writer(spark, table, frame):
     with pytest.raises(RuleViolation) as refusal:
         table.add_check("small", "id IS NULL OR id <= 1")

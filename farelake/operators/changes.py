@@ -21,16 +21,16 @@ def assign(rows: DataFrame, values: Mapping[str, Column], where: Column) -> Data
     The condition and all values are computed from the row as it was. Columns keep their types;
     `UNFIT_COLUMN` is added, and names a column whose new value did not fit.
     """
-    fields = [field_named(rows.schema, name) for name in values]
-    proposed = {_NEW + f.name: F.when(where, value) for f, value in zip(fields, values.values())}
-    widened = rows.withColumn("_chosen", where)
-    schema = declare(widened.schema, **{_NEW + f.name: f.dataType for f in fields})
-    chosen = {
-        f.name: F.expr(f"if(_chosen, {quote_name(_NEW + f.name)}, {quote_name(f.name)})")
-        for f in fields
-    }
+    # The new values are first put beside the old ones, where they are fitted to the old types.
+    proposed, types, chosen = {}, {}, {}
+    for name, value in values.items():
+        field = field_named(rows.schema, name)
+        old, new = field.name, _NEW + field.name
+        proposed[new], types[new] = F.when(where, value), field.dataType
+        chosen[old] = F.expr(f"if(_chosen, {quote_name(new)}, {quote_name(old)})")
+    marked = rows.withColumn("_chosen", where)
     return (
-        conform(widened.withColumns(proposed), schema)
+        conform(marked.withColumns(proposed), declare(marked.schema, **types))
         .withColumns({**chosen, UNFIT_COLUMN: F.substr(UNFIT_COLUMN, F.lit(len(_NEW) + 1))})
         .drop("_chosen", *proposed)
     )

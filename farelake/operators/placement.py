@@ -16,6 +16,7 @@ from farelake.sources.local import from_rows
 from farelake.sources.parquet import partition_value, write_parquet
 from farelake.storage import Scratch
 
+# About what a narrow row takes in a compressed shuffle file.
 _SHUFFLED_ROW_BYTES = 24
 _LEAST_TASK_BYTES = 1024**2
 _MOST_TASK_BYTES = 256 * 1024**2
@@ -67,7 +68,8 @@ def split_batches(rows: DataFrame, by: str) -> Iterator[tuple[int | None, DataFr
     """Yield each value of an integer column with its rows, in ascending order and null first.
 
     The rows are sorted into one folder per value in a single pass, so that working through the
-    batches does not scan the whole input once for each of them.
+    batches does not scan the whole input once for each of them. The folders are removed when the
+    iteration ends.
     """
     spark = rows.sparkSession
     with Scratch(spark, "batches") as scratch:

@@ -47,7 +47,10 @@ def build_session(
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a `with` block and give the caller's values back after it."""
+    """Apply SQL settings inside a `with` block and give the caller's values back after it.
+
+    Settings belong to the session, so its other threads see them for that time too.
+    """
     before = {key: spark.conf.get(key, None) for key in settings}
     changed = {key: value for key, value in settings.items() if before[key] != value}
     for key, value in changed.items():

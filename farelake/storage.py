@@ -31,6 +31,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as readers other than Spark's need it."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._to_path(self / name))
@@ -55,12 +59,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all; the name must be free."""
         draft = f"_draft-{unique_id()}"
         stream = self._files.create(self._to_path(self / draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:

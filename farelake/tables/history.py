@@ -105,7 +105,7 @@ class History:
     def add(self, version: Version) -> None:
         """Publish a version, unless another writer has taken its number."""
         try:
-            self._folder.create_text(_file_name(version.number), version.to_json())
+            self._folder.create_file(_file_name(version.number), version.to_json().encode())
         except FileExistsError:
             raise ConcurrentWrite(
                 f"another writer published version {version.number} of {self._table_path}"

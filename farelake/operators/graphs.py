@@ -1,13 +1,13 @@
 """Graph algorithms on edge tables with the columns `source` and `target`.
 
 Every pass is a join and an aggregate whose result is written to the checkpoint folder, so plans
-stay short and a lost executor costs at most one pass.
+stay short and a lost executor costs at most one pass. Superseded passes are discarded.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("one != other")
             .selectExpr("least(one, other) AS source", "greatest(one, other) AS target")
         )
-        edges, left = _keep_measured(scratch, contracted.distinct(), "count(*) AS edges")
+        edges, left = _keep_measured(scratch.keep_pass, contracted.distinct(), "count(*) AS edges")
         if not left["edges"]:
             break
 
@@ -78,7 +78,7 @@ def pagerank(
     scratch = Scratch(spark, "pagerank")
     ends = edges.selectExpr("stack(2, source, weight, target, weight * 0) AS (node, weight)")
     nodes, found = _keep_measured(
-        scratch,
+        scratch.keep,
         ends.groupBy("node").agg(F.sum("weight").alias("outflow")),
         "count(*) AS total",
         "count_if(outflow = 0) AS in_sinks",
@@ -93,7 +93,7 @@ def pagerank(
         "source AS node", "target", "weight / outflow AS share", "NULL AS sink"
     )
     loops = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow = 0 AS sink")
-    moves, size = _keep_measured(scratch, moves.union(loops), "count(*) AS edges")
+    moves, size = _keep_measured(scratch.keep, moves.union(loops), "count(*) AS edges")
     one_pass = "SELECT node, score / :total AS score, :base AS base FROM {scores}"
     for _ in range(steps_per_pass):
         one_pass = _PAGERANK_STEP.replace("<scores>", one_pass)
@@ -105,7 +105,7 @@ def pagerank(
         base = (1 - damping + damping * found["in_sinks"] / found["total"]) / node_count
         values = {"damping": damping, "base": base, "total": found["total"]}
         scores, found = _keep_measured(
-            scratch,
+            scratch.keep_pass,
             spark.sql(one_pass, values, moves=moves, scores=scores),
             "sum(score) AS total",
             "sum(if(sink, score, 0)) AS in_sinks",
@@ -128,7 +128,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = edges.selectExpr("source", "target", "length", "1 AS hops", "length AS direct_length")
     covered = 1
     while True:
-        paths, found = _keep_measured(scratch, paths, f"count_if(hops = {covered}) AS open_ends")
+        open_ends = f"count_if(hops = {covered}) AS open_ends"
+        paths, found = _keep_measured(scratch.keep_pass, paths, open_ends)
         if not found["open_ends"]:
             return paths
         starts = paths.where(F.col("hops") == covered)
@@ -155,9 +156,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _keep_measured(
-    scratch: Scratch, rows: DataFrame, *aggregates: str, settings: Mapping[str, str] | None = None
+    keep: Callable[..., DataFrame],
+    rows: DataFrame,
+    *aggregates: str,
+    settings: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Store the rows, computing the SQL aggregates in the same job."""
     observation = Observation()
-    kept = scratch.keep(rows.observe(observation, *map(F.expr, aggregates)), settings)
+    kept = keep(rows.observe(observation, *map(F.expr, aggregates)), settings)
     return kept, observation.get

@@ -33,7 +33,8 @@ class Folder:
 
     def uri(self) -> str:
         """The path with its scheme and authority, as readers other than Spark's need it."""
-        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+        qualified = self._files.makeQualified(self._to_path(self.path))
+        return qualified.toUri().toASCIIString().replace(":///", ":/", 1)
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
@@ -109,8 +110,9 @@ class Scratch(NewFolder):
     Use it in a `with` block when nothing that outlives the block reads from it.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, checkpoint_root(spark), f"farelake-{purpose}-")
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        super().__init__(spark, parent or checkpoint_root(spark), f"farelake-{purpose}-")
+        self._last_pass: Scratch | None = None
 
     def keep(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
         """Write `rows`, under further SQL `settings` if given, and read them back.
@@ -125,6 +127,14 @@ class Scratch(NewFolder):
             rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
+    def keep_pass(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+        """Like `keep`, for the passes of an iteration: storing one discards the one before."""
+        superseded, self._last_pass = self._last_pass, Scratch(self.spark, "pass", self.path)
+        kept = self._last_pass.keep(rows, settings)
+        if superseded:
+            superseded.discard()
+        return kept
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may do without one."""

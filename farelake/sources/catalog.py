@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.text import quote_table, quote_text
+from farelake.functions.times import utc
 from farelake.session import WRITE_SETTINGS, scoped_settings
 from farelake.sources.local import from_rows
 from farelake.storage import Scratch
 
 SESSION_CATALOG = "spark_catalog"
 
+_TABLE_PROPERTIES = (
+    "table_name string, is_managed boolean, data_format string, partition_columns string,"
+    " table_comment string, column_count int, row_count bigint, location string,"
+    " size_bytes bigint, created_at timestamp"
+)
+
 
 def use_catalog(spark: SparkSession, catalog: str = SESSION_CATALOG) -> None:
     """Make `catalog` the one in which names without a catalog are looked up."""
@@ -40,11 +49,15 @@ def drop_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {quote_table(database)}")
 
 
-def save_table(rows: DataFrame, table: str, *partition_by: str, mode: str = "error") -> None:
+def save_table(
+    rows: DataFrame, table: str, *partition_by: str, mode: str = "error", comment: str | None = None
+) -> None:
     """Write a managed Parquet table under one of Spark's save modes."""
     writer = rows.write.mode(mode).format("parquet").partitionBy(*partition_by)
     with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.saveAsTable(quote_table(table))
+    if comment:
+        rows.sparkSession.sql(f"COMMENT ON TABLE {quote_table(table)} IS {quote_text(comment)}")
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -67,3 +80,30 @@ def describe_table(spark: SparkSession, table: str) -> dict[str, str]:
     lines = spark.sql(f"DESCRIBE EXTENDED {quote_table(table)}").collect()
     start = [line.col_name for line in lines].index("# Detailed Table Information") + 1
     return {line.col_name: line.data_type for line in lines[start:]}
+
+
+def describe_database(spark: SparkSession, database: str) -> DataFrame:
+    """Kind, format, partitioning, comment, size, location and age of each stored table."""
+    names = (
+        f"{database}.{table.name}"
+        for table in spark.catalog.listTables(quote_table(database))
+        if table.tableType in ("MANAGED", "EXTERNAL")
+    )
+    return from_rows(spark, (_properties(spark, name) for name in names), _TABLE_PROPERTIES)
+
+
+def _properties(spark: SparkSession, table: str) -> tuple:
+    known = json.loads(spark.sql(f"DESCRIBE EXTENDED {quote_table(table)} AS JSON").first()[0])
+    files = spark.read.load(known["location"], "binaryFile", recursiveFileLookup=True)
+    return (
+        known["table_name"].lower(),
+        known["type"] == "MANAGED",
+        known["provider"].lower(),
+        ",".join(known.get("partition_columns", [])).lower() or None,
+        known.get("comment"),
+        len(known["columns"]),
+        spark.table(quote_table(table)).count(),
+        known["location"],
+        files.selectExpr("coalesce(sum(length), 0)").first()[0],
+        utc(known["created_time"]),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from farelake.functions.text import SPELLINGS, parse_sql, quote_name, quote_text
 from farelake.schemas import STRING, declare
-from farelake.sources.landing import PIECE_MARK, first_lines, in_later_piece, source_file
+from farelake.sources.landing import landed, opening_lines, source_file
 from farelake.storage import Scratch
 
 # The types that inference tries, narrowest first, each with a bit to stand for it.
@@ -39,16 +39,18 @@ _COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 def read_text_fields(
     spark: SparkSession, path: str, names: Sequence[str], *, skip_header: bool = True
 ) -> DataFrame:
-    """`file_name` and the leading fields of every line as text, named by position."""
+    """`file_name` and the leading fields of every line as text, named by position.
+
+    Spark skips the first line that is not blank. That line is read apart and put back, if headers
+    are wanted or if a blank line before it was the header.
+    """
     schema = declare(**dict.fromkeys(names, STRING))
-    columns = [source_file().alias("file_name"), "*"]
-    fields = spark.read.csv(path, schema, header=skip_header, **_DIALECT)
-    if skip_header:
-        # Only the first piece of a file begins with a header.
-        later = spark.read.csv(path, schema, pathGlobFilter=f"*{PIECE_MARK}*", **_DIALECT)
-        if later.inputFiles():
-            return fields.where(~in_later_piece()).select(*columns).union(later.select(*columns))
-    return fields.select(*columns)
+    later = landed(spark).csv(path, schema, header=True, **_DIALECT)
+    opening = opening_lines(spark, path).where(~F.col("is_first") | F.lit(not skip_header))
+    fields = F.from_csv("line", schema.toDDL(), _DIALECT).alias("fields")
+    return later.select(source_file().alias("file_name"), "*").union(
+        opening.select("file_name", fields).select("file_name", "fields.*")
+    )
 
 
 def read_raw(spark: SparkSession, path: str, width: int) -> DataFrame:
@@ -104,7 +106,7 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
         F.split("line", _COMMA_OUTSIDE_QUOTES),
         lambda name: F.regexp_replace(name, '^"(.*)"$', "$1"),
     )
-    return first_lines(spark, path, 1).select("file_name", names.alias("header"))
+    return opening_lines(spark, path).where("is_first").select("file_name", names.alias("header"))
 
 
 def read_by_header(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
@@ -125,7 +127,7 @@ def read_by_header(spark: SparkSession, path: str, names: Sequence[str]) -> Data
         f"try_element_at(fields, positions[{index}]) AS {quote_name(name)}"
         for index, name in enumerate(names)
     ]
-    return lines.join(positions, "file_name").selectExpr("file_name", *picked)
+    return lines.join(positions, "file_name", "left").selectExpr("file_name", *picked)
 
 
 def infer_schemas(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of this package's queries, stated independently in DuckDB SQL for the tests."""
 
-from farelake.schemas import GREEN_TRIP, GREEN_TRIP_WITH_CONGESTION
+from farelake.schemas import GREEN_TRIP, GREEN_TRIP_WITH_CONGESTION, ZONE
 
 _SPELLINGS = {
     "int": r"[-+]?\d+",
@@ -100,3 +100,27 @@ MANAGED_TABLE_DESCRIBE = " UNION ALL ".join(
     FROM green_trips"""
     for field in GREEN_TRIP
 )
+
+_ZONE_VALUES = (
+    f"if(types[{n}] LIKE '%int', try_cast(fields[{n}] AS BIGINT)::TEXT, fields[{n}]) AS {name}"
+    for n, name in enumerate(ZONE.names, 1)
+)
+
+CSV_INFERRED_READ = f"""
+WITH green_lines AS (SELECT 'zones' AS file_name, * FROM zone_lines),
+inferred AS (SELECT list(data_type ORDER BY column_no) AS types FROM ({CSV_SCHEMA_INFERENCE}))
+SELECT {", ".join(_ZONE_VALUES)}, array_to_string(types, ',') AS inferred_types
+FROM ({SPLIT_LINES}), inferred WHERE NOT is_header
+"""
+
+# Without location, size_bytes and created_at, which depend on the run.
+CATALOG_TABLE_PROPERTIES = """
+SELECT 'trips' AS table_name, true AS is_managed, 'parquet' AS data_format,
+       NULL::TEXT AS partition_columns, NULL::TEXT AS table_comment, 19 AS column_count,
+       count(*) AS row_count
+FROM green_trips
+UNION ALL
+SELECT 'rides', true, 'parquet', 'vendorid', 'Yellow rides', 19, count(*) FROM yellow_rides
+UNION ALL
+SELECT 'zones', true, 'parquet', NULL, 'Zone list', 4, count(*) FROM taxi_zones
+"""

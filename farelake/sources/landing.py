@@ -1,27 +1,27 @@
 """The landing folder: raw text files, and what can be said of them without parsing.
 
-A file can have only one writer. So that no task has to write a large share of all lines, a huge
-file lands in pieces: `trips.csv`, `trips.csv.piece-1` and so on. The readers of this package
-treat the pieces as the one file they are.
+A file can have only one writer. CSV files, which may be huge, therefore land as folders, whatever
+their size: `trips.csv/part=0` holds the first line, and `part=1` and so on hold the others, each
+after a copy of the first. Any CSV reader that is given `trips.csv` and told to expect headers gets
+all its rows. The readers of this package take such a folder and a plain file alike.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.text import decode_path
 from farelake.session import shuffle_partitions
 from farelake.sources.parquet import partition_value
-from farelake.storage import Folder, NewFolder
+from farelake.storage import Folder, NewFolder, Scratch
 
-PIECE_MARK = ".piece-"
-SMALLEST_PIECE_LINES = 50_000
-LARGEST_PIECE_LINES = 1_000_000
+PART_LINES = 250_000
 
 # Spark skips files whose names start with '_' or '.' and unpacks those with certain endings,
 # and Hadoop paths cannot hold a colon.
@@ -29,88 +29,116 @@ _LANDABLE_NAME = re.compile(r"(?!.*[.](bz2|deflate|gz|lz4|snappy|zstd?)$)[^_./:]
 _MOVE_THREADS = 8
 
 
-def land_files(lines: DataFrame, folder: str, piece_lines: int | None = None) -> str:
+def land_files(lines: DataFrame, folder: str) -> str:
     """Write archived lines (`file_name`, `line_no`, `line`) as UTF-8 files; return the folder.
 
-    Files are written out of sight and then renamed, so none is ever seen half written.
-    A file that is already there is not replaced: that raises `FileExistsError`.
-
-    Args:
-        piece_lines: the most lines in one piece; by default one task's even share, within bounds.
+    Each name becomes exactly one file, which one task writes. Files are written out of sight and
+    then renamed. One that is already there is not replaced: that raises `FileExistsError`.
     """
-    spark = lines.sparkSession
-    tasks = shuffle_partitions(spark)
-    if piece_lines is None:
-        piece_lines = min(max(lines.count() // tasks, SMALLEST_PIECE_LINES), LARGEST_PIECE_LINES)
-    landing = Folder(spark, folder)
-    # One computed column: with a constant among the partition columns, Spark discards the sort.
-    piece = F.expr(f"concat((line_no - 1) div {piece_lines}, '_', file_name)")
-    with NewFolder(spark, folder, "_writing-") as staging:
+    with _staged(lines, folder) as staging:
+        files = {f"{entry}/{staging.names(entry)[0]}": entry for entry in staging.names()}
+        _publish(staging, files, folder)
+    return folder
+
+
+def land_file(lines: DataFrame, folder: str, name: str) -> str:
+    """Write the archived lines (`line_no`, `line`) of one small file; return the folder."""
+    return land_files(lines.withColumn("file_name", F.lit(name)), folder)
+
+
+def land_csv_files(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> str:
+    """Like `land_files`, but each name becomes a folder of parts that are written in parallel."""
+    part = F.expr(f"greatest(line_no, 0) div {part_lines} + 1")
+    with Scratch(lines.sparkSession, "headers") as scratch:
+        headers = scratch.keep(
+            lines.groupBy("file_name").agg(
+                F.min("line_no").alias("line_no"),
+                F.array_append(F.collect_set(part), F.lit(0).cast("bigint")).alias("opens"),
+            )
+        )
+        # Readers pass over blank lines on their way to the header, so its copies are never blank.
+        is_blank_copy = F.isnotnull("opens") & (F.col("part") > 0) & (F.trim("line") == "")
+        parts = (
+            lines.join(headers, ["file_name", "line_no"], "left")
+            .withColumn("part", F.explode(F.coalesce("opens", F.array(part))))
+            .withColumn("line", F.when(is_blank_copy, '""').otherwise(F.col("line")))
+        )
+        with _staged(parts, folder, "part") as staging:
+            _publish(staging, {entry: entry for entry in staging.names()}, folder)
+    return folder
+
+
+@contextmanager
+def _staged(lines: DataFrame, folder: str, *below: str) -> Iterator[NewFolder]:
+    """A hidden folder with one text file for each file name and value of the columns `below`."""
+    # Never a constant: with one among the partition columns, Spark discards the sort.
+    name = F.concat("file_name", F.substring("line", 1, 0)).alias("name")
+    with NewFolder(lines.sparkSession, folder, "_writing-") as staging:
         (
-            lines.select("line", "line_no", piece.alias("piece"))
-            .repartition(tasks, "piece")
-            .sortWithinPartitions("piece", "line_no")
+            lines.select("line", "line_no", name, *below)
+            .repartition(shuffle_partitions(lines.sparkSession), "name", *below)
+            .sortWithinPartitions("name", *below, "line_no")
             .drop("line_no")
-            .write.partitionBy("piece")
+            .write.partitionBy("name", *below)
             .option("maxRecordsPerFile", 0)
             .text(staging.path, compression="none")
         )
+        yield staging
 
-        def publish(entry: str, name: str) -> None:
-            (part,) = staging.names(entry)
-            landing.move(f"_writing-{staging.id}/{entry}/{part}", name)
 
-        names = _landing_names(staging.names())
-        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-            list(pool.map(publish, names, names.values()))
-    return folder
-
-
-def land_file(lines: DataFrame, folder: str, name: str) -> str:
-    """Write the archived lines (`line_no`, `line`) of one file; return the folder."""
-    return land_files(lines.withColumn("file_name", F.lit(name)), folder, LARGEST_PIECE_LINES)
+def _publish(staging: NewFolder, entries: dict[str, str], folder: str) -> None:
+    """Move each staged path into the folder, under the file name that its entry stands for."""
+    names = [partition_value(entry) or "" for entry in entries.values()]
+    for name in names:
+        if not _LANDABLE_NAME.fullmatch(name):
+            raise ValueError(f"a file cannot land under the name {name!r}")
+    sources = (f"_writing-{staging.id}/{path}" for path in entries)
+    with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+        list(pool.map(Folder(staging.spark, folder).move, sources, names))
 
 
-def _landing_names(entries: list[str]) -> dict[str, str]:
-    """The file name for each written piece. Gaps in line numbers leave none in piece numbers."""
-    pieces_of = defaultdict(list)
-    for entry in entries:
-        position, _, name = partition_value(entry).partition("_")
-        if not _LANDABLE_NAME.fullmatch(name) or PIECE_MARK in name:
-            raise ValueError(f"a file cannot land under the name {name!r}")
-        pieces_of[name].append((int(position), entry))
-    return {
-        entry: f"{name}{PIECE_MARK}{number}" if number else name
-        for name, pieces in pieces_of.items()
-        for number, (_, entry) in enumerate(sorted(pieces))
-    }
+def landed(spark: SparkSession) -> DataFrameReader:
+    """A reader that finds plain files and the parts of landed ones."""
+    return spark.read.option("recursiveFileLookup", "true")
 
 
 def source_file() -> Column:
     """The name, without folders, of the file that a scanned row belongs to."""
-    return decode_path(F.substring_index("_metadata.file_name", PIECE_MARK, 1))
+    folder_of_parts = F.substring_index(_path_end(3), "/", 1)
+    return decode_path(F.when(_in_part(), folder_of_parts).otherwise(F.col("_metadata.file_name")))
 
 
-def in_later_piece() -> Column:
-    """Whether a scanned row is past the first piece of its file. Spark prunes files by it."""
-    return F.col("_metadata.file_name").contains(PIECE_MARK)
+def opening_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's first `line` that is not blank, with `file_name` and whether it `is_first`.
 
+    Of a file that has landed in parts, only part 0 is opened.
+    """
+    is_opening = ~_in_part() | _path_end(2).startswith("part=0/")
+    lines = landed(spark).text(path).where(is_opening).where("_metadata.file_block_start = 0")
+    numbered = lines.select(
+        "_metadata.file_path",
+        source_file().alias("file_name"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
+    # Spark applies the limit in every task before the shuffle, so only two lines of a file travel.
+    in_order = Window.partitionBy("file_path", F.trim("line") == "").orderBy("position")
+    first_position = F.min("position").over(Window.partitionBy("file_path"))
+    return (
+        numbered.withColumn("rank", F.row_number().over(in_order))
+        .where("rank = 1")
+        .select("file_name", "line", (F.col("position") == first_position).alias("is_first"))
+        .where(F.trim("line") != "")
+    )
 
-def first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
-    """The first `count` lines of every file, as `file_name`, `line_no` and `line`.
 
-    Spark applies the limit in every task before the shuffle, so only a few lines of each split
-    of a file travel.
-    """
-    lines = spark.read.text(path)
-    if count == 1:
-        lines = lines.where(~in_later_piece() & (F.col("_metadata.file_block_start") == 0))
-    piece = F.substring_index("_metadata.file_name", PIECE_MARK, -1).try_cast("int")
-    in_order = Window.partitionBy("file_name").orderBy("piece", "split", "position")
+def first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """The first `count` lines of every plain file, as `file_name`, `line_no` and `line`."""
+    in_order = Window.partitionBy("file_name").orderBy("split", "position")
     return (
-        lines.select(
+        spark.read.text(path)
+        .select(
             source_file().alias("file_name"),
-            F.when(in_later_piece(), piece).otherwise(0).alias("piece"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
@@ -123,15 +151,15 @@ def first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Name, size and modification time of every file that is not empty. None is opened."""
     return (
-        spark.read.format("binaryFile")
-        .load(path)
+        landed(spark)
+        .load(path, "binaryFile")
         .groupBy(source_file().alias("file_name"))
         .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
     )
 
 
 def file_inventory(spark: SparkSession, path: str, preview_lines: int = 3) -> DataFrame:
-    """Every file with its size, its number of lines and a preview of its first lines."""
+    """Every plain file with its size, its number of lines and a preview of its first lines."""
     line_counts = (
         spark.read.text(path)
         .groupBy(source_file().alias("file_name"))
@@ -149,3 +177,11 @@ def file_inventory(spark: SparkSession, path: str, preview_lines: int = 3) -> Da
         .join(previews, "file_name")
         .select("file_name", "size_bytes", "line_count", "preview", "modified_at")
     )
+
+
+def _path_end(levels: int) -> Column:
+    return F.substring_index("_metadata.file_path", "/", -levels)
+
+
+def _in_part() -> Column:
+    return _path_end(2).startswith("part=")

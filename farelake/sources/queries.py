@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.profile import filled_rows
-from farelake.schemas import GREEN_TRIP, GREEN_TRIP_WITH_CONGESTION
+from farelake.schemas import GREEN_TRIP, GREEN_TRIP_WITH_CONGESTION, ZONE
 from farelake.sources import catalog, csv_files
 from farelake.sources.feeds import read_feed
-from farelake.sources.landing import LARGEST_PIECE_LINES, file_inventory, land_file, land_files
+from farelake.sources.landing import file_inventory, land_csv_files, land_file, land_files
 from farelake.sources.parquet import write_parquet
 from farelake.storage import Scratch
 from farelake.trips.lookups import read_payment_types
 
 __all__ = [
+    "catalog_table_properties",
     "csv_header_scan",
+    "csv_inferred_read",
     "csv_raw_scan",
     "csv_schema_inference",
     "csv_typed_read",
@@ -27,10 +29,10 @@ __all__ = [
 ]
 
 
-def land_trip_files(spark: SparkSession, data_dir: str, piece_lines: int | None = None) -> str:
+def land_trip_files(spark: SparkSession, data_dir: str) -> str:
     """Land the archived green trip files in a new folder, and return it."""
     lines = read_feed(spark, data_dir, "green_lines")
-    return land_files(lines, Scratch(spark, "trips").path, piece_lines)
+    return land_csv_files(lines, Scratch(spark, "trips").path)
 
 
 def land_zone_file(spark: SparkSession, data_dir: str) -> str:
@@ -41,7 +43,8 @@ def land_zone_file(spark: SparkSession, data_dir: str) -> str:
 
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed trip files with their size, line count and first three lines."""
-    return file_inventory(spark, land_trip_files(spark, data_dir, LARGEST_PIECE_LINES))
+    lines = read_feed(spark, data_dir, "green_lines")
+    return file_inventory(spark, land_files(lines, Scratch(spark, "trips").path))
 
 
 def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,16 @@ def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_typed(spark, land_trip_files(spark, data_dir), GREEN_TRIP)
 
 
+def csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone list read under the types that its file suggests, as text and with those types."""
+    zones = csv_files.read_inferred(spark, land_zone_file(spark, data_dir)).drop("file_name")
+    values = [zones[position] for position in range(len(zones.columns))] + [F.lit(None)] * len(ZONE)
+    return zones.select(
+        *(value.cast("string").alias(name) for name, value in zip(ZONE.names, values)),
+        F.lit(",".join(kind for _, kind in zones.dtypes)).alias("inferred_types"),
+    )
+
+
 def payment_types_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment type lookup from its JSON Lines file, torn lines included."""
     lines = read_feed(spark, data_dir, "payment_lines")
@@ -106,6 +119,18 @@ def managed_table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.drop_database(spark, database)
 
 
+def catalog_table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the catalog knows of a database with trips, rides and zones as managed tables."""
+    database = catalog.scratch_database(spark)
+    trips, rides, zones = (
+        read_feed(spark, data_dir, feed) for feed in ("green_trips", "yellow_rides", "taxi_zones")
+    )
+    catalog.save_table(trips, f"{database}.trips")
+    catalog.save_table(rides, f"{database}.rides", "vendorid", comment="Yellow rides")
+    catalog.save_table(zones, f"{database}.zones", comment="Zone list")
+    return catalog.describe_database(spark, database)
+
+
 def trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten raw trips, read through a table name."""
     read_feed(spark, data_dir, "green_trips").createOrReplaceTempView("raw_green_trips")

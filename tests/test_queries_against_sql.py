@@ -16,6 +16,9 @@ RUN_DEPENDENT = {
     "file_count",
     "files_before",
     "files_after",
+    "created_at",
+    "location",
+    "catalog_table_properties.size_bytes",
 }
 
 
@@ -27,6 +30,6 @@ def sql_of(name: str) -> str | None:
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_matches_its_sql(spark, harsh_dir, harsh_duck, name):
     result = QUERIES[name](spark, harsh_dir).toArrow()
-    open_columns = [column for column in result.column_names if column in RUN_DEPENDENT]
+    open_columns = [c for c in result.column_names if RUN_DEPENDENT & {c, f"{name}.{c}"}]
     assert not any(result[column].null_count for column in open_columns)
     assert_matches(result.drop_columns(open_columns), harsh_duck, sql_of(name))

@@ -45,18 +45,30 @@ def test_a_name_that_would_lose_the_file_is_refused(frame, tmp_path, name):
         landing.land_files(frame(LINES, (name, 1, "x")), str(tmp_path))
 
 
-def test_a_file_in_pieces_reads_like_the_whole_file(spark, frame, tmp_path):
-    lines = frame(LINES, ("a.csv", 1, "n"), *(("a.csv", n, str(n)) for n in range(2, 25)))
+@pytest.mark.parametrize("header", ["n", " "])
+def test_a_file_in_parts_reads_like_the_whole_file(spark, frame, tmp_path, header):
+    name = "jan 1.piece-2.csv"
+    lines = frame(LINES, (name, 1, header), *((name, n, str(n)) for n in range(2, 25)))
     whole = landing.land_files(lines, str(tmp_path / "whole"))
-    pieces = landing.land_files(lines, str(tmp_path / "pieces"), piece_lines=2)
-    assert len(list(Path(pieces).glob("a.csv*"))) == 12
+    parts = landing.land_csv_files(lines, str(tmp_path / "parts"), part_lines=5)
+    assert len(list(Path(parts, name).glob("part=*"))) == 6
+
+    expected = bag([(n, name) for n in range(2, 25)])
+    for path in (whole, parts, f"{parts}/{name}"):
+        assert bag(csv_files.read_typed(spark, path, declare(n=INT))) == expected
+    assert spark.read.csv(f"{parts}/{name}", "n int", header=True).count() == 23
     for read in (
         lambda path: csv_files.read_raw(spark, path, 1),
-        lambda path: csv_files.read_typed(spark, path, declare(n=INT)),
         lambda path: csv_files.read_by_header(spark, path, ["n"]),
-        lambda path: landing.file_inventory(spark, path).drop("modified_at"),
     ):
-        assert bag(read(pieces)) == bag(read(whole))
+        assert bag(read(parts)) == bag(read(whole))
+
+
+def test_a_file_of_any_length_is_listed_as_it_lies_on_disk(spark, tmp_path):
+    lines = spark.range(1_000_001, 0, -1).selectExpr("id AS line_no", "string(id) AS line")
+    folder = landing.land_file(lines, str(tmp_path), "a")
+    (listed,) = landing.file_inventory(spark, folder).collect()
+    assert listed[:4] == ("a", (tmp_path / "a").stat().st_size, 1_000_001, "1\n2\n3")
 
 
 def test_first_lines_are_found_when_a_file_is_read_in_splits(spark, files):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,17 +71,23 @@ def zone_changes(rides: DataFrame, old_zones: DataFrame, new_zones: DataFrame) -
 
 
 def fare_gaps(rides: DataFrame) -> DataFrame:
-    """Per vendor and month, the rides whose total is over or under the sum of their charges."""
+    """Per vendor and month, the rides whose total is over or under the sum of their charges.
+
+    Amounts that are too large even for decimals are compared as they are. `net_gap_cents` is null
+    where it cannot be stated exactly in 64 bits.
+    """
     complete = reduce(and_, map(is_finite, ("totalamount", *CHARGES)))
-    gap = F.col("gap")
+    rough_gap = F.col("totalamount") - reduce(add, map(F.col, CHARGES))
+    gap, all_exact = F.col("gap"), F.count("gap") == F.count("cents")
     return (
-        rides.withColumn("gap", F.when(complete, cents("totalamount") - sum(map(cents, CHARGES))))
+        rides.withColumn("cents", cents("totalamount") - reduce(add, map(cents, CHARGES)))
+        .withColumn("gap", F.when(complete, F.coalesce(F.col("cents").cast("double"), rough_gap)))
         .groupBy("vendorid", utc_month("pickuptime").alias("pickup_month"))
         .agg(
             F.count("*").alias("rides"),
             F.count_if(gap.isNull()).alias("incomplete_rides"),
             F.count_if(gap > 0).alias("over_rides"),
             F.count_if(gap < 0).alias("under_rides"),
-            sum_or_zero(gap).alias("net_gap_cents"),
+            F.when(all_exact, sum_or_zero("cents").try_cast("bigint")).alias("net_gap_cents"),
         )
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import sum_or_zero
 from farelake.functions.times import DAY, seconds_between, utc_date
 from farelake.operators.changes import latest_per_key
-from farelake.operators.joins import filter_by_keys
 from farelake.plans.datasets import RECORD_ORDER, VALID_RIDE_ID, valid_rides
 from farelake.schemas import YELLOW_RIDE
+from farelake.storage import Scratch
 
 
 def delivery_reach(rides: DataFrame, deliveries: DataFrame, late_after: int = 2 * DAY) -> DataFrame:
@@ -49,24 +49,19 @@ def restatements(rides: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per pickup date, the valid rides and their revenue before all deliveries and after them."""
     columns = ["rideid", "pickuptime", "tripdistance", "totalamount"]
     records = deliveries.where(VALID_RIDE_ID.condition).select(*RECORD_ORDER, *columns)
-    versions = (
-        (rides, False),
-        (filter_by_keys(rides, records, "rideid", "anti"), True),
-        (latest_per_key(records, ["rideid"], RECORD_ORDER), True),
+    latest = Scratch(rides.sparkSession, "restatements").keep(
+        latest_per_key(records, ["rideid"], RECORD_ORDER)
     )
-    before, untouched, delivered = (
-        valid_rides(rows).select(*columns, F.lit(is_after).alias("is_after"))
-        for rows, is_after in versions
-    )
-    after, amount = F.col("is_after"), F.col("totalamount")
+    stored = valid_rides(rides).join(latest.selectExpr("rideid", "true AS stale"), "rideid", "left")
+    before, after, amount = F.col("is_before"), F.col("is_after"), F.col("totalamount")
     return (
-        before.union(untouched)
-        .union(delivered)
+        stored.selectExpr(*columns, "true AS is_before", "stale IS NULL AS is_after")
+        .union(valid_rides(latest).selectExpr(*columns, "false", "true"))
         .groupBy(utc_date("pickuptime").alias("pickup_date"))
         .agg(
-            F.count_if(~after).alias("rides_before"),
+            F.count_if(before).alias("rides_before"),
             F.count_if(after).alias("rides_after"),
-            sum_or_zero(F.when(~after, amount)).alias("amount_before"),
+            sum_or_zero(F.when(before, amount)).alias("amount_before"),
             sum_or_zero(F.when(after, amount)).alias("amount_after"),
         )
     )

@@ -61,13 +61,14 @@ FROM changed c LEFT JOIN ({VALID_RIDES}) r ON pickuplocationid = locationid GROU
 """
 
 _AMOUNTS = ("totalamount", *CHARGES)
+_CENTS = "(try_cast({}::TEXT AS DECIMAL(28, 2)) * 100)::HUGEINT"
 
 FARE_COMPONENT_AUDIT = f"""
 SELECT vendorid, date_trunc('month', pickuptime)::DATE AS pickup_month, count(*) AS rides,
        count(*) - count(gap) AS incomplete_rides, count(*) FILTER (gap > 0) AS over_rides,
        count(*) FILTER (gap < 0) AS under_rides, coalesce(sum(gap), 0)::BIGINT AS net_gap_cents
 FROM (SELECT *, CASE WHEN {" AND ".join(f"isfinite({name})" for name in _AMOUNTS)}
-                     THEN {" - ".join(f"round({name} * 100)::BIGINT" for name in _AMOUNTS)}
+                     THEN {" - ".join(map(_CENTS.format, _AMOUNTS))}
                 END AS gap
       FROM yellow_rides)
 GROUP BY ALL

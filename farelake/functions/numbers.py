@@ -22,8 +22,8 @@ def round_half_away(value: Column) -> Column:
 
 
 def cents(amount: str) -> Column:
-    """A finite amount of money in whole cents."""
-    return round_half_away(F.col(amount) * 100)
+    """An amount in whole cents, rounded as it is written: 1.005 gives 101. From 1e26 it is null."""
+    return (F.col(amount).try_cast("decimal(28, 2)") * 100).cast("decimal(28, 0)")
 
 
 def signed_log(value: Column | str) -> Column:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from farelake.analytics import demand, duckdb_sql, fleet, queries
+from farelake.analytics import audits, demand, duckdb_sql, fleet, queries
 from farelake.functions.times import DAY, HOUR
 from farelake.schemas import YELLOW_RIDE
 from tests import brute_force
@@ -99,3 +99,12 @@ def test_the_weighted_sample_stands_for_all_rides(spark, data_dir):
     median = np.median([row.totalamount for row in rides])
     cheap = sum(row.weight for row in drawn if row.totalamount <= median)
     assert cheap / len(rides) == pytest.approx(0.5, abs=0.08)
+
+
+def test_amounts_are_rounded_as_they_are_written_and_huge_ones_stop_nothing(frame):
+    totals = [1.005, -1.005, 0.285, 1e15, 1e18, -1e300]
+    free = dict.fromkeys(audits.CHARGES, 0.0)
+    rides = (ride(vendorid=n, totalamount=total, **free) for n, total in enumerate(totals))
+    report = audits.fare_gaps(frame(YELLOW_RIDE, *rides)).sort("vendorid").collect()
+    assert [row.net_gap_cents for row in report] == [101, -101, 29, 10**17, None, None]
+    assert [row.over_rides - row.under_rides for row in report] == [1, -1, 1, 1, 1, -1]

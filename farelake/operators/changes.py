@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from farelake.functions.text import quote_name
 from farelake.operators.conform import UNFIT_COLUMN, conform, field_named
+from farelake.operators.joins import join_null_safe
 from farelake.schemas import declare
 
+REPLACES = "_replaces"
+
 _NEW = "_new_"
 
 
@@ -48,6 +51,28 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
+def real_changes(
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The incoming rows, one per key, that differ from their key's latest stored row and beat it.
+
+    `REPLACES` is added, and says whether there is such a row. Without `order`, any difference wins.
+    """
+    named = {name.lower() for name in (*keys, *order)}
+    state = F.struct(*order, *(name for name in incoming.columns if name.lower() not in named))
+    rivals = (
+        join_null_safe(stored, incoming, keys, "semi")
+        .groupBy(*keys)
+        .agg(F.max(state).alias("_rival"))
+    )
+    wins = state > F.col("_rival") if order else state != F.col("_rival")
+    return (
+        join_null_safe(incoming, rivals, keys, "left")
+        .where(F.isnull("_rival") | wins)
+        .select(*incoming.columns, F.isnotnull("_rival").alias(REPLACES))
+    )
+
+
 def tally(rows: DataFrame, before: int, after: int) -> DataFrame:
     """The rows, each counting for so many `copies_before` and `copies_after`."""
     return rows.selectExpr("*", f"{before}L AS copies_before", f"{after}L AS copies_after")

@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
+from pyspark.sql.types import (
+    AtomicType,
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from farelake.errors import SchemaMismatch
 from farelake.functions.text import quote_name, quote_text
@@ -11,6 +20,8 @@ from farelake.session import UTC_SETTINGS, scoped_settings
 
 UNFIT_COLUMN = "_unfit_column"
 
+_TIMES = (TimestampType, TimestampNTZType)
+
 
 def fields_not_in(schema: StructType, other: StructType) -> list[StructField]:
     """The fields of `schema` whose names `other` lacks."""
@@ -29,7 +40,8 @@ def field_named(schema: StructType, name: str) -> StructField:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with the columns, order and types of `schema`, followed by `UNFIT_COLUMN`.
 
-    Values are judged, not types: '4' and 4.0 fit an integer column, 'four' and 4.5 do not.
+    A text fits any type that it spells, a number any type that holds it exactly, and a date or time
+    a timestamp. So '4' and 4.0 fit an integer column, while 'four', 4.5, true and a time do not.
     `UNFIT_COLUMN` names the leftmost column in which a row's value did not fit, and keeps the
     finding of an earlier call. Missing columns are null; unknown ones raise `SchemaMismatch`.
     A time without an offset is taken as UTC.
@@ -58,6 +70,11 @@ def _conversion(source: StructField | None, target: StructField) -> tuple[str, s
     if source.dataType.simpleString() == type_name:
         return original, None
     converted = f"try_cast({original} AS {type_name})"
-    if isinstance(source.dataType, FractionalType) and isinstance(target.dataType, IntegralType):
-        return converted, f"NOT ({original} <=> {converted})"
-    return converted, f"{original} IS NOT NULL AND {converted} IS NULL"
+    offered, wanted = source.dataType, target.dataType
+    if isinstance(offered, NumericType) and isinstance(wanted, NumericType):
+        converted_back = f"try_cast({converted} AS {offered.simpleString()})"
+        return converted, f"NOT ({original} <=> {converted_back})"
+    is_time = isinstance(offered, (DateType, *_TIMES)) and isinstance(wanted, _TIMES)
+    if is_time or isinstance(offered, StringType) and isinstance(wanted, AtomicType):
+        return converted, f"{original} IS NOT NULL AND {converted} IS NULL"
+    return f"CAST(NULL AS {type_name})", f"{original} IS NOT NULL"

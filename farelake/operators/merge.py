@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.functions.text import quote_name
 from farelake.operators.changes import assign
 from farelake.storage import Scratch
 
 
+class Outcome(NamedTuple):
+    """The places that hold a row to update, and what a merge comes to in numbers."""
+
+    places: set
+    rows_updated: int
+    rows_inserted: int
+    disputed_keys: int
+
+
 @dataclass(frozen=True)
 class Merge:
     """What a batch of changes means for stored rows. A null in a key matches nothing.
@@ -28,6 +37,7 @@ class Merge:
     columns: list[str]
     wishes: DataFrame
     matches: DataFrame
+    offered_rows: int
 
     @classmethod
     def match(
@@ -45,28 +55,40 @@ class Merge:
         A key's changes agree if their least and greatest values are the same, null counting as
         a value. That takes constant space however many they are.
         """
-        keys, values = list(keys), F.struct(*columns)
+        keys, values, offered = list(keys), F.struct(*columns), Observation()
         wishes = scratch.keep(
-            changes.where(" AND ".join(f"{quote_name(key)} IS NOT NULL" for key in keys))
-            .groupBy(*keys)
-            .agg(F.min(values).alias("_wanted"), (F.min(values) == F.max(values)).alias("_agreed"))
+            changes.groupBy(*keys)
+            .agg(
+                F.min(values).alias("_wanted"),
+                (F.min(values) == F.max(values)).alias("_agreed"),
+                F.count("*").alias("_changes"),
+            )
+            .observe(offered, F.sum("_changes").alias("rows"))
         )
         would_change = F.col("_agreed") & (F.col("_wanted") != values)
         matches = scratch.keep(
             stored.join(wishes, keys)
-            .groupBy(*keys, "_agreed")
-            .agg(F.collect_set(F.when(would_change, F.col(place))).alias("_places"))
+            .groupBy(*keys, "_agreed", "_changes")
+            .agg(
+                F.collect_set(F.when(would_change, F.col(place))).alias("_places"),
+                F.count_if(would_change).alias("_updates"),
+            )
         )
-        return cls(keys, list(columns), wishes, matches)
+        return cls(keys, list(columns), wishes.drop("_changes"), matches, offered.get["rows"] or 0)
 
-    def outcome(self) -> tuple[set, int]:
-        """The places that hold a row to update, and the number of disputed keys."""
-        places, disputed_keys = (
-            self.matches.select(F.explode_outer("_places").alias("place"), "_agreed")
-            .agg(F.collect_set("place"), F.count_if(~F.col("_agreed")))
+    def outcome(self) -> Outcome:
+        """What the merge will do. Rows that have their wanted values already are not updated."""
+        places, updated, matched, disputed_keys = (
+            self.matches.select("*", F.posexplode_outer("_places").alias("nth", "place"))
+            .selectExpr(
+                "collect_set(place)",
+                "sum(if(nth > 0, 0, _updates))",
+                "sum(if(nth > 0, 0, _changes))",
+                "count_if(NOT _agreed)",
+            )
             .first()
         )
-        return set(places), disputed_keys
+        return Outcome(set(places), updated or 0, self.offered_rows - (matched or 0), disputed_keys)
 
     def updated(self, stored: DataFrame) -> DataFrame:
         """The stored rows, with the values that their changes agree on; see `assign`."""

@@ -1,7 +1,7 @@
 """Tables that can be changed in place and read as they were: Parquet folders plus a history."""
 
-from farelake.tables.history import Batch, Version
+from farelake.tables.history import Batch, Effect, Version
 from farelake.tables.named import NamedTable
 from farelake.tables.versioned import VersionedTable
 
-__all__ = ["Batch", "NamedTable", "Version", "VersionedTable"]
+__all__ = ["Batch", "Effect", "NamedTable", "Version", "VersionedTable"]

@@ -131,6 +131,50 @@ steps(table_version, operation, rows_written, slices) AS (
     FROM updated
     UNION ALL
     SELECT 4, 'append', count(*), count(DISTINCT [vendorid]) + (FROM slices_left)
-    FROM green_february)
-FROM steps
+    FROM green_february),
+effects(table_version, predicate, rows_inserted, rows_updated, rows_deleted) AS (
+    SELECT 0, NULL, count(*), 0, 0 FROM green_trips
+    UNION ALL SELECT 1, NULL, count(*), 0, 0 FROM green_appends
+    UNION ALL SELECT 2, 'vendorid = 4', 0, count(*), 0 FROM trips WHERE vendorid = 4
+    UNION ALL SELECT 3, 'total_amount <= 0', 0, 0, count(*) FROM trips WHERE total_amount <= 0
+    UNION ALL SELECT 4, NULL, count(*), 0, 0 FROM green_february)
+SELECT steps.table_version, operation, effects.* EXCLUDE (table_version), rows_written, slices,
+       NULL::TEXT AS metrics
+FROM steps JOIN effects USING (table_version)
+"""
+
+TABLE_REPAIR_COMMANDS = f"""
+WITH counts AS (
+    SELECT count(*) FILTER (passenger_count > 6) AS crowded, count(*) FILTER (refund) AS refunds,
+           count(*) FILTER (passenger_count > 6 AND NOT refund) AS still_crowded,
+           count(*) FILTER (vendorid = 4 AND NOT refund) AS of_vendor,
+           'passenger_count is null or passenger_count <= 6' AS few
+    FROM (SELECT *, (total_amount <= 0) IS TRUE AS refund FROM ({TABLE_APPEND}))),
+commands(command_no, operation, predicate, accepted, rows_inserted, rows_updated, rows_deleted) AS (
+    SELECT 1, 'append', NULL, true, count(*), 0, 0 FROM green_appends
+    UNION ALL SELECT 2, 'add_check', few, crowded = 0, 0, 0, 0 FROM counts
+    UNION ALL SELECT 3, 'delete', 'total_amount <= 0', true, 0, 0, refunds FROM counts
+    UNION ALL SELECT 4, 'update', 'passenger_count > 6', true, 0, still_crowded, 0 FROM counts
+    UNION ALL SELECT 5, 'add_check', few, true, 0, 0, 0 FROM counts
+    UNION ALL SELECT 6, 'update', 'vendorid = 4', of_vendor = 0, 0, 0, 0 FROM counts)
+SELECT *, count(*) FILTER (accepted) OVER so_far AS table_version,
+       (SELECT count(*) FROM green_trips) + sum(rows_inserted - rows_deleted) OVER so_far::BIGINT
+           AS row_count
+FROM commands WINDOW so_far AS (ORDER BY command_no)
+"""
+
+_SIZE = "count(*) AS total, count(*) FILTER (passenger_count > 9) AS crowded"
+
+TABLE_DROP_RECREATE = f"""
+WITH created AS (SELECT {_SIZE} FROM green_trips),
+filled AS (SELECT {_SIZE} FROM ({TABLE_APPEND})),
+anew AS (SELECT {_SIZE} FROM green_february)
+SELECT 1 AS step_no, true AS table_exists, 0::BIGINT AS table_version, 19 AS column_count,
+       0 AS check_count, total AS row_count, crowded AS crowded_rows
+FROM created
+UNION ALL SELECT 2, true, 1, 19, 0, total, crowded FROM filled
+UNION ALL SELECT 3, true, if(crowded = 0, 2, 1), 19, (crowded = 0)::INT, total, crowded FROM filled
+UNION ALL SELECT unnest([4, 5]), false, NULL, NULL, NULL, NULL, NULL
+UNION ALL SELECT 6, true, 0, 20, 0, total, crowded FROM anew
+UNION ALL SELECT 7, true, 1, 20, 0, 2 * total, 2 * crowded FROM anew
 """

@@ -25,6 +25,16 @@ class Batch:
     number: int = 0
 
 
+@dataclass(frozen=True)
+class Effect:
+    """What a write did to a table's rows, beyond rewriting them, and on what condition."""
+
+    rows_inserted: int = 0
+    rows_updated: int = 0
+    rows_deleted: int = 0
+    predicate: str | None = None
+
+
 @dataclass(frozen=True)
 class Version:
     """All that is needed to read a table as one write left it.
@@ -32,9 +42,11 @@ class Version:
     Attributes:
         checks: the SQL condition of each check constraint, by name.
         slices: the folders that hold the rows; see `farelake.tables.slices`.
+        whole_writes: the writes that still have all their slices.
         batches: the highest batch number taken from each source.
         rows_written: the rows in the files that this version added.
         metrics: other figures about this write, such as the rows that broke each rule.
+        name: the name under which the catalog shows the table, if it has one.
     """
 
     schema: StructType
@@ -48,6 +60,10 @@ class Version:
     operation: str = ""
     rows_written: int = 0
     metrics: dict[str, int] = field(default_factory=dict)
+    effect: Effect = Effect()
+    row_count: int = 0
+    whole_writes: frozenset[str] = frozenset()
+    name: str | None = None
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether the batch was written in this version or an earlier one."""
@@ -60,6 +76,8 @@ class Version:
         plain = {
             "schema": self.schema.jsonValue(),
             "slices": sorted(self.slices),
+            "whole_writes": sorted(self.whole_writes),
+            "effect": vars(self.effect),
             "committed_at": self.committed_at.isoformat(timespec="microseconds"),
         }
         return json.dumps(vars(self) | plain)
@@ -71,6 +89,8 @@ class Version:
         typed = {
             "schema": StructType.fromJson(plain["schema"]),
             "slices": frozenset(plain["slices"]),
+            "whole_writes": frozenset(plain.get("whole_writes", ())),
+            "effect": Effect(**plain.get("effect", {})),
             "committed_at": datetime.fromisoformat(plain["committed_at"]),
         }
         return cls(**(plain | typed))
@@ -115,7 +135,8 @@ class History:
         """One audit row per version."""
         schema = (
             "number bigint, committed_at timestamp, operation string, rows_written bigint,"
-            " slices array<string>"
+            " slices array<string>, metrics map<string, bigint>, effect struct<predicate string,"
+            " rows_inserted bigint, rows_updated bigint, rows_deleted bigint>"
         )
         return (
             self._folder.spark.read.schema(schema)
@@ -124,8 +145,10 @@ class History:
                 "number AS table_version",
                 "committed_at",
                 "operation",
+                "effect.*",
                 "rows_written",
                 "bigint(size(slices)) AS slices",
+                "nullif(to_json(metrics), '{}') AS metrics",
             )
         )
 

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from farelake.functions.text import quote_name, quote_table, quote_text
-from farelake.operators.conform import fields_not_in
-from farelake.sources.catalog import database_of, drop_table
-from farelake.tables.history import Version
-from farelake.tables.slices import folder_columns, folder_values, membership_sql
+from farelake.functions.text import quote_table
+from farelake.sources.catalog import database_of
+from farelake.tables import views
 from farelake.tables.versioned import VersionedTable
 
 
 class NamedTable(VersionedTable):
     """A versioned table in the folder of a database, which plain SQL can read by its name.
 
-    The name is a view of the latest version. Behind it stands an external table that has every
-    slice as a partition, so readers switch from one version to the next in a single step.
+    The name is stored with the table, so it also follows the writes that are made by path.
     """
 
     def __init__(self, spark: SparkSession, name: str, **options: Any):
-        database, table = database_of(spark, name), name.rpartition(".")[2].lower()
+        database, table = database_of(spark, name).lower(), name.rpartition(".")[2].lower()
         self.name = f"{database}.{table}"
         described = dict(spark.sql(f"DESCRIBE DATABASE {quote_table(database)}").collect())
         super().__init__(spark, f"{described['Location']}/{table}", **options)
@@ -35,78 +31,10 @@ class NamedTable(VersionedTable):
         Every write does this. Call it after a stop between the two, or in a new session whose
         catalog is not durable.
         """
-        version = self.version()
-        shown = self._shown_version()
-        files = self._files_table(version)
-        known = shown.slices if shown and self._files_table(shown) == files else frozenset()
-        self._add_slices(files, version, version.slices - known)
-
-        columns = [
-            f"{quote_name(field.name)} {_comment_sql(field.metadata.get('comment'))}"
-            for field in version.schema
-        ]
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {quote_table(self.name)} ({', '.join(columns)})"
-            f" {_comment_sql(version.comment)} TBLPROPERTIES ('version' = '{version.number}')"
-            f" AS SELECT {', '.join(map(quote_name, version.schema.names))}"
-            f" FROM {quote_table(files)} WHERE {membership_sql(version, version.slices)}"
-        )
-        if shown and self._files_table(shown) != files:
-            drop_table(self.spark, self._files_table(shown))
+        views.show(self.spark, self.path, replace(self.version(), name=self.name))
 
     def drop(self) -> None:
-        """Take the name out of the catalog, if it is there.
-
-        As with an external table the files stay; they go when their database is dropped.
-        """
-        shown = self._shown_version()
-        if shown:
-            self.spark.sql(f"DROP VIEW {quote_table(self.name)}")
-            drop_table(self.spark, self._files_table(shown))
-
-    def _publish(
-        self,
-        operation: str,
-        draft: Version,
-        rows_written: int = 0,
-        metrics: Mapping[str, int] | None = None,
-    ) -> Version:
-        version = super()._publish(operation, draft, rows_written, metrics)
-        self.register()
-        return version
-
-    def _shown_version(self) -> Version | None:
-        name = quote_table(self.name)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if "version" not in properties:
-            raise ValueError(f"{self.name} is in the catalog, but not as a versioned table")
-        return self.version(int(properties["version"]))
-
-    def _files_table(self, version: Version) -> str:
-        """Each layout has its own external table, so the view never stands on a missing one."""
-        layout = f"{version.schema.simpleString()} by {version.partition_by}"
-        return f"{self.name}_files_{zlib.crc32(layout.encode()):08x}"
-
-    def _add_slices(self, files: str, version: Version, slices: frozenset[str]) -> None:
-        folders = folder_columns(version)
-        fields = [*version.schema, *fields_not_in(folders, version.schema)]
-        columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)
-        names = [quote_name(name) for name in folders.names]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_table(files)} ({columns}) USING parquet"
-            f" PARTITIONED BY ({', '.join(names)}) LOCATION {quote_text(self.path)}"
-        )
-        if slices:
-            partitions = " ".join(_partition_sql(names, name) for name in sorted(slices))
-            self.spark.sql(f"ALTER TABLE {quote_table(files)} ADD IF NOT EXISTS {partitions}")
-
-
-def _comment_sql(comment: str | None) -> str:
-    return f"COMMENT {quote_text(comment)}" if comment else ""
-
-
-def _partition_sql(folders: list[str], slice_name: str) -> str:
-    values = zip(folders, folder_values(slice_name))
-    return f"PARTITION ({', '.join(f'{name} = {quote_text(text)}' for name, text in values)})"
+        """Drop the table with its files, history and checks, if it exists."""
+        if self.exists():
+            self.register()
+        views.drop(self.spark, self.name)

@@ -6,11 +6,12 @@ Each query works on a table of its own in the checkpoint folder and reports from
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import suppress
+from dataclasses import astuple
 from datetime import datetime
-from functools import reduce
-from itertools import accumulate
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from farelake.operators.joins import join_null_safe
 from farelake.operators.placement import dedicate_tasks, split_batches
 from farelake.plans.admission import offer_files, offer_rows
 from farelake.schemas import GREEN_TRIP, GREEN_TRIP_WITH_CONGESTION
+from farelake.sources.catalog import scratch_database
 from farelake.sources.feeds import read_feed
 from farelake.sources.local import from_rows
 from farelake.sources.queries import land_trip_files
 from farelake.storage import Scratch
-from farelake.tables import VersionedTable
+from farelake.tables import Effect, NamedTable, VersionedTable
 from farelake.trips.formats import compare_formats
 from farelake.trips.reports import totals_per_vendor
 from farelake.trips.upkeep import delete_refunds, limit_passengers, merge_flags, set_rate_code
@@ -35,12 +37,14 @@ __all__ = [
     "table_append",
     "table_compact",
     "table_delete",
+    "table_drop_recreate",
     "table_enforce_check",
     "table_format_comparison",
     "table_history",
     "table_merge",
     "table_merge_conflicts",
     "table_overwrite_restore",
+    "table_repair_commands",
     "table_schema_enforcement",
     "table_schema_evolution",
     "table_timestamp_as_of",
@@ -72,6 +76,12 @@ def read_versions(table: VersionedTable, numbers: Iterable[int]) -> DataFrame:
     return reduce(DataFrame.unionByName, versions)
 
 
+def count_versions(table: VersionedTable, numbers: Iterable[int]) -> Counter[int]:
+    """The rows of several versions by their number, counted in the stored files in one job."""
+    counts = read_versions(table, {0, *numbers}).groupBy("table_version").count()
+    return Counter(dict(counts.collect()))
+
+
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after a later batch was appended to it."""
     table = trips_table(spark, data_dir)
@@ -135,7 +145,7 @@ def table_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_add_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the filled trips table accepts a limit of six passengers, and then one of nine."""
     table = trips_table(spark, data_dir, "green_appends")
-    stored_rows, attempts = table.version().rows_written, []
+    stored_rows, attempts = table.read().count(), []
     for most in (6, 9):
         try:
             limit_passengers(table, most)
@@ -157,10 +167,10 @@ def table_enforce_check(spark: SparkSession, data_dir: str) -> DataFrame:
     limit_passengers(table, 9)
     batches = split_batches(read_feed(spark, data_dir, "green_february"), "vendorid")
     verdicts = {vendor: offer_rows(table, trips) for vendor, trips in batches}
-    table_rows = accumulate(verdict.added_rows for verdict in verdicts.values())
+    rows = count_versions(table, (verdict.table_version for verdict in verdicts.values()))
     appends = [
-        (vendor, verdict.offered_rows, verdict.violating_rows, verdict.accepted, rows)
-        for (vendor, verdict), rows in zip(verdicts.items(), table_rows)
+        (vendor, v.offered_rows, v.violating_rows, v.accepted, rows[v.table_version])
+        for vendor, v in verdicts.items()
     ]
     schema = (
         "vendorid int, offered_rows bigint, violating_rows bigint, accepted boolean,"
@@ -234,7 +244,7 @@ def table_overwrite_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of a month's upkeep, with the rows that each step had to write."""
+    """The audit trail of a month's upkeep, with the rows that each step changed and wrote."""
     table = trips_table(spark, data_dir)
     table.append(read_feed(spark, data_dir, "green_appends"))
     set_rate_code(table, vendor=4, rate_code=2)
@@ -243,6 +253,68 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.history()
 
 
+def table_repair_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of an operator's commands does to a named table that has refused a check."""
+    table = NamedTable(spark, f"{scratch_database(spark)}.green_trips")
+    table.create(read_feed(spark, data_dir, "green_trips"), partition_by="vendorid")
+    few_passengers = "passenger_count is null or passenger_count <= 6"
+    commands = [
+        ("append", None, lambda _: table.append(read_feed(spark, data_dir, "green_appends"))),
+        ("add_check", few_passengers, partial(table.add_check, "few_passengers")),
+        ("delete", "total_amount <= 0", table.delete),
+        ("update", "passenger_count > 6", partial(table.update, {"passenger_count": "NULL"})),
+        ("add_check", few_passengers, partial(table.add_check, "few_passengers_after_repair")),
+        ("update", "vendorid = 4", partial(table.update, {"passenger_count": "7"})),
+    ]
+    report = []
+    for command_no, (operation, predicate, run) in enumerate(commands, 1):
+        before = table.version()
+        with suppress(RuleViolation):
+            run(predicate)
+        stored = table.version()
+        accepted = stored.number > before.number
+        *changed, predicate = astuple(stored.effect if accepted else Effect(predicate=predicate))
+        rows = spark.table(table.name).count()
+        report.append((command_no, operation, predicate, accepted, *changed, stored.number, rows))
+    schema = (
+        "command_no int, operation string, predicate string, accepted boolean,"
+        " rows_inserted bigint, rows_updated bigint, rows_deleted bigint, table_version bigint,"
+        " row_count bigint"
+    )
+    return from_rows(spark, report, schema)
+
+
+def table_drop_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers find under a name while its table is filled, dropped and created anew."""
+    table = NamedTable(spark, f"{scratch_database(spark)}.green_trips")
+    by_path = VersionedTable(spark, table.path)
+    february = read_feed(spark, data_dir, "green_february")
+    steps = [
+        lambda: table.create(read_feed(spark, data_dir, "green_trips"), partition_by="vendorid"),
+        lambda: by_path.append(read_feed(spark, data_dir, "green_appends")),
+        lambda: limit_passengers(table, 9),
+        table.drop,
+        table.drop,
+        lambda: table.create(february, partition_by="vendorid"),
+        lambda: by_path.append(february),
+    ]
+    report = []
+    for step_no, step in enumerate(steps, 1):
+        with suppress(RuleViolation):
+            step()
+        exists, state = spark.catalog.tableExists(table.name), [None] * 5
+        if exists:
+            rows, version = spark.table(table.name), table.version()
+            counts = rows.selectExpr("count(*)", "count_if(passenger_count > 9)").first()
+            state = [version.number, len(rows.columns), len(version.checks), *counts]
+        report.append((step_no, exists, *state))
+    schema = (
+        "step_no int, table_exists boolean, table_version bigint, column_count int,"
+        " check_count int, row_count bigint, crowded_rows bigint"
+    )
+    return from_rows(spark, report, schema)
+
+
 def table_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and storage of the same work on a plain Parquet folder and on a versioned table."""
     feeds = (read_feed(spark, data_dir, feed) for feed in ("green_trips", "green_changes"))

@@ -11,6 +11,7 @@ partition columns, which makes any set of slices a single Parquet scan with part
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,10 +58,26 @@ def in_partitions(version: Version, values: Collection[str | None]) -> set[str]:
 
 
 def membership_sql(version: Version, slices: Collection[str]) -> str:
-    """SQL that is true for the rows of `slices`. It names folder columns only."""
-    if not slices:
-        return "false"
-    return f"{_name_sql(version)} IN ({', '.join(map(quote_text, sorted(slices)))})"
+    """SQL that is true for the rows of `slices`, in comparisons that a catalog can prune by."""
+    whole = whole_writes(version, slices)
+    terms = [f"{WRITE} IN ({', '.join(map(quote_text, sorted(whole)))})"] if whole else []
+    others = (values for values in map(folder_values, sorted(slices)) if values[0] not in whole)
+    for (write, chunk), group in groupby(others, lambda values: values[:2]):
+        term = f"{WRITE} = {quote_text(write)} AND {CHUNK} = {quote_text(chunk)}"
+        if version.partition_by:
+            term += f" AND ({_partitions_sql(version, [value for *_, value in group])})"
+        terms.append(term)
+    return " OR ".join(terms) or "false"
+
+
+def whole_writes(version: Version, slices: Collection[str]) -> frozenset[str]:
+    """The writes of a version that have no folder but those among `slices`."""
+    return version.whole_writes - writes_of(version.slices.difference(slices))
+
+
+def writes_of(slices: Collection[str]) -> set[str]:
+    """The ids of the writes that made these slices."""
+    return {folder_values(name)[0] for name in slices}
 
 
 def read_slices(
@@ -149,6 +166,14 @@ def _checks_of(version: Version) -> list[Rule]:
     return checks
 
 
+def _partitions_sql(version: Version, values: list[str | None]) -> str:
+    column = quote_name(version.partition_by)
+    kind = version.schema[version.partition_by].dataType.simpleString()
+    literals = ", ".join(f"CAST({quote_text(value)} AS {kind})" for value in values if value)
+    terms = [f"{column} IN ({literals})"] if literals else []
+    return " OR ".join([*terms, f"{column} IS NULL"] if None in values else terms)
+
+
 def _name_sql(version: Version) -> str:
     parts = (f"string({quote_name(name)})" for name in folder_columns(version).names)
     return f"concat_ws('/', {', '.join(parts)})"
@@ -162,9 +187,11 @@ def _scan(
     file_format: str,
     schema: StructType,
 ) -> DataFrame:
-    writes = sorted({f"{path}/{WRITE}={folder_values(name)[0]}" for name in slices})
+    writes = [f"{path}/{WRITE}={write}" for write in sorted(writes_of(slices))]
     schema = StructType([*schema, *fields_not_in(folder_columns(version), schema)])
     # Left alone, Spark starts a task for every folder that it lists.
     with scoped_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         files = spark.read.load(writes, file_format, schema, basePath=path)
+    if whole_writes(version, slices) == writes_of(slices):
+        return files
     return files.where(membership_sql(version, slices))

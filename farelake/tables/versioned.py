@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from farelake.errors import ConcurrentWrite, SchemaMismatch, Stopped, VersionNotFound, WriteRefused
-from farelake.operators.changes import assign, differences, latest_per_key, tally
+from farelake.functions.text import quote_text
+from farelake.operators.changes import (
+    REPLACES,
+    assign,
+    differences,
+    latest_per_key,
+    real_changes,
+    tally,
+)
 from farelake.operators.conform import UNFIT_COLUMN, conform, field_named, fields_not_in
 from farelake.operators.joins import join_null_safe
 from farelake.operators.merge import Merge
@@ -21,14 +29,17 @@ from farelake.operators.placement import dedicate_tasks
 from farelake.operators.quality import Rule, screen
 from farelake.sources.local import from_tuples
 from farelake.storage import NewFolder, Scratch
-from farelake.tables import slices
-from farelake.tables.history import Batch, History, Version
+from farelake.tables import slices, views
+from farelake.tables.history import Batch, Effect, History, Version
 from farelake.tables.slices import SLICE
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# The operations that write nothing but new rows.
+_LOADS = {"create", "overwrite", "append", "insert", "replace partition"}
+
 Audit = Callable[[DataFrame], None]
 
 
@@ -50,6 +61,8 @@ class VersionedTable:
         tasks_per_chunk: fewer make a change cheaper and the history entries longer.
     """
 
+    name: str | None = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -97,7 +110,7 @@ class VersionedTable:
         return self._rows(version, version.slices - self.version(since).slices)
 
     def history(self) -> DataFrame:
-        """One row per version, with its time, operation and the number of rows it wrote."""
+        """One row per version, with its time, operation, condition and the rows it changed."""
         self.version()
         return self._history.rows()
 
@@ -166,8 +179,8 @@ class VersionedTable:
             base = replace(base, schema=wanted.schema, partition_by=wanted.partition_by)
         else:
             _require_same_layout(base, wanted)
-        base = replace(base, slices=frozenset(), comment=comment or base.comment)
-        return self._write("overwrite", base, rows, batch=batch, metrics=metrics)
+        base, effect = replace(base, comment=comment or base.comment), Effect(0, 0, base.row_count)
+        return self._write("overwrite", base, rows, base.slices, effect, batch, metrics)
 
     def append(
         self, rows: DataFrame, *, add_columns: bool = False, batch: Batch | None = None
@@ -195,7 +208,9 @@ class VersionedTable:
         (as_text,) = self.spark.range(1, numPartitions=1).select(typed.cast("string")).first()
         replaced = slices.in_partitions(base, [as_text])
         rows = rows.withColumn(base.partition_by, typed)
-        return self._write("replace partition", base, rows, retire=replaced)
+        predicate = f"{base.partition_by} <=> {quote_text(as_text)}"
+        effect = Effect(rows_deleted=self._rows(base, replaced).count(), predicate=predicate)
+        return self._write("replace partition", base, rows, replaced, effect)
 
     # Changing rows
 
@@ -205,14 +220,16 @@ class VersionedTable:
         touched = _slices_of(self._sliced_rows(base).where(condition))
         assignments = {name: _expression(value) for name, value in values.items()}
         rows = assign(self._rows(base, touched), assignments, condition)
-        return self._write("update", base, rows, retire=touched)
+        effect = Effect(rows_updated=sum(touched.values()), predicate=_text_of(where))
+        return self._write("update", base, rows, touched, effect)
 
     def delete(self, where: Column | str) -> Version:
         """Remove the rows for which the condition is true; null does not count as true."""
         base, condition = self.version(), _expression(where)
         touched = _slices_of(self._sliced_rows(base).where(condition))
         rows = self._rows(base, touched).where(~condition.eqNullSafe(True))
-        return self._write("delete", base, rows, retire=touched)
+        effect = Effect(rows_deleted=sum(touched.values()), predicate=_text_of(where))
+        return self._write("delete", base, rows, touched, effect)
 
     def merge(
         self,
@@ -225,7 +242,8 @@ class VersionedTable:
         """Give matched rows the `update` columns of their change, and insert unmatched changes.
 
         A null in a key matches nothing. Where the changes for a stored key disagree, its rows
-        stay as they are, and those changes are appended to the table `set_aside`.
+        stay as they are, and those changes are appended to the table `set_aside`: only once the
+        merge is accepted, and only once however often it is repeated.
         """
         base = self.version()
         changes = conform(changes, base.schema)
@@ -234,20 +252,27 @@ class VersionedTable:
             merge = Merge.match(
                 stored, changes, keys=keys, columns=update, place=SLICE, scratch=scratch
             )
-            touched, disputed_keys = merge.outcome()
+            touched, updated, inserted, disputed_keys = merge.outcome()
             if disputed_keys:
                 log.warning("%s: the changes disagree about %d key(s)", self.path, disputed_keys)
-            if set_aside:
-                set_aside.declare(base.schema)
-                set_aside.append(merge.disputed(changes))
+
+            def report_disputes() -> None:
+                if set_aside:
+                    set_aside.declare(base.schema)
+                if set_aside and disputed_keys:
+                    disputed = scratch.keep(merge.disputed(changes))
+                    set_aside.append(disputed, batch=Batch(f"disputes {_digest(disputed)}"))
+
             # Changes with an unfit value are offered even if they match, to get the write refused.
             rows = (
                 merge.updated(self._rows(base, touched))
                 .unionByName(merge.unmatched(changes.where(F.isnull(UNFIT_COLUMN))))
                 .unionByName(changes.where(F.isnotnull(UNFIT_COLUMN)))
             )
-            metrics = {"disputed_keys": disputed_keys}
-            return self._write("merge", base, rows, retire=touched, metrics=metrics)
+            effect, metrics = Effect(inserted, updated), {"disputed_keys": disputed_keys}
+            return self._write(
+                "merge", base, rows, touched, effect, metrics=metrics, when_valid=report_disputes
+            )
 
     def upsert(
         self,
@@ -260,7 +285,8 @@ class VersionedTable:
         """Keep one whole row per key, null being a key like any other.
 
         With `order`, the row that is greatest in those columns wins, whether stored or new.
-        Without it the new row wins, and `rows` must hold each key only once.
+        Without it the new row wins, and `rows` must hold each key only once. A stale or resent row
+        rewrites nothing, but any other rewrites the slice of the row that it replaces.
         """
         base = self.version()
         if base.includes(batch):
@@ -268,17 +294,17 @@ class VersionedTable:
         rows = conform(rows, base.schema)
         if order:
             rows = latest_per_key(rows, keys, order)
-        if not base.slices:
-            return self._write("upsert", base, rows, batch=batch)
         with Scratch(self.spark, "upsert") as scratch:
-            incoming = winners = scratch.keep(rows)
-            touched = _slices_of(join_null_safe(self._sliced_rows(base), incoming, keys, "semi"))
-            stored = conform(self._rows(base, touched), base.schema)
-            if order:
-                rivals = join_null_safe(stored, incoming, keys, "semi")
-                winners = latest_per_key(rivals.unionByName(incoming), keys, order)
-            rows = join_null_safe(stored, incoming, keys, "anti").unionByName(winners)
-            return self._write("upsert", base, rows, retire=touched, batch=batch)
+            stored = conform(self._rows(base, base.slices), base.schema)
+            winners = scratch.keep(real_changes(scratch.keep(rows), stored, keys, order))
+            inserted, updated = winners.selectExpr(
+                f"count_if(NOT {REPLACES})", f"count_if({REPLACES})"
+            ).first()
+            touched = _slices_of(join_null_safe(self._sliced_rows(base), winners, keys, "semi"))
+            others = join_null_safe(self._rows(base, touched), winners, keys, "anti")
+            rows = conform(others, base.schema).unionByName(winners.drop(REPLACES))
+            effect = Effect(inserted, updated, rows_deleted=sum(touched.values()) - updated)
+            return self._write("upsert", base, rows, touched, effect, batch)
 
     # Upkeep
 
@@ -288,7 +314,8 @@ class VersionedTable:
         if name in base.checks:
             raise ValueError(f"the table has a check named {name} already")
         screen(self._rows(base, base.slices), [Rule(name, condition)])
-        return self._publish("add check", replace(base, checks=base.checks | {name: condition}))
+        draft = replace(base, checks=base.checks | {name: condition})
+        return self._publish("add check", draft, effect=Effect(predicate=condition))
 
     def drop_check(self, name: str) -> Version:
         """Release later writes from a check."""
@@ -296,13 +323,15 @@ class VersionedTable:
         if name not in base.checks:
             raise ValueError(f"the table has no check named {name}")
         others = {other: condition for other, condition in base.checks.items() if other != name}
-        return self._publish("drop check", replace(base, checks=others))
+        effect = Effect(predicate=base.checks[name])
+        return self._publish("drop check", replace(base, checks=others), effect=effect)
 
     def restore(self, as_of: int | datetime) -> Version:
         """Publish an earlier version again, with its schema and checks. No rows are copied."""
         latest, earlier = self.version(), self.version(as_of)
         draft = replace(earlier, number=latest.number, committed_at=latest.committed_at)
-        return self._publish("restore", draft)
+        effect = Effect(earlier.row_count, 0, latest.row_count, f"version {earlier.number}")
+        return self._publish("restore", replace(draft, name=latest.name), effect=effect)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
         """Rewrite the slices whose files average under half the target size."""
@@ -327,23 +356,29 @@ class VersionedTable:
         operation: str,
         base: Version,
         rows: DataFrame,
-        *,
         retire: Collection[str] = (),
+        effect: Effect = Effect(),
         batch: Batch | None = None,
         metrics: Mapping[str, int] | None = None,
+        when_valid: Callable[[], None] = lambda: None,
     ) -> Version:
         """Publish the version after `base`, in which `rows` take the place of some slices."""
         folder = NewFolder(self.spark, self.path, f"{slices.WRITE}=")
         try:
             added, rows_written = slices.write_slices(rows, base, folder, self._tasks_per_chunk)
+            if operation in _LOADS:
+                effect = replace(effect, rows_inserted=rows_written)
             draft = replace(
                 base,
                 slices=base.slices.difference(retire).union(added),
+                whole_writes=base.whole_writes - slices.writes_of(retire) | slices.writes_of(added),
+                row_count=base.row_count + effect.rows_inserted - effect.rows_deleted,
                 batches=base.batches | ({batch.source: batch.number} if batch else {}),
             )
             if self._audit:
                 self._audit(self._rows(draft, draft.slices))
-            version = self._publish(operation, draft, rows_written, metrics)
+            when_valid()
+            version = self._publish(operation, draft, rows_written, metrics, effect)
         except (WriteRefused, ConcurrentWrite):
             folder.discard()
             raise
@@ -357,6 +392,7 @@ class VersionedTable:
         draft: Version,
         rows_written: int = 0,
         metrics: Mapping[str, int] | None = None,
+        effect: Effect = Effect(),
     ) -> Version:
         """Add `draft`, which still has the number and time of the version it follows."""
         committed_at = self._clock()
@@ -369,8 +405,12 @@ class VersionedTable:
             operation=operation,
             rows_written=rows_written,
             metrics=dict(metrics or {}),
+            effect=effect,
+            name=self.name or draft.name,
         )
         self._history.add(version)
+        if self.name or version.name and views.shows(self.spark, version.name, self.path):
+            views.show(self.spark, self.path, version)
         log.info("%s: version %d, %s, %d rows", self.path, version.number, operation, rows_written)
         return version
 
@@ -379,9 +419,19 @@ def _expression(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
-def _slices_of(rows: DataFrame) -> set[str]:
-    """The slices named in `rows`. They are at most those that the version itself lists."""
-    return {row[SLICE] for row in rows.select(SLICE).distinct().collect()}
+def _text_of(condition: Column | str) -> str:
+    return condition if isinstance(condition, str) else str(condition)[len("Column<'") : -len("'>")]
+
+
+def _slices_of(rows: DataFrame) -> dict[str, int]:
+    """The number of rows in each slice. These are at most those that the version itself lists."""
+    return dict(rows.groupBy(SLICE).count().collect())
+
+
+def _digest(rows: DataFrame) -> str:
+    """A name for just these rows, in whichever order they come."""
+    values = (part for name in rows.columns for part in (rows[name], rows[name].isNull()))
+    return str(rows.agg(F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))).first()[0])
 
 
 def _layout(schema: StructType, partition_by: str | None, comment: str | None) -> Version:

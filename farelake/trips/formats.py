@@ -22,7 +22,7 @@ _REPORT = (
 
 
 class _Plain:
-    """A partitioned folder. It cannot be changed in place, so every change makes a new one."""
+    """A partitioned folder. A change writes anew the partition or folder that it concerns."""
 
     name = "parquet"
 
@@ -38,8 +38,12 @@ class _Plain:
         return self._scratch.spark.read.schema(GREEN_TRIP).parquet(self._scratch / self._current)
 
     def update(self, vendor: int, rate_code: int) -> None:
-        new_rate = F.when(F.col("vendorid") == vendor, rate_code).otherwise(F.col("ratecodeid"))
-        self.write(self.read().withColumn("ratecodeid", new_rate))
+        draft, partition = unique_id(), f"vendorid={vendor}"
+        trips = self.read().where(partition).withColumn("ratecodeid", F.lit(rate_code))
+        write_parquet(trips, self._scratch / draft, "vendorid")
+        if self._scratch.has(f"{draft}/{partition}"):
+            self._scratch.move(f"{self._current}/{partition}", f"{draft}/replaced")
+            self._scratch.move(f"{draft}/{partition}", f"{self._current}/{partition}")
 
     def merge(self, changes: DataFrame) -> None:
         stored = self.read()

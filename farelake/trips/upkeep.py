@@ -14,7 +14,7 @@ MERGED_COLUMNS = ("store_and_fwd_flag",)
 
 def set_rate_code(table: VersionedTable, *, vendor: int, rate_code: int) -> Version:
     """Put all trips of one vendor under a rate code."""
-    return table.update({"ratecodeid": F.lit(rate_code)}, where=F.col("vendorid") == vendor)
+    return table.update({"ratecodeid": F.lit(rate_code)}, where=f"vendorid = {vendor:d}")
 
 
 def merge_flags(

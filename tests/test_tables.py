@@ -1,6 +1,7 @@
 """Versioned tables: writes, refusals, time travel and upkeep."""
 
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -76,6 +77,23 @@ def test_a_value_that_does_not_fit_refuses_the_whole_write(table, value):
     assert entries(table) == before
 
 
+@pytest.mark.parametrize(("column", "value"), [("n", utc("2025-01-01")), ("n", True), ("at", 5)])
+def test_a_value_of_another_kind_is_refused_by_every_write(spark, new_table, frame, column, value):
+    table = new_table()
+    table.create(frame("id int, n int, at timestamp", (1, None, None)))
+    shifted = table.read().withColumn(column, F.lit(value))
+    for write in (
+        lambda: table.insert([column], [(value,)]),
+        lambda: table.append(shifted),
+        lambda: table.overwrite(shifted),
+        lambda: table.update({column: F.lit(value)}),
+        lambda: table.merge(shifted, ["id"], [column]),
+    ):
+        with pytest.raises(UnfitValues, match=f"'{column}'"):
+            write()
+    assert table.version().number == 0
+
+
 def test_insert_converts_text(new_table):
     table = new_table()
     table.declare(StructType.fromDDL("n int, at timestamp, x double"))
@@ -114,7 +132,7 @@ def test_restore_brings_back_rows_and_schema_without_copying(table, frame):
 
 
 def test_update_sees_the_old_row_and_spares_other_partitions(table):
-    table.update({"id": "length(flag)", "FLAG": "id"}, where="vendor = 2 AND id > 0")
+    table.update({"id": "length(flag)", "FLAG": "string(id)"}, where="vendor = 2 AND id > 0")
     assert bag(table.read()) == bag([*ROWS[:2], (2, 1, "2"), *ROWS[3:]])
     assert {value for value, _ in files_of(table) ^ files_of(table, 0)} == {"2"}
 
@@ -214,6 +232,43 @@ def test_every_version_of_a_random_sequence_of_writes_stays_what_it_was(spark, n
     assert bag(reader.diff(1, len(versions) - 1)) == bag(changed)
 
 
+def test_disputes_are_set_aside_once_and_only_by_an_accepted_merge(spark, table, new_table, frame):
+    set_aside, disputed = new_table("disputed"), [(2, 2, "A"), (2, 2, "B")]
+    table.add_check("small", "id IS NULL OR id <= 9")
+
+    def merge(into, *more):
+        into.merge(frame(LAYOUT, *disputed, *more), ["id"], ["flag"], set_aside=set_aside)
+
+    with pytest.raises(RuleViolation):
+        merge(table, (1, 10, "N"))
+    with pytest.raises(Stopped):
+        merge(VersionedTable(spark, table.path, audit=stop_before_publishing))
+    assert not set_aside.exists()
+    # A clock that fails stops the merge between its side output and its own version.
+    with pytest.raises(Stopped):
+        merge(VersionedTable(spark, table.path, clock=lambda: stop_before_publishing(None)))
+    merge(table)
+    assert bag(set_aside.read()) == bag(disputed)
+
+
+def test_the_history_says_what_each_step_changed(table, frame):
+    table.update({"flag": "'Y'"}, where="id = 1")
+    table.delete("id = 2")
+    table.merge(frame(LAYOUT, (1, 1, "N"), (5, 3, None), *[(5, None, "N")] * 3), ["id"], ["flag"])
+    table.add_check("small", "id IS NULL OR id < 9")
+    table.overwrite(frame(LAYOUT, ROWS[0]), metrics={"checked": 4})
+    history = table.history().sort("table_version")
+    assert [row[2:7] for row in history.collect()] == [
+        ("create", None, 6, 0, 0),
+        ("update", "id = 1", 0, 2, 0),
+        ("delete", "id = 2", 0, 0, 1),
+        ("merge", None, 3, 2, 0),
+        ("add check", "id IS NULL OR id < 9", 0, 0, 0),
+        ("overwrite", None, 1, 0, 8),
+    ]
+    assert history.tail(1)[0].metrics == '{"checked":4}'
+
+
 def test_merge_takes_column_names_in_any_case(table, frame):
     table.merge(frame("VENDOR int, Id int, Flag string", (2, 2, "N")), ["Vendor", "ID"], ["FLAG"])
     assert table.read().columns == ["vendor", "id", "flag"]
@@ -232,6 +287,8 @@ def test_upsert_lets_the_newest_row_win_whenever_it_comes(new_table, frame):
     table.upsert(frame(layout, (1, 5, "a"), (1, 4, "b"), (None, 1, "c")), ["id"], order=["seen"])
     table.upsert(frame(layout, (1, 3, "d"), (None, 2, None), (2, 1, "e")), ["id"], order=["seen"])
     assert bag(table.read()) == bag([(1, 5, "a"), (None, 2, None), (2, 1, "e")])
+    stale_and_resent = frame(layout, (1, 4, "z"), (2, 1, "e"))
+    assert table.upsert(stale_and_resent, ["id"], order=["seen"]).rows_written == 0
     table.upsert(frame(layout, (1, 0, "f")), ["id"])
     assert bag(table.read().where("id = 1")) == bag([(1, 0, "f")])
 
@@ -348,12 +405,13 @@ def test_daily_files_are_compacted_to_one_per_vendor(spark, harsh_dir, harsh_duc
     assert {row.files_after for row in report} == {1}
 
 
-def test_both_formats_do_the_same_work_but_an_update_writes_less(spark, harsh_dir):
+def test_both_formats_do_the_same_work_and_update_one_partition(spark, harsh_dir):
     report = queries.table_format_comparison(spark, harsh_dir).collect()
     plain = {row.operation: row for row in report if row.table_format == "parquet"}
     versioned = {row.operation: row for row in report if row.table_format == "versioned"}
     assert all(plain[step].row_count == versioned[step].row_count for step in plain)
-    assert 0 < versioned["update"].bytes_written < plain["update"].bytes_written / 2
+    for steps in (plain, versioned):
+        assert 0 < steps["update"].bytes_written < steps["write"].bytes_written / 2
     assert versioned["full_scan"].bytes_written == 0
     assert versioned["merge"].bytes_kept > plain["merge"].bytes_kept
 
@@ -374,8 +432,33 @@ def test_sql_sees_every_version_of_a_named_table_as_it_is_published(spark, frame
     assert by_name() == bag(ROWS)
     assert catalog.describe_table(spark, table.name)["Comment"] == "The fleet's trips"
 
-    table.drop()
-    table.drop()
-    assert [left for left in spark.catalog.listTables(database) if not left.isTemporary] == []
+    VersionedTable(spark, table.path.removeprefix("file:")).delete("vendor = 1")
+    assert by_name() == bag(ROWS[2:])
+    spark.sql(f"DROP VIEW {table.name}")
     table.register()
-    assert by_name() == bag(ROWS)
+    assert by_name() == bag(ROWS[2:])
+
+
+def test_nothing_of_a_dropped_table_comes_back(spark, frame):
+    database = catalog.scratch_database(spark)
+    table = NamedTable(spark, f"{database}.trips")
+    catalog.save_table(frame("n int", (1,)), f"{database}.other")
+    table.create(frame(LAYOUT, *ROWS))
+    table.add_check("small", "id IS NULL OR id <= 9")
+    for _ in range(2):
+        table.drop()
+        assert not Path(table.path.removeprefix("file:")).exists()
+    stored = [left.name for left in spark.catalog.listTables(database) if not left.isTemporary]
+    assert stored == ["other"] and spark.table(f"{database}.other").count() == 1
+
+    version = table.create(frame("id int", (10,)))
+    assert (version.number, version.checks) == (0, {})
+    assert bag(spark.table(table.name)) == bag([(10,)])
+
+
+def test_a_copy_of_a_named_table_does_not_take_over_its_name(spark, frame, tmp_path):
+    table = NamedTable(spark, f"{catalog.scratch_database(spark)}.trips")
+    table.create(frame(LAYOUT, *ROWS))
+    copy = shutil.copytree(table.path.removeprefix("file:"), tmp_path / "copy")
+    VersionedTable(spark, str(copy)).delete("true")
+    assert bag(spark.table(table.name)) == bag(ROWS)

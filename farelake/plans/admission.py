@@ -17,11 +17,12 @@ from farelake.tables import Batch, VersionedTable
 
 @dataclass(frozen=True)
 class Verdict:
-    """What became of one batch of rows that was offered to a table."""
+    """What became of one batch of rows that was offered to a table, and the version it left."""
 
     offered_rows: int
     violating_rows: int
     added_rows: int
+    table_version: int
 
     @property
     def accepted(self) -> bool:
@@ -32,10 +33,11 @@ class Verdict:
 def offer_rows(table: VersionedTable, rows: DataFrame) -> Verdict:
     """Append the rows, unless one of them breaks a check of the table."""
     try:
-        added_rows = table.append(rows).rows_written
+        after = table.append(rows)
     except RuleViolation as refusal:
-        return Verdict(refusal.checked_rows, max(refusal.violations.values()), added_rows=0)
-    return Verdict(added_rows, 0, added_rows)
+        violating_rows = max(refusal.violations.values())
+        return Verdict(refusal.checked_rows, violating_rows, 0, table.version().number)
+    return Verdict(after.rows_written, 0, after.rows_written, after.number)
 
 
 def offer_delivery(silver: VersionedTable, delivery_no: int, rides: DataFrame) -> Verdict:
@@ -49,9 +51,11 @@ def offer_delivery(silver: VersionedTable, delivery_no: int, rides: DataFrame) -
     try:
         screening = RIDES_SILVER.build(rides)
     except RuleViolation as refusal:
-        return Verdict(refusal.checked_rows, refusal.violations[VALID_RIDE_ID.name], added_rows=0)
+        bad_ids = refusal.violations[VALID_RIDE_ID.name]
+        return Verdict(refusal.checked_rows, bad_ids, 0, before.number)
     after = silver.append(screening.kept, batch=Batch(f"delivery {delivery_no}"))
-    return Verdict(screening.checked_rows, 0, after.rows_written if after != before else 0)
+    added_rows = after.rows_written if after != before else 0
+    return Verdict(screening.checked_rows, 0, added_rows, after.number)
 
 
 def offer_files(table: VersionedTable, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from farelake.trips.duckdb_sql import (
     DERIVED_COLUMNS,
     FILLED,
     KEPT_COLUMNS,
+    PAYMENT_LABELS,
     POSITIVE,
     PREPARED_TRIPS,
     TRIP_COLUMNS,
@@ -43,6 +44,26 @@ FROM attempts JOIN counts USING (task)
 
 GREEN_TRIPS_EXPORT = PREPARED_TRIPS
 
+TRIP_WAREHOUSE_JOB = f"""
+WITH zones AS (
+    FROM taxi_zones WHERE locationid > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY locationid ORDER BY zone_name NULLS LAST, borough NULLS LAST) = 1),
+trips AS (
+    SELECT 'green' AS fleet, * FROM ({PREPARED_TRIPS})
+    UNION ALL BY NAME SELECT 'yellow' AS fleet, * FROM ({VALID_RIDES}))
+SELECT fleet, rideid, vendorid, pickuptime::TIMESTAMP AS pickuptime,
+       droptime::TIMESTAMP AS droptime, pickuplocationid, droplocationid, passengercount,
+       tripdistance, ratecodeid, totalamount, paymenttype,
+       date_trunc('month', pickuptime)::DATE AS pickup_month,
+       p.zone_name AS pickup_zone, p.borough AS pickup_borough,
+       d.zone_name AS drop_zone, d.borough AS drop_borough, payment_label
+FROM trips
+LEFT JOIN zones p ON p.locationid = pickuplocationid
+LEFT JOIN zones d ON d.locationid = droplocationid
+LEFT JOIN ({PAYMENT_LABELS}) ON code = paymenttype
+"""
+
 REJECTED_TRIPS = f"""
 SELECT *, if(passenger_count > 0, 'distance', 'passengers') AS reason
 FROM green_trips WHERE ({POSITIVE}) IS NOT TRUE

@@ -16,7 +16,7 @@ from farelake.operators.quality import Screening
 from farelake.plans.datasets import DATASETS, Dataset
 from farelake.sources.catalog import create_database
 from farelake.sources.parquet import read_with_source
-from farelake.tables import Batch, NamedTable
+from farelake.tables import Batch, NamedTable, Version
 from farelake.tables.versioned import Audit
 
 log = logging.getLogger(__name__)
@@ -37,10 +37,17 @@ class Medallion:
     ride_paths: Sequence[str]
     zones_path: str
     audits: Mapping[str, Audit] = field(default_factory=dict)
+    _tables: dict[str, NamedTable] = field(default_factory=dict, init=False, repr=False)
+    _scans: dict[str, tuple[Version, DataFrame]] = field(
+        default_factory=dict, init=False, repr=False
+    )
 
     def table(self, dataset: str) -> NamedTable:
         """The table that stores a dataset."""
-        return NamedTable(self.spark, f"{self.database}.{dataset}", audit=self.audits.get(dataset))
+        if dataset not in self._tables:
+            name, audit = f"{self.database}.{dataset}", self.audits.get(dataset)
+            self._tables[dataset] = NamedTable(self.spark, name, audit=audit)
+        return self._tables[dataset]
 
     def refresh(self, *targets: str, run_id: str | None = None) -> dict[str, dict[str, int]]:
         """Rebuild the target datasets, by default all, and those that they depend on.
@@ -76,7 +83,11 @@ class Medallion:
             return read_with_source(self.spark, *self.ride_paths)
         if name == "zones":
             return self.spark.read.parquet(self.zones_path)
-        return self.table(name).read()
+        # The files of a version are listed once, however many datasets and reports read them.
+        version = self.table(name).version()
+        if name not in self._scans or self._scans[name][0] != version:
+            self._scans[name] = version, self.table(name).read(version.number)
+        return self._scans[name][1]
 
     def _measure(self, dataset: Dataset) -> DataFrame:
         rows = self._read(dataset.name)

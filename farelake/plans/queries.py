@@ -8,7 +8,6 @@ from __future__ import annotations
 from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from farelake.plans.admission import offer_delivery
 from farelake.plans.datasets import RIDE_RULES, ZONE_RULES, date_totals, valid_rides
 from farelake.plans.incremental import IncrementalGold
 from farelake.plans.medallion import Medallion
+from farelake.plans.warehouse import warehouse_load
 from farelake.sources.catalog import scratch_database
 from farelake.sources.csv_files import read_exported
 from farelake.sources.feeds import feed_path, read_feed
@@ -29,8 +29,9 @@ from farelake.sources.local import from_rows
 from farelake.sources.queries import land_trip_files, land_zone_file
 from farelake.storage import Scratch
 from farelake.tables import NamedTable
-from farelake.tables.queries import scratch_table
+from farelake.tables.queries import count_versions, scratch_table
 from farelake.tables.versioned import stop_before_publishing
+from farelake.trips.lookups import payment_labels
 from farelake.trips.queries import JANUARY
 
 __all__ = [
@@ -50,6 +51,7 @@ __all__ = [
     "rides_bronze",
     "rides_silver",
     "taxi_zones_job",
+    "trip_warehouse_job",
     "zones_bronze",
     "zones_silver",
 ]
@@ -67,6 +69,19 @@ def taxi_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.zone_load(land_zone_file(spark, data_dir), table).run(spark).read()
 
 
+def trip_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table of both fleets' clean trips, with their zones and payment labels."""
+    load = warehouse_load(
+        green_trips=read_feed(spark, data_dir, "green_trips"),
+        period=JANUARY,
+        yellow_rides=read_feed(spark, data_dir, "yellow_rides"),
+        zones=read_feed(spark, data_dir, "taxi_zones"),
+        payment_labels=payment_labels(read_feed(spark, data_dir, "payment_lines")),
+        table=f"{scratch_database(spark)}.trips",
+    )
+    return load.run(spark).read()
+
+
 def load_workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what readers find after a stopped run, its restart, and the next run."""
     database = scratch_database(spark)
@@ -208,10 +223,10 @@ def delivery_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = scratch_table(spark)
     deliveries = split_batches(read_feed(spark, data_dir, "yellow_deliveries"), "delivery_no")
     verdicts = {number: offer_delivery(silver, number, rides) for number, rides in deliveries}
-    silver_rows = accumulate(verdict.added_rows for verdict in verdicts.values())
+    rows = count_versions(silver, (verdict.table_version for verdict in verdicts.values()))
     report = [
-        (number, v.offered_rows, v.violating_rows, v.accepted, v.added_rows, rows)
-        for (number, v), rows in zip(verdicts.items(), silver_rows)
+        (number, v.offered_rows, v.violating_rows, v.accepted, v.added_rows, rows[v.table_version])
+        for number, v in verdicts.items()
     ]
     schema = (
         "delivery_no int, input_rows bigint, bad_id_rows bigint, accepted boolean,"

@@ -88,11 +88,14 @@ JOIN taxi_zones p ON pulocationid = p.locationid JOIN taxi_zones d ON dolocation
 GROUP BY ALL
 """
 
+PAYMENT_LABELS = f"""
+SELECT (object ->> 'payment_type')::BIGINT AS code, object ->> 'label' AS payment_label
+FROM ({PAYMENT_OBJECTS})
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_no DESC) = 1
+"""
+
 REVENUE_BY_PAYMENT_TYPE = f"""
-WITH labels AS (
-    SELECT (object ->> 'payment_type')::BIGINT AS code, object ->> 'label' AS payment_label
-    FROM ({PAYMENT_OBJECTS})
-    QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_no DESC) = 1)
+WITH labels AS ({PAYMENT_LABELS})
 SELECT payment_type, payment_label, count(*) AS trips, sum(total_amount) AS total_amount,
        sum(tip_amount) AS tip_amount
 FROM ({CLEAN_TRIPS}) LEFT JOIN labels ON code = payment_type GROUP BY ALL

@@ -142,10 +142,11 @@ def test_no_row_of_a_refused_file_is_stored(new_table, tmp_path):
 def test_a_rejected_delivery_can_be_corrected_and_is_then_stored_once(new_table, frame):
     silver, good = new_table(), [record(1, 1), record(1, 2, tripdistance=0.0)]
     bad = frame(DELIVERED_RIDE, *good, record(1, 3, rideid=None))
-    assert offer_delivery(silver, 1, bad) == Verdict(3, 1, added_rows=0)
+    assert offer_delivery(silver, 1, bad) == Verdict(3, 1, added_rows=0, table_version=0)
     assert offer_delivery(silver, 2, frame(DELIVERED_RIDE, record(2, 4, rideid=2))).accepted
-    assert offer_delivery(silver, 1, frame(DELIVERED_RIDE, *good)) == Verdict(2, 0, added_rows=1)
-    assert offer_delivery(silver, 1, frame(DELIVERED_RIDE, *good)) == Verdict(2, 0, added_rows=0)
+    corrected = frame(DELIVERED_RIDE, *good)
+    assert offer_delivery(silver, 1, corrected) == Verdict(2, 0, added_rows=1, table_version=2)
+    assert offer_delivery(silver, 1, corrected) == Verdict(2, 0, added_rows=0, table_version=2)
     assert bag(silver.read().select("rideid")) == {(1,): 1, (2,): 1}
 
 

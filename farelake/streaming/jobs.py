@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType
 
 from farelake.analytics.demand import hourly_pickups
 from farelake.analytics.fleet import cab_status
-from farelake.functions.times import Period, utc_month
+from farelake.functions.times import Period, utc_date, utc_month
+from farelake.operators.joins import join_null_safe
 from farelake.operators.quality import drop_failing
 from farelake.plans.datasets import (
     GOLD_BY_ZONE,
@@ -26,8 +28,9 @@ from farelake.plans.datasets import (
     valid_rides,
     zone_totals,
 )
-from farelake.schemas import DELIVERED_RIDE, GREEN_TRIP, YELLOW_RIDE, pick
+from farelake.schemas import DELIVERED_RIDE, GREEN_TRIP, YELLOW_RIDE, declare, pick
 from farelake.storage import Scratch
+from farelake.streaming.latest import LatestRows
 from farelake.streaming.stream import FileStream
 from farelake.tables import Batch, VersionedTable
 from farelake.trips.prepare import trip_cleaner
@@ -45,6 +48,7 @@ def ingest_rides(
     def publish(rides: DataFrame, batch: Batch) -> None:
         bronze.append(rides, batch=batch)
         silver.append(RIDES_SILVER.build(rides).kept, batch=batch)
+        stream.compact_when_due(batch, bronze, silver)
 
     traced = stream.read(YELLOW_RIDE).withColumn("filename", F.col("_metadata.file_path"))
     return stream.start(RIDES_BRONZE.query(traced), publish)
@@ -71,17 +75,25 @@ def count_hourly_demand(stream: FileStream, demand: VersionedTable) -> Streaming
 
     def publish(changed: DataFrame, batch: Batch) -> None:
         demand.upsert(changed, ["pickuplocationid", "hour_start"], batch=batch)
+        stream.compact_when_due(batch, demand)
 
     return stream.start_aggregate(hours, demand, publish)
 
 
+def latest_cab_status(status: VersionedTable) -> LatestRows:
+    """The table of `track_cabs`, to be read by each cab's latest row: that with the most rides."""
+    return LatestRows(status, ["cab"], ["rides"])
+
+
 def track_cabs(stream: FileStream, status: VersionedTable) -> StreamingQuery:
-    """Upsert the takings and last known place of each cab that has rides in a batch."""
-    cabs = cab_status(valid_rides(stream.read(YELLOW_RIDE)))
+    """Publish the takings and last known place of each cab that has rides in a batch."""
+    cabs, latest = cab_status(valid_rides(stream.read(YELLOW_RIDE))), latest_cab_status(status)
     status.declare(cabs.schema)
 
     def publish(changed: DataFrame, batch: Batch) -> None:
-        status.upsert(changed, ["cab"], batch=batch)
+        # A running total is always newer than the stored one, so there is nothing to look up.
+        status.append(changed, batch=batch)
+        stream.compact_when_due(batch, latest)
 
     return stream.start_aggregate(cabs, status, publish, large_state=True)
 
@@ -89,37 +101,42 @@ def track_cabs(stream: FileStream, status: VersionedTable) -> StreamingQuery:
 def clean_trips(stream: FileStream, period: Period, clean: VersionedTable) -> StreamingQuery:
     """Append each clean trip once, however late its copies come.
 
-    The state holds the period's distinct trips, so a job and its checkpoint serve one period.
-    `dropDuplicates` would send all copies of a trip to one task. An aggregate collapses them
-    where they are read; a trip is new while its first and last batch are the same.
+    The job has no state but its table, which is partitioned by `pickup_date`. A batch is compared
+    with the stored trips of its own dates only.
     """
-    clean.declare(GREEN_TRIP)
-    sightings = (
-        trip_cleaner(period)
-        .admit(stream.read(GREEN_TRIP))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*GREEN_TRIP.names)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    clean.declare(declare(GREEN_TRIP, pickup_date=DateType()), partition_by="pickup_date")
+
+    def publish(trips: DataFrame, batch: Batch) -> None:
+        with Scratch(stream.spark, "trips") as scratch:
+            trips = scratch.keep(trips.distinct())
+            dates = [date for (date,) in trips.select("pickup_date").distinct().collect()]
+            stored = clean.read().where(F.col("pickup_date").isin(dates))
+            # With the copies picked out first, the small side of both joins is the batch's.
+            copies = join_null_safe(stored, trips, GREEN_TRIP.names, "semi")
+            clean.append(join_null_safe(trips, copies, GREEN_TRIP.names, "anti"), batch=batch)
+        stream.compact_when_due(batch, clean)
+
+    admitted = trip_cleaner(period).admit(stream.read(GREEN_TRIP))
+    dated = admitted.withColumn("pickup_date", utc_date("lpep_pickup_datetime"))
+    return stream.start(dated, publish)
 
-    def publish(new_trips: DataFrame, batch: Batch) -> None:
-        clean.append(new_trips, batch=batch)
 
-    new_trips = sightings.where("is_new").drop("is_new")
-    return stream.start_aggregate(new_trips, clean, publish, large_state=True)
+def latest_rides(rides: VersionedTable) -> LatestRows:
+    """The table of `upsert_rides`, to be read by each ride's latest record."""
+    return LatestRows(rides, ["rideid"], RECORD_ORDER)
 
 
 def upsert_rides(
     stream: FileStream, rides: VersionedTable, quarantine: VersionedTable
 ) -> StreamingQuery:
     """Keep each ride's latest delivered record, and quarantine records without a usable id."""
-    stored = pick(DELIVERED_RIDE, *YELLOW_RIDE.names, *RECORD_ORDER)
+    stored, latest = pick(DELIVERED_RIDE, *YELLOW_RIDE.names, *RECORD_ORDER), latest_rides(rides)
     rides.declare(stored)
     quarantine.declare(DELIVERED_RIDE)
 
     def publish(records: DataFrame, batch: Batch) -> None:
         quarantine.append(records.where(VALID_RIDE_ID.broken()), batch=batch)
-        usable = records.where(VALID_RIDE_ID.condition).select(*stored.names)
-        rides.upsert(usable, ["rideid"], order=RECORD_ORDER, batch=batch)
+        latest.add(records.where(VALID_RIDE_ID.condition).select(*stored.names), batch)
+        stream.compact_when_due(batch, latest, quarantine)
 
     return stream.start(stream.read(DELIVERED_RIDE), publish)

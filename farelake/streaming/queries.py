@@ -53,7 +53,7 @@ def stream_cab_status(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _narrow_rides(spark, data_dir, "cabnumber", "droptime", "droplocationid")
     status = scratch_table(spark)
     replay([rides], lambda stream: jobs.track_cabs(stream, status))
-    return status.read()
+    return jobs.latest_cab_status(status).read()
 
 
 def stream_green_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_green_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = [read_feed(spark, data_dir, feed) for feed in ("green_trips", "green_appends")]
     clean = scratch_table(spark)
     replay(feeds, lambda stream: jobs.clean_trips(stream, JANUARY, clean), parts=2)
-    return clean.read()
+    return clean.read().drop("pickup_date")
 
 
 def stream_rides_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_rides_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_feed(spark, data_dir, "yellow_deliveries")
     rides, quarantine = scratch_table(spark), scratch_table(spark)
     replay([records], lambda stream: jobs.upsert_rides(stream, rides, quarantine))
-    return rides.read()
+    return jobs.latest_rides(rides).read()
 
 
 def _narrow_rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from farelake.session import scoped_settings
 from farelake.storage import Folder
+from farelake.streaming.latest import LatestRows
 from farelake.tables import Batch, VersionedTable
 
 Publisher = Callable[[DataFrame, Batch], object]
@@ -38,6 +39,8 @@ class FileStream:
             the files that have landed and then ends.
         state_partitions: the tasks that share a job's state; by default the session's shuffle
             partitions. Each saves a file per batch, and the first run fixes their number.
+        compact_every: the batches after which a job merges the small files of its tables, which
+            bounds their slices however long it runs.
     """
 
     spark: SparkSession
@@ -46,6 +49,7 @@ class FileStream:
     files_per_batch: int | None = None
     every: str | None = None
     state_partitions: int | None = None
+    compact_every: int = 20
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the files in and below the landing folder, under a declared schema."""
@@ -70,6 +74,12 @@ class FileStream:
         writer = rows.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)
 
+    def compact_when_due(self, batch: Batch, *tables: VersionedTable | LatestRows) -> None:
+        """Compact the tables after every so many batches. Only their one writer can do that."""
+        if (batch.number + 1) % self.compact_every == 0:
+            for table in tables:
+                table.compact()
+
     def start_aggregate(
         self,
         rows: DataFrame,

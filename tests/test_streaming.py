@@ -91,7 +91,8 @@ def test_an_older_ride_adds_to_a_cab_but_does_not_move_it(stream, land, new_tabl
     for one in (ride(droptime=at(900), droplocationid=9), ride(cabnumber=" cab", droptime=at(60))):
         land(YELLOW_RIDE, one)
         run_with_replay(stream, lambda: jobs.track_cabs(stream, status))
-    assert bag(status.read().drop("last_droptime")) == {("CAB", 2, 20.0, 9): 1}
+    latest = jobs.latest_cab_status(status).read()
+    assert bag(latest.drop("last_droptime")) == {("CAB", 2, 20.0, 9): 1}
 
 
 def test_copies_of_a_trip_are_recognised_after_a_restart(stream, land, new_table):
@@ -100,6 +101,17 @@ def test_copies_of_a_trip_are_recognised_after_a_restart(stream, land, new_table
         land(GREEN_TRIP, *trips)
         run_with_replay(stream, lambda: jobs.clean_trips(stream, Period.month("2025-01"), clean))
     assert bag(clean.read().select("vendorid")) == {(1,): 1, (2,): 1}
+    assert not Path(stream.checkpoint, "state").exists()
+
+
+def test_many_small_batches_leave_few_slices(stream, land, new_table):
+    bronze, silver = new_table("bronze"), new_table("silver")
+    for _ in range(7):
+        land(YELLOW_RIDE, ride())
+    stream = replace(stream, files_per_batch=1, compact_every=3)
+    jobs.ingest_rides(stream, bronze, silver).awaitTermination()
+    for table in (bronze, silver):
+        assert (table.read().count(), len(table.version().slices)) == (7, 2)
 
 
 def test_a_job_that_keeps_running_takes_files_as_they_land(stream, land, new_table):
@@ -122,3 +134,20 @@ def test_an_older_record_never_replaces_a_newer_one(stream, land, new_table):
         run_with_replay(stream, lambda: jobs.upsert_rides(stream, rides, quarantine))
     assert bag(rides.read().select("rideid", "record_id")) == bag([(1, 1), (2, 8)])
     assert bag(quarantine.read().select("record_id")) == {(2,): 1}
+
+
+def test_a_batch_of_corrections_writes_only_itself_until_the_table_is_folded(frame, new_table):
+    table = new_table()
+    table.declare(DELIVERED_RIDE)
+    latest, written = jobs.latest_rides(table), []
+    for delivery in range(1, 6):
+        corrected_and_new = [record(delivery, n, rideid=n) for n in (delivery, delivery + 1)]
+        resent = record(1, 1, rideid=1)
+        latest.add(frame(DELIVERED_RIDE, *corrected_and_new, resent))
+        written.append(table.version().rows_written)
+    assert written == [2] * 5
+
+    expected = bag([(n, min(n, 5)) for n in range(1, 7)])
+    assert bag(latest.read().select("rideid", "delivery_no")) == expected
+    latest.compact()
+    assert bag(table.read().select("rideid", "delivery_no")) == expected

@@ -17,6 +17,7 @@ from farelake.plans import loads
 from farelake.plans.admission import offer_delivery
 from farelake.plans.incremental import IncrementalGold
 from farelake.plans.medallion import Medallion
+from farelake.plans.warehouse import warehouse_load
 from farelake.queries import QUERIES
 from farelake.schemas import DELIVERED_RIDE
 from farelake.session import build_session
@@ -25,6 +26,7 @@ from farelake.sources.parquet import write_parquet
 from farelake.streaming import jobs
 from farelake.streaming.stream import FileStream
 from farelake.tables import NamedTable, VersionedTable
+from farelake.trips.lookups import payment_labels
 from farelake.trips.upkeep import merge_flags
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,11 @@ _OPTIONS = {
     "landing": {"help": "folder in which Parquet files land"},
     "every": {"help": "time between batches, such as '1 minute'; by default run until caught up"},
     "as-of": {"help": "a version number, or a time in ISO 8601"},
+    "overwrite": {"help": "replace the copies of an earlier run", "action": "store_true"},
+    "set": {"help": "assignments, each as column=SQL expression", "nargs": "+"},
+    "where": {"help": "a SQL condition; null counts as false"},
+    "check": {"help": "name of the check"},
+    "payments": {"help": "Parquet file with the numbered JSON lines of the payment types"},
     "data": {"help": "folder with one Parquet table per feed"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
@@ -73,16 +80,29 @@ def load_month(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Publish a month's clean trips as new CSV and Parquet folders and a new managed table."""
+    """Publish a month's clean trips as CSV and Parquet folders and a managed table."""
     loads.export_trips(
         loads.read_trip_files(spark, args.trips),
         Period.month(args.month),
         csv_path=f"{args.path}/csv",
         parquet_path=f"{args.path}/parquet",
         table=args.table,
+        mode="overwrite" if args.overwrite else "error",
     )
 
 
+def warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of both fleets' clean trips, with their zones and payment labels."""
+    warehouse_load(
+        green_trips=loads.read_trip_files(spark, args.trips),
+        period=Period.month(args.month),
+        yellow_rides=spark.read.parquet(args.rides),
+        zones=spark.read.parquet(args.zones),
+        payment_labels=payment_labels(spark.read.parquet(args.payments)),
+        table=args.table,
+    ).run(spark, args.run_id)
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Append raw green trips to a table, creating it partitioned by vendor if need be."""
     table, trips = _table(spark, args), loads.read_trip_files(spark, args.trips)
@@ -97,6 +117,33 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     merge_flags(table, loads.read_trip_files(spark, args.trips), set_aside=disputed)
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Set columns in the rows that meet a condition."""
+    assignments = (assignment.partition("=") for assignment in args.set)
+    _table(spark, args).update({name.strip(): value for name, _, value in assignments}, args.where)
+
+
+def delete(spark: SparkSession, args: Namespace) -> None:
+    """Remove the rows that meet a condition."""
+    _table(spark, args).delete(args.where)
+
+
+def add_check(spark: SparkSession, args: Namespace) -> None:
+    """Bind all rows of a table, stored and future, to a condition."""
+    _table(spark, args).add_check(args.check, args.where)
+
+
+def drop_check(spark: SparkSession, args: Namespace) -> None:
+    """Release a table from a check."""
+    _table(spark, args).drop_check(args.check)
+
+
+def drop(spark: SparkSession, args: Namespace) -> None:
+    """Drop a named table with its files, history and checks, if it exists."""
+    create_database(spark, database_of(spark, args.table))
+    NamedTable(spark, args.table).drop()
+
+
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a table's versions, latest first."""
     return _table(spark, args).history().sort("table_version", ascending=False)
@@ -164,6 +211,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     running.awaitTermination()
 
 
+def latest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show each cab's or ride's latest state, as the streaming job under --path has it."""
+    if args.job == "cabs":
+        return jobs.latest_cab_status(VersionedTable(spark, f"{args.path}/cab_status")).read()
+    return jobs.latest_rides(VersionedTable(spark, f"{args.path}/latest_rides")).read()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a data folder."""
     return QUERIES[args.name](spark, args.data)
@@ -191,10 +245,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_trips, "trips month table", "run-id")
     add(load_zones, "zones table", "run-id")
     add(load_all, "zones trips month database run-id")
-    add(export, "trips month path table")
+    add(export, "trips month path table", "overwrite")
+    add(warehouse, "trips month rides zones payments table", "run-id")
     add_for_table(load_month, "trips month")
     add_for_table(append, "trips")
     add_for_table(merge, "trips")
+    add_for_table(update, "set where")
+    add_for_table(delete, "where")
+    add_for_table(add_check, "check where")
+    add_for_table(drop_check, "check")
+    add(drop, "table")
     add_for_table(history, optional="output")
     add_for_table(show, optional="as-of output")
     add_for_table(restore, "as-of")
@@ -205,6 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(stream, "landing path", "every zones month").add_argument(
         "job", choices=["rides", "zones", "demand", "cabs", "trips", "deliveries"]
     )
+    add(latest, "path", "output").add_argument("job", choices=["cabs", "deliveries"])
     add(query, "data", "output").add_argument("name", choices=sorted(QUERIES), metavar="name")
     return parser
 

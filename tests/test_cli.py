@@ -30,6 +30,8 @@ def parquet_inputs(frame, tmp_path):
     write_parquet(frame(YELLOW_RIDE, ride(rideid=0)), str(tmp_path / "bad"))
     write_parquet(frame(ZONE, (1, "North", "Wharf", None)), str(tmp_path / "zones"))
     write_parquet(frame(DELIVERED_RIDE, record(1, 1, rideid=2)), str(tmp_path / "deliveries"))
+    payments = frame("line_no bigint, line string", (1, '{"payment_type": 1, "label": "Card"}'))
+    write_parquet(payments, str(tmp_path / "payments"))
 
 
 def test_loads(spark, run, csv_inputs, new_table):
@@ -42,7 +44,8 @@ def test_loads(spark, run, csv_inputs, new_table):
     assert run(f"restore --table {database}.zones --as-of 0") == 0
     assert spark.table(f"{database}.zones").first().zone_name == "Wharf"
     assert run(f"load-month {trips} --path @/months") == 0
-    assert run(f"export {trips} --path @/export --table {database}.exported") == 0
+    for _ in range(2):
+        assert run(f"export {trips} --path @/export --table {database}.exported --overwrite") == 0
     assert new_table("months").read().count() == spark.table(f"{database}.exported").count() == 1
 
 
@@ -56,6 +59,33 @@ def test_table_upkeep(spark, run, csv_inputs, tmp_path, capsys):
     assert run("show --path @/table --as-of 2020-01-01") == 1
 
 
+def test_repairing_and_dropping_a_named_table(spark, run, csv_inputs):
+    name = f"d{unique_id()}.trips"
+    exit_codes = [
+        ("append --trips @/trips.csv", 0),
+        ("add-check --check far --where trip_distance>3", 1),
+        ("update --set trip_distance=trip_distance*2 vendorid=1 --where vendorid=2", 0),
+        ("add-check --check far --where trip_distance>3", 0),
+        ("append --trips @/trips.csv", 1),
+        ("drop-check --check far", 0),
+        ("append --trips @/trips.csv", 0),
+        ("delete --where vendorid=2", 0),
+    ]
+    assert [(line, run(f"{line} --table {name}")) for line, _ in exit_codes] == exit_codes
+    assert bag(spark.table(name).select("vendorid", "trip_distance")) == {(1, 5): 1}
+    assert run(f"drop --table {name}") == 0
+    assert run(f"show --table {name}") == 1
+
+
+def test_a_bad_ride_id_leaves_the_warehouse_as_it_was(spark, run, csv_inputs, parquet_inputs):
+    name = f"d{unique_id()}.trips"
+    sources = "--trips @/trips.csv --month 2025-01 --zones @/zones --payments @/payments"
+    assert run(f"warehouse {sources} --rides @/rides --table {name}") == 0
+    assert run(f"warehouse {sources} --rides @/bad --table {name}") == 1
+    stored = spark.table(name).select("fleet", "pickup_zone", "payment_label")
+    assert bag(stored) == bag([("green", None, None), ("yellow", "Wharf", "Card")])
+
+
 def test_a_refresh_reports_or_fails(run, parquet_inputs, capsys):
     refresh = f"refresh --zones @/zones --database d{unique_id()} --datasets rides_silver"
     assert run(f"{refresh} --rides @/rides") == 0
@@ -67,7 +97,7 @@ def test_deliveries_and_streams(spark, run, parquet_inputs, new_table, tmp_path)
     deliveries = "--deliveries @/deliveries"
     assert run(f"admit {deliveries} --path @/silver") == 0
     assert run(f"apply-deliveries {deliveries} --rides @/rides --path @/gold --output @/out") == 0
-    assert run("stream cabs --landing @/rides --path @") == 0
+    assert run("stream cabs --landing @/rides --path @") == run("latest cabs --path @") == 0
     assert spark.read.parquet(str(tmp_path / "out")).first().totalrides == 2
     assert new_table("silver").read().count() == new_table("cab_status").read().count() == 1
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,13 @@ from farelake.llm.batches import each_bytes, run_bounds
 from farelake.llm.frames import or_empty, store
 from farelake.llm.hamming import MultiIndex
 from farelake.llm.linking import PairTest, components, link_groups
-from farelake.llm.tasks import arrow_call
+from farelake.llm.tasks import arrow_call, map_batches
 from farelake.llm.words import ngram_hashes, word_hashes
 from farelake.storage import Scratch
 
 _LONGS = pa.list_(pa.int64())
 _SKETCH = "n_shingles long, digest binary, signature array<long>"
+_HOLDERS = "group long, shingle long, holders long, node long, size long"
 
 
 @dataclass(frozen=True)
@@ -120,9 +122,9 @@ class NearDuplicates:
         """Leave out the members that have too many shingles which no other of their group has."""
         sized = members.withColumn("size", F.size("shingles").cast("long"))
         loners = (
-            sized.select("group", "node", "size", F.explode("shingles").alias("shingle"))
+            map_batches(sized.select("group", "node", "size", "shingles"), _count_holders, _HOLDERS)
             .groupBy("group", "shingle")
-            .agg(*map(F.expr, ("count(*) AS holders", "min(node) AS node", "min(size) AS size")))
+            .agg(F.sum("holders").alias("holders"), *(F.min(c).alias(c) for c in ("node", "size")))
             .where("holders = 1")
             .groupBy("node", "size")
             .count()
@@ -160,3 +162,17 @@ class NearDuplicates:
             return linked
 
         return is_linked
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch, group and shingle, so that what many copies share becomes a row once."""
+    for members in batches:
+        sets = members["shingles"]
+        owners = pa.table(members.drop_columns("shingles")).take(sets.value_parent_indices())
+        counted = (
+            owners.append_column("shingle", sets.flatten())
+            .group_by(["group", "shingle"], use_threads=False)
+            .aggregate([("node", "count"), ("node", "min"), ("size", "min")])
+        )
+        names = {"node_count": "holders", "node_min": "node", "size_min": "size"}
+        yield from counted.rename_columns(names).to_batches()

@@ -18,6 +18,7 @@ from farelake.llm.batches import run_bounds
 from farelake.llm.frames import store
 from farelake.llm.tasks import map_batches
 from farelake.operators.graphs import connected_components
+from farelake.session import shuffle_partitions
 from farelake.storage import Scratch
 
 # Says which of the pairs of rows at two arrays of positions are linked.
@@ -76,10 +77,10 @@ def components(
     """Each `node` of the links with the smallest node that it reaches, as its `root`.
 
     Every task contracts a bounded share of the links to stars. What is left to do between tasks
-    is a much smaller graph: that of the stars which have a node in common.
+    is a smaller graph: that of the stars which have a node in common.
     """
     links, size = store(scratch, links)
-    shares = links.repartitionByRange(math.ceil(size / links_per_task) or 1, "root", "node")
+    shares = links.repartition(math.ceil(size / links_per_task) or 1)
     stars = scratch.keep(map_batches(shares, _contract_to_stars, _LINKS))
     roots = scratch.keep(
         stars.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("stars"))
@@ -129,7 +130,11 @@ def _link_tiles(tiles: DataFrame, pair_test: Callable[[pa.Table], PairTest]) ->
         for rows in _whole_tiles(batches):
             yield _spanning_links(rows, pair_test(rows))
 
-    by_tile = tiles.drop("blocks").repartition(*_TILE).sortWithinPartitions(*_TILE)
+    # The tiles of a group go to one task after another, where hashing would pile some of them up.
+    tasks = shuffle_partitions(tiles.sparkSession)
+    turn = F.expr("hash(group) + (high_block - low_block) * (blocks + 1) + low_block")
+    dealt = tiles.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+    by_tile = dealt.sortWithinPartitions(*_TILE)
     return map_batches(by_tile, link, _LINKS).distinct()
 
 

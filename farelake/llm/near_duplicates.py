@@ -43,7 +43,7 @@ class NearDuplicates:
     without a `doc_id` are linked to nothing either, and rows that share one share their links.
     """
 
-    percent: int = 85
+    percent: int = 80
     words: int = 5
     index: MultiIndex = MultiIndex()
     block_rows: int = 128

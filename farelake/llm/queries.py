@@ -43,7 +43,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies, and whether it is the one to keep."""
-    return NearDuplicates().components(read_table(spark, data_dir, "documents"))
+    return NearDuplicates(percent=85).components(read_table(spark, data_dir, "documents"))
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def labelled(frame, docs_of):
 def test_held_out_accuracy_and_calibration(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels = queries.read_table(spark, data_dir, "labels")
-    rows = queries.quality_scores(spark, data_dir).join(labels, "doc_id").where("held_out").collect()
+    scores = queries.quality_scores(spark, data_dir)
+    rows = scores.join(labels, "doc_id").where("held_out").collect()
     assert sum(row.predicted == row.quality for row in rows) >= 0.97 * len(rows)
     assert sum(row.predicted < row.quality for row in rows) <= 0.005 * len(rows)
     assert sum((row.score - row.quality) ** 2 for row in rows) <= 0.02 * len(rows)
@@ -55,6 +56,6 @@ def test_odd_rows(odd_docs, labelled):
 @pytest.mark.parametrize(
     ("labels", "share"), [([], 1 / 2), ([(1, 1), (6, 1), (7, None), (None, 0), (99, 0)], 3 / 4)]
 )
-def test_without_both_classes_all_texts_get_the_share_of_good_labels(frame, odd_docs, labels, share):
+def test_without_both_classes_texts_get_the_share_of_good_labels(frame, odd_docs, labels, share):
     model = CompressionClassifier.fit(odd_docs, frame("doc_id long, quality int", *labels))
     assert [row.score for row in model.score(odd_docs).collect()] == pytest.approx([share] * 10)

@@ -27,8 +27,8 @@ def smallest_reached(nodes, links):
 def brute_force(texts):
     words = [text.lower().split() for text in texts]
     sets = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for w in words]
-    pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= 85 * len(a | b)]
     return smallest_reached(range(len(sets)), links)
 
 
@@ -46,7 +46,7 @@ def test_the_threshold_is_inclusive_and_links_chain(docs_of):
     words = prose(104).split()
     texts = [" ".join(words[: shingles + 4]) for shingles in (100, 85, 73, 62)]
     docs = docs_of(*texts, texts[0].upper(), "É", "é", "a B", "A\tb ")
-    assert found(NearDuplicates(), docs) == dict(enumerate([0, 0, 0, 3, 0, 5, 6, 7, 7]))
+    assert found(NearDuplicates(85), docs) == dict(enumerate([0, 0, 0, 3, 0, 5, 6, 7, 7]))
 
 
 def test_groups_far_larger_than_a_block_lose_no_link(spark, docs_of):
@@ -55,7 +55,7 @@ def test_groups_far_larger_than_a_block_lose_no_link(spark, docs_of):
     texts += [edited(text, 1, 1000 + seed) for seed, text in enumerate(texts[::5])]
     texts += [original] * 30 + [prose(40, seed) for seed in range(1, 20)]
     random.Random(0).shuffle(texts)
-    operator = NearDuplicates(index=MultiIndex(block_rows=16), block_rows=8)
+    operator = NearDuplicates(85, index=MultiIndex(block_rows=16), block_rows=8)
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert found(operator, docs_of(*texts)) == brute_force(texts)
 

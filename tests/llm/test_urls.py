@@ -76,8 +76,8 @@ def test_ratios_match_a_plain_witten_bell_model(frame):
         for place in range(2, len(text)):
             chance = 1 / 62
             for after in (seen[side][text[place - n : place]] for n in range(3)):
-                if after:
-                    chance = (after[text[place]] + len(after) * chance) / (after.total() + len(after))
+                if kinds := len(after):
+                    chance = (after[text[place]] + kinds * chance) / (after.total() + kinds)
             total += math.log(chance)
         return total / (len(text) - 2)
 

@@ -67,6 +67,7 @@ class SegmentMemo:
         ]
         self._segments = pa.concat_arrays([self._segments, new])
         self._ids = pa.concat_arrays([self._ids, *ids])
+        pa.default_memory_pool().release_unused()
         return places
 
     def _forget(self) -> None:

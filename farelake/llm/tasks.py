@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from farelake.llm.batches import SLAB_BYTES
 from farelake.storage import Scratch
 
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def arrow_call(
     function: Callable[..., pa.Array], result: DataType | str, *columns: Column | str
 ) -> Column:
     """The column that a function makes of Arrow batches of other columns."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(function, result)(*columns)
 
 
@@ -32,12 +34,22 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """The rows that a function makes of each task's Arrow batches."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has its own limit.
+
+    A batch is copied several times outside the JVM's heap, and by default may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLAB_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, unless it was itself submitted as an archive."""
     if not _PACKAGE.is_dir():
         return

@@ -156,14 +156,22 @@ class _Page(HTMLParser):
         self._parts, self._linked_chars, self._after_break = [], 0, False
 
     def _inherit_regions(self) -> None:
-        """All within furniture is furniture, but what wraps the main part is none, even a form."""
-        wrappers = set()
+        """All within furniture is furniture, but what wraps the main part is none, even a form.
+
+        That is an element around `main`, or around a headline and most of the page's text.
+        """
+        chars, headed, around_main = Counter(), set(), set()
+        for text, _, element in self._texts:
+            chars[element] += len(text)
+        half = chars.total() / 2
         for element in reversed(self._elements[1:]):
-            if element.tag == "main" or element in wrappers and element.tag != "header":
-                wrappers.add(element.parent)
+            chars[element.parent] += chars[element]
+            if element.tag == "h1" or element in headed:
+                headed.add(element.parent)
+            if is_main := element.tag == "main" or element in around_main:
+                around_main.add(element.parent)
+            if is_main or element in headed and chars[element] > half and element.tag != "header":
                 element.region = max(element.region, UNMARKED)
-            elif element.tag == "h1" and element.parent.region == ARTICLE:
-                wrappers.add(element.parent)
         for element in self._elements[1:]:
             if element.parent.region == FURNITURE or element.region == UNMARKED:
                 element.region = element.parent.region

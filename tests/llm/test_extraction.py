@@ -24,6 +24,7 @@ LAYOUTS = {
     "long comments": f"<main>{BODY}<div class=comments>{OTHER * 20}</div></main>",
     "advert within": f"<article>{BODY.replace('<p>', f'<div class=ad>{OTHER}</div><p>')}</article>",
     "form around": f"<form><div class=has-sidebar>{MENU}<main>{BODY}</main></div></form>",
+    "misleading class": f"{MENU}<div class='page sidebar-left'>{BODY}<aside>{OTHER}</aside></div>",
     "hidden": f"<article>{BODY}<p hidden>x<p style='display: none'>y</p><script>'</p>'</script>",
     "bare": BODY,
 }

@@ -24,19 +24,20 @@ _LEVEL = 1
 _TRAINING = {"k": 200, "d": 6, "level": _LEVEL, "split_point": 1.0}
 # Every text is taken to go on with so many bytes of ordinary text, which settles very short ones.
 _PRIOR_BYTES = 256
-# One in so many sampled documents is kept out of the dictionaries, to calibrate the score on.
-_CALIBRATION_FOLDS = 3
+_FOLDS = 3
+# Calibration takes each class to hold this much of a wrong label, so its fit is always finite.
+_DOUBT = 0.1
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
     """Scores a text by its gain: the bytes that the good dictionary saves over the bad, per byte.
 
-    `slope * gain + intercept` are the log-odds that the text is good.
+    There is a pair of a bad and a good dictionary for each fold of the examples, made without that
+    fold. `slope * gain + intercept`, with the pairs' mean gain, are the log-odds of a good text.
     """
 
-    good: bytes = field(repr=False)
-    bad: bytes = field(repr=False)
+    pairs: list[list[bytes]] = field(repr=False)
     usual_gain: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
@@ -54,11 +55,11 @@ class CompressionClassifier:
     ) -> CompressionClassifier:
         """Learn from the documents whose `doc_id` has the label 1 (good) or 0 (bad).
 
-        Of each class, at most `sample_docs` documents are drawn by a hash of their id. Two thirds
-        of them supply the at most `sample_passages` passages for that class's dictionary; these
-        are all the text that reaches the driver. The rest, weighted to the classes' true shares,
-        calibrate the score. Other labels and null ids are ignored, and repeats count once. While
-        a class has no example to calibrate on, every text scores the share of good labels.
+        Of each class, at most `sample_docs` documents are drawn by a hash of their id, and at most
+        `sample_passages` of their passages are collected to make dictionaries of. The score is
+        calibrated on all drawn documents, each measured by the pair that has not seen it and
+        weighted to its class's true share. Other labels and null ids are ignored, and repeats
+        count once. While a class has no example, every text scores the share of good labels.
         """
         labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
         labels = labels.where("label IN (0, 1)").distinct().join(docs, "doc_id", "left_semi")
@@ -71,11 +72,11 @@ class CompressionClassifier:
                 .join(F.broadcast(drawn), "doc_id")
                 .groupBy("doc_id", "label")
                 .agg(F.min("text").alias("text"))
+                # Folds that follow the text keep the copies of a document together.
+                .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
             )
-            # Splitting by text keeps the copies of a document on one side.
-            calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-            bad, good = _dictionaries(sample.where(~calibrates), sample_passages, dictionary_bytes)
-            return cls(good, bad)._calibrated(sample.where(calibrates), np.array(class_sizes))
+            pairs = _dictionary_pairs(sample, sample_passages, dictionary_bytes)
+            return cls(pairs)._calibrated(sample, np.array(class_sizes))
 
     def score(self, docs: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
         """Add the probability that each whole text is good, in place of any column named `into`.
@@ -83,7 +84,8 @@ class CompressionClassifier:
         It depends on the text alone, so copies tie. A null or empty text scores as an ordinary
         good one. Nothing is shuffled.
         """
-        gain = self._gain(self._saved_bytes(or_empty(text)), F.octet_length(or_empty(text)))
+        saved = F.aggregate(self._saved_bytes(or_empty(text)), F.lit(0.0), lambda a, b: a + b)
+        gain = self._gain(saved / len(self.pairs), F.octet_length(or_empty(text)))
         return docs.withColumn(into, 1 / (1 + F.exp(-(self.slope * gain + self.intercept))))
 
     def keep_good(self, docs: DataFrame, least_score: float, text: str = "text") -> DataFrame:
@@ -91,29 +93,31 @@ class CompressionClassifier:
         name = f"_{unique_id()}"
         return self.score(docs, text, name).where(F.col(name) >= least_score).drop(name)
 
-    def _gain(self, saved, size):
+    def _gain(self, saved: Column | np.ndarray, size: Column | np.ndarray) -> Column | np.ndarray:
         return (saved + self.usual_gain * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
     def _saved_bytes(self, text: Column) -> Column:
+        """An array of the bytes that each pair's good dictionary saves."""
+
         def saved_bytes(texts: pa.Array) -> pa.Array:
-            good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
+            pairs = [[_compressor(one).compress for one in pair] for pair in self.pairs]
             savings = (
-                sum(len(bad(passage)) - len(good(passage)) for passage in _passages(whole))
-                for whole in each_bytes(texts)
+                [sum(len(bad(part)) - len(good(part)) for part in parts) for bad, good in pairs]
+                for parts in map(_passages, each_bytes(texts))
             )
-            return pa.array(savings, pa.int64())
+            return pa.array(savings, pa.list_(pa.int64()))
 
-        return arrow_call(saved_bytes, "long", text)
+        return arrow_call(saved_bytes, "array<long>", text)
 
     def _calibrated(self, sample: DataFrame, class_sizes: np.ndarray) -> CompressionClassifier:
-        measured = sample.select("label", self._saved_bytes(F.col("text")), F.octet_length("text"))
+        by_own_fold = F.get(self._saved_bytes(F.col("text")), F.col("fold").cast("int"))
+        measured = sample.select("label", by_own_fold, F.octet_length("text"))
         labels, saved, sizes = np.array(sorted(measured.collect()), int).reshape(-1, 3).T
         drawn = np.bincount(labels, minlength=2)
         if not drawn.all():
             return replace(self, intercept=math.log((class_sizes[1] + 1) / (class_sizes[0] + 1)))
         model = replace(self, usual_gain=float(np.median((saved / (sizes + 1))[labels == 1])))
-        # Targets just short of 0 and 1 keep the fit finite where the classes do not overlap.
-        targets = np.array([1, drawn[1] + 1]) / (drawn + 2)
+        targets = np.array([_DOUBT, drawn[1] + _DOUBT]) / (drawn + 2 * _DOUBT)
         weights = class_sizes / class_sizes.sum() / drawn
         gains = model._gain(saved, sizes)
         slope, intercept = _fit_logistic(gains, targets[labels], weights[labels])
@@ -126,20 +130,22 @@ def _least_hashes(rows: DataFrame, hashed: Column, limit: int) -> DataFrame:
     return bad.union(good)
 
 
-def _dictionaries(sample: DataFrame, passages_each: int, size: int) -> list[bytes]:
-    """The dictionary of label 0 and that of label 1."""
+def _dictionary_pairs(sample: DataFrame, passages_each: int, size: int) -> list[list[bytes]]:
+    """For each fold, the dictionaries that the other folds give for label 0 and for label 1."""
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_BYTES}}}"), 0)
-    passages = sample.select("label", F.explode(cut).alias("passage")).distinct()
-    drawn = _least_hashes(passages, F.xxhash64("passage"), passages_each).collect()
-    return [
-        _train([row.passage.encode() for row in drawn if row.label == label], size)
-        for label in (0, 1)
-    ]
+    passages = sample.select("label", "fold", F.explode(cut).alias("passage")).distinct()
+    drawn = _least_hashes(passages, F.xxhash64("passage", "fold"), passages_each).collect()
+
+    def dictionary(of_label: int, without_fold: int) -> bytes:
+        texts = (text for label, fold, text in drawn if label == of_label and fold != without_fold)
+        return _train(list(map(str.encode, texts)), size)
+
+    return [[dictionary(label, fold) for label in (0, 1)] for fold in range(_FOLDS)]
 
 
 def _train(passages: list[bytes], size: int) -> bytes:
     """A dictionary; passages that are too few to train one on serve as one themselves."""
-    size = min(size, sum(map(len, passages)) // 4)
+    size = min(size, sum(map(len, passages)))
     try:
         return zstandard.train_dictionary(size, passages, **_TRAINING).as_bytes()
     except zstandard.ZstdError:

@@ -28,6 +28,14 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     assert sum((row.score - row.quality) ** 2 for row in rows) <= 0.02 * len(rows)
 
 
+def test_a_few_hundred_labels_suffice(spark, data_root, data_dir):
+    model = queries.quality_classifier(queries.read_table(spark, data_dir, "documents"), data_dir)
+    other_dir = str(data_root / "sf0.1")
+    docs, labels = (queries.read_table(spark, other_dir, name) for name in ("documents", "labels"))
+    rows = model.score(docs.join(labels, "doc_id")).select("score", "quality").collect()
+    assert sum((row.score >= 0.3) == row.quality for row in rows) >= 0.95 * len(rows)
+
+
 def test_the_model_does_not_depend_on_partitions_or_repeats(labelled):
     docs, labels = labelled
     model = CompressionClassifier.fit(docs, labels, sample_docs=25, sample_passages=20)

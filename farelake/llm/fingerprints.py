@@ -28,6 +28,7 @@ _NOISE_MARGIN = 3.0
 # Entropies are summed as whole multiples of this many bits, so equal windows get equal values.
 _ENTROPY_UNIT = 2.0**-20
 _WINDOWS_PER_STEP = 1 << 14
+_SMALL_WINDOW = 8
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,9 @@ class Fingerprinter:
     def add_to(self, docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
         """Add the fingerprint of each whole text, as Base64, in place of any column named `into`.
 
-        Equal texts have equal fingerprints. That of a null or empty text is empty, and a text that
-        is too short or too uniform to elect a feature is its own only one. Nothing is shuffled.
+        Equal texts have equal fingerprints. That of a null or empty text is empty. A text that is
+        too short or too uniform to elect a feature gives all its 8-byte windows instead. Every row
+        is handled on its own, and nothing is shuffled.
         """
 
         def fingerprint(texts: pa.Array) -> pa.Array:
@@ -63,7 +65,8 @@ class Fingerprinter:
         if not text:
             return b""
         features = [text[start : start + self.window] for start in self.feature_starts(text)]
-        hashes = np.fromiter(map(xxh3_64_intdigest, dict.fromkeys(features or [text])), np.uint64)
+        features = features or (text[start : start + _SMALL_WINDOW] for start in range(len(text)))
+        hashes = np.fromiter(map(xxh3_64_intdigest, dict.fromkeys(features)), np.uint64)
         filters = np.arange(len(hashes)) // _FEATURES_PER_FILTER
         bits = np.zeros((filters[-1] + 1, _FILTER_BITS), bool)
         bits[filters[:, None], hashes[:, None] >> _ADDRESS_SHIFTS & _FILTER_BITS - 1] = True

@@ -49,6 +49,12 @@ def test_a_passage_is_found_wherever_it_stands():
     assert compare_digests(digest(prose(150, 4).encode()), digest(around.encode())) < 0.05
 
 
+def test_texts_too_short_for_an_election_are_still_comparable():
+    one = digest(b"A sentence of just a few words.")
+    assert compare_digests(one, digest(b"A sentence of just a few more.")) > 0.4
+    assert compare_digests(one, digest(b"Something else entirely")) == 0
+
+
 def test_odd_rows(odd_docs):
     marked = Fingerprinter().add_to(odd_docs.withColumnRenamed("score", "fingerprint"))
     prints = [row.fingerprint for row in marked.collect()]

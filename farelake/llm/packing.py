@@ -7,6 +7,7 @@ The plan is made on the histogram of lengths, whose size does not depend on that
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
@@ -26,8 +27,6 @@ from farelake.storage import Scratch
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "length long, first_rank long, ranks long, repeats long, first_sequence long, offset long"
-# The pieces of one length are ranked in so many blocks, so that no task gets them all.
-_RANK_BLOCKS = 1 << 16
 _COMPACT = {"spark.sql.parquet.compression.codec": "zstd", "parquet.block.size": str(16 << 20)}
 
 
@@ -86,6 +85,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     slots = from_rows(spark, list(_slots(shortest_pack_first(histogram, capacity))), _SLOTS)
+    # Ranked in so many blocks, the n pieces of a length give no window much over √n rows.
+    blocks = math.isqrt(max(histogram.values(), default=1))
     ranked = with_preceding(
         pieces.select(F.struct("*").alias("piece"), "doc_id", "start", "length").withColumn(
             "one", F.lit(1).cast("long")
@@ -95,7 +96,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         into="rank",
         keys=["length"],
         order=["doc_id", "start"],
-        block=F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANK_BLOCKS)),
+        block=F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)),
     )
     place = F.coalesce("rank", F.lit(0)) - F.col("first_rank")
     return (

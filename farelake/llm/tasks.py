@@ -9,6 +9,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -38,7 +39,6 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-@lru_cache(maxsize=1)
 def _prepare(spark: SparkSession) -> None:
     """Ship the library, and keep Arrow batches small unless the session has its own limit.
 
@@ -46,18 +46,19 @@ def _prepare(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(SLAB_BYTES))
-    _ship_library(spark)
+    _ship_library(spark.sparkContext)
 
 
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, unless it was itself submitted as an archive."""
+@lru_cache(maxsize=1)
+def _ship_library(context: SparkContext) -> None:
+    """Send the library to the executors once, unless it was itself submitted as an archive."""
     if not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Scratch(spark, "library")
+    folder = Scratch(SparkSession.active(), "library")
     name = f"{_PACKAGE.name}-{folder.id}.zip"
     folder.create_file(name, content.getvalue())
-    spark.sparkContext.addPyFile(folder / name)
+    context.addPyFile(folder / name)

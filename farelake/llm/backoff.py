@@ -64,7 +64,8 @@ class StupidBackoff:
         parted by ASCII white space, with A to Z lower-cased.
 
         A null or wordless text has the log score 0 and no perplexity. Repeated rows are scored
-        each, and count for one another. Ids may be null, and other columns are ignored.
+        each, and count for one another. Ids may be null, and other columns are ignored. A very long
+        text is scored whole, in one task. An empty table gives no rows.
         """
         scored = _Corpus.of(docs, text, self.block_bytes)
         counted = scored if corpus is None else _Corpus.of(corpus, text, self.block_bytes)

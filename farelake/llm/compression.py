@@ -81,8 +81,8 @@ class CompressionClassifier:
     def score(self, docs: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
         """Add the probability that each whole text is good, in place of any column named `into`.
 
-        It depends on the text alone, so copies tie. A null or empty text scores as an ordinary
-        good one. Nothing is shuffled.
+        It depends on the text alone, so copies tie. A null or empty text scores as an ordinary good
+        one. Nothing is shuffled. An empty table gives no rows.
         """
         saved = F.aggregate(self._saved_bytes(or_empty(text)), F.lit(0.0), lambda a, b: a + b)
         gain = self._gain(saved / len(self.pairs), F.octet_length(or_empty(text)))

@@ -78,9 +78,10 @@ class MainTextExtractor:
     def extract(self, pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
         """Add the main text of each whole page, in place of any column named `into`.
 
-        Its blocks stand in page order, a blank line apart. One line break is a space, and two end
-        a block. A null or empty page, or one without main text, gives an empty text; broken markup
-        is read as far as it goes. Every row is handled on its own, and nothing is shuffled.
+        Its blocks stand in page order, a blank line apart. One line break is a space, and two end a
+        block. A null or empty page, or one without main text, gives an empty text; broken markup is
+        read as far as it goes. Every row is handled on its own, and nothing is shuffled. An empty
+        table gives no rows.
         """
         blocks = _described_blocks(html)
         main = F.filter(blocks, lambda block: _verdict(self.tree, block["features"]))

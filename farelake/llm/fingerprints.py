@@ -52,7 +52,7 @@ class Fingerprinter:
 
         Equal texts have equal fingerprints. That of a null or empty text is empty. A text that is
         too short or too uniform to elect a feature gives all its 8-byte windows instead. Every row
-        is handled on its own, and nothing is shuffled.
+        is handled on its own, and nothing is shuffled. An empty table gives no rows.
         """
 
         def fingerprint(texts: pa.Array) -> pa.Array:

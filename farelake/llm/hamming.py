@@ -30,8 +30,8 @@ class MultiIndex:
     (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
 
     With the defaults, sets of similarity 0.85 differ in 14 of 96 symbols on average, and in more
-    than the 31 allowed with a probability of 6 in a million. At 0.9 that is 1 in a billion, and
-    at 0.8 it is 1 in 700.
+    than the 31 allowed with a probability of 6 in a million. At 0.9 that is under 1 in a
+    billion, and at 0.8 it is 1 in 700.
     """
 
     chunks: int = 16

@@ -53,7 +53,8 @@ class NearDuplicates:
         """For each row its `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
         A component is named after its smallest id, which is the one kept. A row without an id has
-        no component and is kept. Other columns are ignored.
+        no component and is kept. Other columns are ignored. Texts of any length are compared whole,
+        and a similarity at the threshold links. An empty table gives no rows.
         """
         spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("long"), or_empty(text)).toDF("node", "text")

@@ -43,9 +43,9 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenize the documents and cut them after every `capacity` tokens.
 
-    A piece has `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian, 32 bits each).
-    A null or empty text is one piece of the end id alone. Repeated rows and rows without an id
-    are documents like any other, and other columns are ignored.
+    A piece has `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian, 32 bits each). A
+    null or empty text is one piece of the end id alone. Repeated rows and rows without an id are
+    documents like any other, and other columns are ignored. An empty table gives no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,7 +70,8 @@ def assess(
     Words are parted by ASCII white space, and lines without a word do not count.
 
     A null or empty text has only zero counts and fails the base rule. A measure that equals its
-    bound passes. Every row is judged on its own, and columns of the added names are replaced.
+    bound passes. Every row is judged on its own, and columns of the added names are replaced. An
+    empty table gives no rows.
     """
     return with_fields(docs, _assessment(or_empty(text), thresholds, stop_words))
 

@@ -64,8 +64,9 @@ def write_records(
     name only when it is whole, so a task that is run again does no harm. Executors open `path`
     with PyArrow, which knows HDFS, S3, GCS and mounted file systems.
 
-    A null or empty text is a record of the end id alone. Rows without an id come first, rows of
-    one id are ordered by their text, and repeats are all written. Other columns are ignored.
+    A null or empty text is a record of the end id alone. Rows without an id come first, rows of one
+    id are ordered by their text, and repeats are all written. Other columns are ignored. A text of
+    any length is one record, and an empty table gives an empty index and no shard.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)

@@ -33,7 +33,7 @@ def encode_documents(
     whether that gives the text back. Nothing is shuffled.
 
     A null or empty text has no ids. Every row is encoded on its own, whatever its other columns
-    hold, and columns of the added names are replaced.
+    hold, and columns of the added names are replaced. An empty table gives no rows.
     """
     model = Path(model_path).read_bytes()
     fields = "ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")

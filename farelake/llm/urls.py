@@ -159,7 +159,7 @@ def filter_urls(
 
     Adds the columns of `apply_rules` and `UrlModel.score`, in place of any of the same names. The
     model blocks above `threshold`, so ties and null or empty URLs are allowed. Repeated rows all
-    get the same verdict, and a URL of any length is read whole.
+    get the same verdict, and a URL of any length is read whole. An empty table gives no rows.
     """
     ruled = apply_rules(pages, rules, url)
     modelled = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)

@@ -11,6 +11,10 @@ is a table and is never held in one place. Scoring is four relational steps:
 Every word brings an n-gram of each order, so a row for each would make the shuffles many times
 the size of the corpus. Instead, a row holds all that one block has for one hash partition, as
 compressed columns. A frequent n-gram is thus one entry per block, and skews nothing.
+
+Blocks and partitions both grow in number with the corpus, and a row for every pair of them would
+grow with its square. So n-grams reach their partitions in passes, as in a radix sort: each adds
+up a bounded run of blocks and splits it by some more bits of the hash. Counts return the same way.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import each_bytes, run_bounds
@@ -47,12 +51,14 @@ class StupidBackoff:
     Each word that the context has to be shortened by, from `order - 1` or the start of the text,
     multiplies the score by `penalty`. Without context the score is the word's count, or one half
     if it has none, over one more than the number of words. A task works on blocks of documents
-    with about `block_bytes` of text.
+    with about `block_bytes` of text, and a pass splits what it has into at most 2**`bits_per_pass`
+    rows. With the defaults, 1 GB takes one pass, 256 GB two and 64 TB three, for the same scores.
     """
 
     order: int = 3
     penalty: float = 0.4
     block_bytes: int = 4 << 20
+    bits_per_pass: int = 8
 
     def score(
         self, docs: DataFrame, corpus: DataFrame | None = None, text: str = "text"
@@ -72,9 +78,9 @@ class StupidBackoff:
         partition_bits = (max(scored.n_blocks, counted.n_blocks) - 1).bit_length()
         job = _Job(self, partition_bits, counted.n_words, leave_own_out=corpus is None)
 
-        ngrams = job.exploded(scored)
-        counts = job.count_table(ngrams if corpus is None else job.exploded(counted))
-        scores = job.summed(scored, job.joined(ngrams, counts))
+        *earlier_passes, ngrams = job.partitioned(scored)
+        counts = job.count_table(ngrams if corpus is None else job.partitioned(counted)[-1])
+        scores = job.summed(scored, job.handed_back(job.joined(ngrams, counts), earlier_passes))
         return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
@@ -111,33 +117,20 @@ class _Job:
     corpus_words: int
     leave_own_out: bool
 
-    def exploded(self, corpus: _Corpus) -> DataFrame:
-        def explode(block: pa.Table) -> pa.Table:
-            ngrams, counts = np.unique(np.concatenate(self._keys(block)), return_counts=True)
-            partitions = (ngrams >> np.uint64(self._key_bits - self.partition_bits)).view(np.int64)
-            bounds = run_bounds(partitions)
-            parts = [slice(*part) for part in pairwise(bounds)]
-            return pa.table(
-                {
-                    "partition": partitions[bounds[:-1]],
-                    "block": pa.repeat(block["block"][0], len(parts)),
-                    "ngrams": pa.array((_pack_sorted(ngrams[part]) for part in parts), pa.binary()),
-                    "counts": pa.array((_pack(counts[part]) for part in parts), pa.binary()),
-                }
-            )
-
-        return corpus.rows.groupBy("block").applyInArrow(explode, _NGRAMS)
+    def partitioned(self, corpus: _Corpus) -> list[DataFrame]:
+        """The n-grams after each pass; the last has them in the count table's partitions."""
+        passes = [self._exploded(corpus)]
+        for depth, deeper in pairwise(self._depths):
+            passes.append(self._split_further(passes[-1], depth, deeper))
+        return passes
 
     def count_table(self, ngrams: DataFrame) -> DataFrame:
+        """One row per partition, with its distinct n-grams and their counts in the corpus."""
         # What occurs once is known to no other document, and need not be in the table.
         least = 2 if self.leave_own_out else 1
 
         def count(rows: pa.Table) -> pa.Table:
-            keys = np.concatenate(list(map(_unpack_sorted, each_bytes(rows["ngrams"]))))
-            counts = np.concatenate(list(map(_unpack, each_bytes(rows["counts"]))))
-            order = np.argsort(keys)
-            firsts = run_bounds(keys[order])[:-1]
-            keys, totals = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+            keys, totals = _added_up(rows)
             return pa.table(
                 {
                     "partition": rows["partition"][:1],
@@ -149,28 +142,34 @@ class _Job:
         return ngrams.groupBy("partition").applyInArrow(count, _COUNTS)
 
     def joined(self, ngrams: DataFrame, counts: DataFrame) -> DataFrame:
+        """For each row of n-grams, their counts in the table."""
+
         def join(rows: pa.Table, table: pa.Table) -> pa.Table:
             known = _unpack_sorted(next(each_bytes(table["ngrams"]), _NOTHING))
-            totals = _unpack(next(each_bytes(table["counts"]), _NOTHING))
-            # A last entry beyond all keys lets every search end within the table.
-            known, totals = np.append(known, ~np.uint64(0)), np.append(totals, np.uint64(0))
-            found = []
-            for keys in map(_unpack_sorted, each_bytes(rows["ngrams"])):
-                places = np.searchsorted(known, keys)
-                found.append(_pack(np.where(known[places] == keys, totals[places], 0)))
-            asked = rows.select(["partition", "block"])
-            return asked.append_column("counts", pa.array(found, pa.binary()))
+            return _looked_up(rows, known, _counts_in_order(table))
 
         partitions = ngrams.groupBy("partition").cogroup(counts.groupBy("partition"))
         return partitions.applyInArrow(join, _MATCHED)
 
+    def handed_back(self, matched: DataFrame, earlier_passes: list[DataFrame]) -> DataFrame:
+        """The counts for the rows of the first pass, from those for the rows of the last."""
+
+        def hand_back(rows: pa.Table, found: pa.Table) -> pa.Table:
+            return _looked_up(rows, _added_up(rows)[0], _counts_in_order(found))
+
+        for ngrams, (depth, deeper) in reversed(list(zip(earlier_passes, pairwise(self._depths)))):
+            answers = matched.withColumn("wider", F.shiftright("partition", deeper - depth))
+            runs = _by_run(ngrams, depth).cogroup(answers.groupBy("wider", "block"))
+            matched = runs.applyInArrow(hand_back, _MATCHED)
+        return matched
+
     def summed(self, corpus: _Corpus, matched: DataFrame) -> DataFrame:
+        """The score of each document, from the counts that were found for its block."""
+
         def score(block: pa.Table, found: pa.Table) -> pa.Table:
-            # The counts come without their n-grams, but in the order of those.
-            packed = [_NOTHING, *each_bytes(found.sort_by("partition")["counts"])]
             keys = self._keys(block)
             _, places = np.unique(np.concatenate(keys), return_inverse=True)
-            counts = np.concatenate(list(map(_unpack, packed))).view(np.int64)[places]
+            counts = _counts_in_order(found).view(np.int64)[places]
             by_document = np.split(counts, np.cumsum(list(map(len, keys)))[:-1])
             columns = zip(*map(self._score_document, keys, by_document))
             names = ["doc_id", "n_words", "log_score", "words_by_order"]
@@ -183,6 +182,41 @@ class _Job:
     def _key_bits(self) -> int:
         return min(64, _KEY_BITS + self.partition_bits)
 
+    @property
+    def _depths(self) -> list[int]:
+        """How many leading bits of a key name its partition after each pass."""
+        passes = math.ceil(self.partition_bits / self.model.bits_per_pass) or 1
+        return [self.partition_bits * done // passes for done in range(1, passes + 1)]
+
+    def _exploded(self, corpus: _Corpus) -> DataFrame:
+        def explode(block: pa.Table) -> pa.Table:
+            keys, counts = np.unique(np.concatenate(self._keys(block)), return_counts=True)
+            return self._by_partition(keys, counts, block["block"][0], self._depths[0])
+
+        return corpus.rows.groupBy("block").applyInArrow(explode, _NGRAMS)
+
+    def _split_further(self, ngrams: DataFrame, depth: int, deeper: int) -> DataFrame:
+        def split(rows: pa.Table) -> pa.Table:
+            return self._by_partition(*_added_up(rows), rows["run"][0], deeper)
+
+        return _by_run(ngrams, depth).applyInArrow(split, _NGRAMS)
+
+    def _by_partition(
+        self, keys: np.ndarray, counts: np.ndarray, block: pa.Scalar, depth: int
+    ) -> pa.Table:
+        """Sorted keys and their counts, as one row for each value of their first `depth` bits."""
+        partitions = (keys >> np.uint64(self._key_bits - depth)).view(np.int64)
+        bounds = run_bounds(partitions)
+        parts = [slice(*part) for part in pairwise(bounds)]
+        return pa.table(
+            {
+                "partition": partitions[bounds[:-1]],
+                "block": pa.repeat(block, len(parts)),
+                "ngrams": pa.array((_pack_sorted(keys[part]) for part in parts), pa.binary()),
+                "counts": pa.array((_pack(counts[part]) for part in parts), pa.binary()),
+            }
+        )
+
     def _keys(self, block: pa.Table) -> list[np.ndarray]:
         """For each document, order by order, the key of the n-gram that ends at each word.
 
@@ -219,6 +253,38 @@ class _Job:
         return n_words, float(log_score), np.bincount(matched, minlength=order + 1).tolist()
 
 
+def _by_run(ngrams: DataFrame, depth: int) -> GroupedData:
+    """Grouped by partition and by `run` of 2**depth blocks, which is named after its first."""
+    run = F.shiftleft(F.shiftright("block", depth), depth)
+    return ngrams.withColumn("run", run).groupBy("partition", "run")
+
+
+def _added_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some rows in ascending order, and the total count of each."""
+    keys = np.concatenate(list(map(_unpack_sorted, each_bytes(rows["ngrams"]))))
+    counts = np.concatenate(list(map(_unpack, each_bytes(rows["counts"]))))
+    order = np.argsort(keys)
+    firsts = run_bounds(keys[order])[:-1]
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _looked_up(rows: pa.Table, known: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """For each row, the total of each of its n-grams, or 0 where that is not among `known`."""
+    # A last entry beyond all keys lets every search end within the table.
+    known, totals = np.append(known, ~np.uint64(0)), np.append(totals, np.uint64(0))
+    found = []
+    for keys in map(_unpack_sorted, each_bytes(rows["ngrams"])):
+        places = np.searchsorted(known, keys)
+        found.append(_pack(np.where(known[places] == keys, totals[places], 0)))
+    return rows.select(["partition", "block"]).append_column("counts", pa.array(found, pa.binary()))
+
+
+def _counts_in_order(rows: pa.Table) -> np.ndarray:
+    """Counts travel without their n-grams, but partition by partition in the order of those."""
+    packed = [_NOTHING, *each_bytes(rows.sort_by("partition")["counts"])]
+    return np.concatenate(list(map(_unpack, packed)))
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """64-bit integers, with their first bytes compressed together, then their second ones."""
     stream = zstandard.ZstdCompressor(1).compressobj(numbers.nbytes)

@@ -48,6 +48,21 @@ def test_many_blocks_and_partitions(docs_of, order):
     assert log_scores(scores) == pytest.approx(list(brute_force(texts, order=order)))
 
 
+@pytest.mark.parametrize("bits_per_pass", [2, 3])
+def test_several_passes_give_the_same_scores(docs_of, bits_per_pass):
+    texts = [edited(prose(60), seed % 30, seed) for seed in range(60)] + ["the " * 500, "", None]
+    model = StupidBackoff(block_bytes=1_000, bits_per_pass=bits_per_pass)
+    assert log_scores(model.score(docs_of(*texts))) == pytest.approx(list(brute_force(texts)))
+
+
+def test_several_passes_over_corpora_of_unequal_size(docs_of):
+    many, few = [edited(prose(60), seed % 30, seed) for seed in range(60)], [prose(70), "", "new"]
+    model = StupidBackoff(block_bytes=1_000, bits_per_pass=3)
+    for texts, corpus in ((few, many), (many, few)):
+        scores = model.score(docs_of(*texts), docs_of(*corpus))
+        assert log_scores(scores) == pytest.approx(list(brute_force(texts, corpus)))
+
+
 def test_scoring_by_another_corpus(docs_of):
     corpus, texts = ["a b c d", "x b c e"], ["a b c e", "A b d new"]
     rows = StupidBackoff().score(docs_of(*texts), docs_of(*corpus)).sort("doc_id").collect()

@@ -38,6 +38,8 @@ _LENGTH, _CHECKSUM, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Str
 # The constant with which record and log formats commonly mask their checksums.
 _MASK_DELTA = 0xA282EAD8
 _BUFFER_BYTES = 1 << 20
+# Shards also part at so many first characters of a text, which splits the rows of a frequent id.
+_SHARD_KEY_CHARS = 32
 
 _INDEX = "doc_id long, shard long, offset long, start long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -72,10 +74,10 @@ def write_records(
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(path)
-    uri = folder.uri()
+    uri, opening = folder.uri(), F.substring("text", 1, _SHARD_KEY_CHARS)
     ordered = (
         docs.select(F.col("doc_id").cast("long"), or_empty(text).alias("text"))
-        .repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
+        .repartitionByRange(shards or shuffle_partitions(spark), "doc_id", opening)
         .sortWithinPartitions("doc_id", "text")
     )
     with Scratch(spark, "records") as scratch:

@@ -38,6 +38,16 @@ def test_odd_rows_lie_in_the_files_in_order(spark, odd_docs, tmp_path, plain_ids
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows] == expected
 
 
+def test_the_rows_of_one_id_are_spread_over_the_shards(spark, docs_of, tmp_path, plain_ids):
+    texts = [prose(20, seed) for seed in range(200)]
+    docs = docs_of(*texts).selectExpr("bigint(NULL) AS doc_id", "text")
+    write_records(docs, queries.byte_tokenizer(), str(tmp_path), shards=4)
+    sizes = [shard.stat().st_size for shard in tmp_path.glob("records/shard-*")]
+    assert max(sizes) < sum(sizes) / 3
+    found = [np.frombuffer(row.ids, "<u4") for row in read_records(spark, str(tmp_path)).collect()]
+    assert [ids.tolist() for ids in found] == list(map(plain_ids, sorted(texts)))
+
+
 def test_a_seed_fixes_a_shuffled_order(spark, docs_of, tmp_path):
     path = str(tmp_path)
     write_records(docs_of(*(prose(n) for n in range(50))), queries.byte_tokenizer(), path)

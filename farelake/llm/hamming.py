@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -30,8 +31,8 @@ class MultiIndex:
     (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
 
     With the defaults, sets of similarity 0.85 differ in 14 of 96 symbols on average, and in more
-    than the 31 allowed with a probability of 6 in a million. At 0.9 that is under 1 in a
-    billion, and at 0.8 it is 1 in 700.
+    than the 31 allowed with a probability of 6 in a million. Less similar sets need more and
+    shorter chunks, which `for_similarity` works out.
     """
 
     chunks: int = 16
@@ -44,11 +45,35 @@ class MultiIndex:
         if self.bits > 16 or self.symbols * self.bits > 63 or not 0 <= self.errors < self.symbols:
             raise ValueError("a chunk has at most 63 bits, 16 to a symbol, and fewer errors")
 
+    @classmethod
+    def for_similarity(
+        cls, similarity: float, miss_rate: float = 1e-5, length: int = 96
+    ) -> MultiIndex:
+        """The layout of up to `length` symbols with the longest keys that meets `miss_rate`.
+
+        Shorter keys are shared by more signatures, so a low similarity costs more comparisons.
+        """
+        for symbols in range(cls.symbols, cls.errors, -1):
+            index = cls(length // symbols, symbols, bits=min(16, 63 // symbols))
+            if index.miss_rate(similarity) <= miss_rate:
+                return index
+        raise ValueError(f"{length} symbols are too few to find sets of similarity {similarity}")
+
     @property
     def max_distance(self) -> int:
         """The greatest distance at which two signatures are certain to share a key."""
         return self.chunks * (self.errors + 1) - 1
 
+    def miss_rate(self, similarity: float) -> float:
+        """The probability that two sets of this similarity lie beyond `max_distance`."""
+        if not 0 <= similarity <= 1:
+            raise ValueError("a similarity lies between 0 and 1")
+        length, differs = self.chunks * self.symbols, (1 - similarity) * (1 - 2.0**-self.bits)
+        return sum(
+            math.comb(length, distance) * differs**distance * (1 - differs) ** (length - distance)
+            for distance in range(self.max_distance + 1, length + 1)
+        )
+
     def sign(self, elements: np.ndarray) -> np.ndarray:
         """The signature of a set of 64-bit hashes, as one integer per chunk."""
         halves = (elements >> np.uint64(32)).astype(np.uint32)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ class NearDuplicates:
 
     1. One scan gives each document a MinHash signature and a digest of its set.
     2. Documents with equal sets are linked to the first of them, which alone goes on.
-    3. The Hamming join of `index` finds the neighbourhoods of close signatures.
+    3. The Hamming join of `index` finds the neighbourhoods of close signatures. Unless one is
+       given, it is laid out to miss under one in 100,000 pairs that just reach `percent`.
     4. Only documents in a neighbourhood are read again, and pairs with close signatures are
        confirmed on their full sets, in blocks of about `block_rows` rows or `block_shingles`.
 
@@ -45,7 +47,7 @@ class NearDuplicates:
 
     percent: int = 80
     words: int = 5
-    index: MultiIndex = MultiIndex()
+    index: MultiIndex | None = None
     block_rows: int = 128
     block_shingles: int = 1_000_000
 
@@ -69,7 +71,7 @@ class NearDuplicates:
             )
             copies = linkable.join(firsts, "digest").where("node != root").select("node", "root")
             signed = firsts.selectExpr("root AS node", "signature")
-            links = self._confirm(texts, self.index.neighbourhoods(signed, scratch), scratch)
+            links = self._confirm(texts, self._index.neighbourhoods(signed, scratch), scratch)
             component = F.coalesce("root", "node")
             return Scratch(spark, "components").keep(
                 sketches.join(components(links.union(copies), scratch), "node", "left").select(
@@ -104,6 +106,10 @@ class NearDuplicates:
         hashes = np.sort(ngram_hashes(words, min(self.words, len(words))))
         return hashes[run_bounds(hashes)[:-1]]
 
+    @cached_property
+    def _index(self) -> MultiIndex:
+        return self.index or MultiIndex.for_similarity(self.percent / 100)
+
     def _confirm(self, texts: DataFrame, neighbourhoods: DataFrame, scratch: Scratch) -> DataFrame:
         expand = arrow_call(self._expand, "shingles array<long>, signature array<long>", "text")
         candidates = store(scratch, neighbourhoods.withColumnRenamed("root", "group"))
@@ -135,17 +141,17 @@ class NearDuplicates:
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
         sets = map(self.shingles, each_bytes(texts))
-        rows = [(len(s), xxh3_128_digest(s.tobytes()), self.index.sign(s)) for s in sets]
+        rows = [(len(s), xxh3_128_digest(s.tobytes()), self._index.sign(s)) for s in sets]
         fields = {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": _LONGS}
         return pa.array(rows, pa.struct(fields))
 
     def _expand(self, texts: pa.Array) -> pa.Array:
         sets = map(self.shingles, each_bytes(texts))
-        rows = [(hashes.view(np.int64), self.index.sign(hashes)) for hashes in sets]
+        rows = [(hashes.view(np.int64), self._index.sign(hashes)) for hashes in sets]
         return pa.array(rows, pa.struct({"shingles": _LONGS, "signature": _LONGS}))
 
     def _pair_test(self, rows: pa.Table) -> PairTest:
-        is_close = self.index.pair_test(rows)
+        is_close = self._index.pair_test(rows)
         sets = [row.values.to_numpy() for row in rows["shingles"]]
         sizes = np.array(list(map(len, sets)))
 

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farelake.llm import duckdb_sql, queries
@@ -24,11 +25,11 @@ def smallest_reached(nodes, links):
     return roots
 
 
-def brute_force(texts):
+def brute_force(texts, percent=85):
     words = [text.lower().split() for text in texts]
     sets = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for w in words]
     pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= 85 * len(a | b)]
+    links = [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
     return smallest_reached(range(len(sets)), links)
 
 
@@ -60,7 +61,37 @@ def test_groups_far_larger_than_a_block_lose_no_link(spark, docs_of):
         assert found(operator, docs_of(*texts)) == brute_force(texts)
 
 
-@pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(chunks=3, symbols=7, bits=9, errors=2)])
+@pytest.mark.parametrize("percent", [60, 80])
+def test_pairs_that_just_reach_a_lower_threshold_are_linked(docs_of, percent):
+    originals = [prose(104, seed).split() for seed in range(60)]
+    texts = [" ".join(words) for words in originals]
+    texts += [" ".join(words[: percent + 4 - n % 2]) for n, words in enumerate(originals)]
+    assert found(NearDuplicates(percent), docs_of(*texts)) == brute_force(texts, percent)
+
+
+def test_the_layout_follows_the_similarity():
+    assert MultiIndex.for_similarity(0.85) == MultiIndex.for_similarity(1.0) == MultiIndex()
+    assert MultiIndex().miss_rate(0.8) == pytest.approx(1 / 700, rel=0.1)
+    for similarity in (0.2, 0.5, 0.7, 0.8):
+        assert MultiIndex.for_similarity(similarity).miss_rate(similarity) <= 1e-5
+    for similarity in (0.05, 1.5):
+        with pytest.raises(ValueError):
+            MultiIndex.for_similarity(similarity)
+
+
+def test_signatures_of_sets_at_the_threshold_lie_within_the_distance():
+    index, rng, signatures = MultiIndex.for_similarity(0.8), np.random.default_rng(0), []
+    for _ in range(10_000):
+        hashes = rng.integers(2**64, size=100, dtype=np.uint64)
+        signatures += [index.sign(hashes[:90]), index.sign(hashes[10:])]
+    left = np.arange(0, len(signatures), 2)
+    assert index.pair_test(pa.table({"signature": signatures}))(left, left + 1).all()
+
+
+@pytest.mark.parametrize(
+    "index",
+    [MultiIndex(), MultiIndex.for_similarity(0.8), MultiIndex(3, symbols=7, bits=9, errors=2)],
+)
 def test_the_join_finds_signatures_up_to_the_distance_and_no_further(spark, frame, index):
     rng, rows = np.random.default_rng(0), []
     for pair in range(60):

@@ -39,6 +39,9 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category|\w+-with|\w+-has)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The parser raises an error for a number of thousands of digits. Eight are beyond all characters.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 # More than a half, so that an article in two equal sections beats each of them.
 _CREDIT_TO_PARENT = 0.6
 
@@ -60,7 +63,7 @@ class Block(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed."""
     page = _Page()
-    page.feed(html)
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     return page.blocks()
 
@@ -114,6 +117,7 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
+            self._handle_stray_endtag(tag)
             return
         while True:
             element = self._open[-1]
@@ -136,10 +140,17 @@ class _Page(HTMLParser):
 
     def close(self) -> None:
         # What is still unread is text, or else a tag or comment that the page's end has cut off.
-        if not self.rawdata.startswith("<"):
+        if not _MARKUP_START.match(self.rawdata):
             super().close()
         self._end_block()
 
+    def _handle_stray_endtag(self, tag: str) -> None:
+        """Browsers read `</br>` as a line break, and a `</p>` alone as an empty paragraph."""
+        if tag == "br":
+            self.handle_starttag(tag, [])
+        elif tag == "p" and not self._open[-1].unseen:
+            self._end_block()
+
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         unseen = parent.unseen or tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)

@@ -77,8 +77,11 @@ def test_a_tree_can_learn_from_the_neighbours_alone(frame):
         ("<![odd[ x ]]><p>a < b</p></div></span><p>cut off <a hre", ["a < b", "cut off"]),
         ("<p>ends with &amp", ["ends with &"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"<p title='&#{'9' * 5_000};'>&#{'9' * 5_000}; &#{'0' * 5_000}65;", ["\ufffd A"]),
+        ("<div>one</br>line</p>two</div>", ["one line", "two"]),
+        ("<p>ends with <", ["ends with <"]),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_blocks(page, blocks):
     assert [block.text for block in text_blocks(page)] == blocks

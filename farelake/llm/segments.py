@@ -34,7 +34,7 @@ class SegmentMemo:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; a null or empty text has none."""
+        """The ids of each text; a null or empty one has none, and broken UTF-8 reads as U+FFFD."""
         data, text_bounds = joined_bytes(texts)
         is_bound = np.append(self._cuts(data), True)
         # Before the last byte of a text, looking ahead has seen the next text.
@@ -60,15 +60,16 @@ class SegmentMemo:
         lacking = np.flatnonzero(places < 0)
         places[lacking] = len(self._segments) + np.arange(len(lacking))
         new = distinct.take(lacking)
-        texts = new.cast(pa.large_string())
-        ids = [
-            pa.array(self._encode(texts.slice(first, _SEGMENTS_PER_CALL).to_pylist()), _IDS)
-            for first in range(0, len(texts), _SEGMENTS_PER_CALL)
-        ]
+        firsts = range(0, len(new), _SEGMENTS_PER_CALL)
+        ids = [self._ids_of(new.slice(first, _SEGMENTS_PER_CALL)) for first in firsts]
         self._segments = pa.concat_arrays([self._segments, new])
         self._ids = pa.concat_arrays([self._ids, *ids])
         pa.default_memory_pool().release_unused()
         return places
 
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        texts = [segment.decode(errors="replace") for segment in segments.to_pylist()]
+        return pa.array(self._encode(texts), _IDS)
+
     def _forget(self) -> None:
         self._segments, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)

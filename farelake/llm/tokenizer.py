@@ -33,7 +33,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 class DocumentTokenizer:
     """Encodes texts without special tokens, and closes each with `end_id`.
 
-    It holds the vocabulary itself, so executors need no access to the file.
+    It holds the vocabulary itself, so executors need no access to the file. Bytes that are not
+    UTF-8, which Spark lets a text have, are read as U+FFFD.
     """
 
     definition: str = field(repr=False)

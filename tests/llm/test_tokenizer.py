@@ -27,6 +27,15 @@ def test_ids_are_those_of_whole_texts(plain_ids, texts):
     assert encoded(TOKENIZER, texts) == list(map(plain_ids, texts))
 
 
+# Texts that are corrupted on purpose, by stray bytes and characters that are cut short.
+@settings(deadline=None, database=None)
+@given(parts=st.lists(st.sampled_from([b"it", b" ", b"\n", b".", b"\xff", b"\xc3", b"\xe6\xbc"])))
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(plain_ids, parts):
+    text = b"".join(parts)
+    ids, _ = TOKENIZER.encode(pa.array([text]).view(pa.string()))
+    assert ids.tolist() == plain_ids(text.decode(errors="replace"))
+
+
 def test_tokenizers_with_other_splitting_get_whole_texts():
     with_prefix = json.loads(TOKENIZER.definition)
     with_prefix["pre_tokenizer"]["add_prefix_space"] = True

@@ -103,7 +103,9 @@ class _Corpus:
             F.sum(F.octet_length("text") + 64), F.sum(F.regexp_count("text", F.lit(WORD)))
         ).first()
         n_blocks = math.ceil((size or 1) / block_bytes)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
+        # The input partition parts the repeats of one row, and is the same when a task runs again.
+        scattered = F.xxhash64("doc_id", "text", F.spark_partition_id())
+        block = F.pmod(scattered, F.lit(n_blocks)).alias("block")
         rows = docs.select(block, "doc_id", arrow_call(compress, "binary", "text").alias("text"))
         return cls(rows, n_blocks, n_words or 0)
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from farelake.llm import queries
-from farelake.llm.backoff import StupidBackoff
+from farelake.llm.backoff import StupidBackoff, _Corpus
 from tests.llm.samples import ODD_ROWS, edited, prose
 
 
@@ -80,6 +80,15 @@ def test_texts_and_ngrams_are_each_shuffled_once(docs_of):
     assert final_plan.count("ReusedExchange") == 2
 
 
+def test_the_repeats_of_one_row_are_spread_over_the_blocks(spark):
+    text = prose(20)
+    docs = spark.range(0, 200, 1, 20).selectExpr("bigint(NULL) AS doc_id", f"'{text}' AS text")
+    sizes = dict(_Corpus.of(docs, "text", 2_000).rows.groupBy("block").count().collect())
+    assert max(sizes.values()) <= 50
+    scores = StupidBackoff(block_bytes=2_000).score(docs)
+    assert log_scores(scores) == pytest.approx(list(brute_force([text] * 200)))
+
+
 def test_odd_rows(odd_docs, docs_of):
     rows = StupidBackoff(block_bytes=10_000).score(odd_docs).collect()
     expected = brute_force([text for _, text in ODD_ROWS])

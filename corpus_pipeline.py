@@ -3,40 +3,57 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written to the shared checkpoint folder and read again, so a lost executor never makes
 an earlier stage run again. The filters return the columns that they were given, whatever those
-are called and whether or not they hold nulls, and an empty table stays empty throughout.
+are called and whether or not they hold nulls. Every stage reads texts of any length whole, and an
+empty table stays empty throughout.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.llm import queries
 from farelake.llm.near_duplicates import NearDuplicates
-from farelake.llm.packing import cut_documents, pack
+from farelake.llm.packing import assemble_sequences, cut_documents, pack
 from farelake.llm.quality_rules import keep_passing
+from farelake.session import build_session
+from farelake.sources.parquet import write_parquet
 from farelake.storage import Scratch
 
 
 def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the compression classifier takes for good.
 
-    Copies share their score. A null or empty text gives no evidence and is left to the rules.
+    Copies and repeated rows share their score, and a score at the threshold stays. A null or empty
+    text gives no evidence and is left to the rules.
     """
     return queries.quality_classifier(docs, sf_dir).keep_good(docs, queries.LEAST_QUALITY)
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass all quality rules, which a null or empty text does not."""
+    """The documents that pass all quality rules, which a null or empty text does not.
+
+    Repeated rows pass or fail together, and a measure that equals its bound passes.
+    """
     return keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, one row with the smallest id; rows without an id all stay."""
+    """Of each group of near copies, one row with the smallest id; a similarity of 0.8 links.
+
+    Rows without an id all stay, and so do null or empty texts. Of rows that share an id, one stays.
+    """
     return NearDuplicates().drop_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids, each with its place in a sequence."""
+    """The pieces of all documents with their token ids, each with its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id are all packed,
+    and other columns are left behind.
+    """
     pieces = cut_documents(docs, queries.byte_tokenizer(), queries.SEQUENCE_LENGTH)
     return pack(pieces, queries.SEQUENCE_LENGTH)
 
@@ -56,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the padded training sequences of a data folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and their labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or build_session("corpus"), args.data)
+    write_parquet(assemble_sequences(pieces, queries.SEQUENCE_LENGTH), args.output)
+
+
+if __name__ == "__main__":
+    main()

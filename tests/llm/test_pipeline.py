@@ -1,12 +1,16 @@
 """Each stage's decisions take effect on what the next one gets."""
 
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from farelake.llm import queries
 from farelake.storage import Scratch
-from tests.llm.samples import ODD_ROWS
+from tests.llm.samples import ODD_ROWS, prose
 
 
 def test_the_sample_corpus_stage_by_stage(spark, data_dir, corpus, plain_ids):
@@ -27,11 +31,46 @@ def test_the_sample_corpus_stage_by_stage(spark, data_dir, corpus, plain_ids):
     assert docs.selectExpr("sum(length)", "sum(length(ids))").first() == (n_tokens, 4 * n_tokens)
 
 
-def run_on(docs, folder):
+def data_folder(docs, folder):
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = {"doc_id": [6, 4, None], "quality": [1, None, 0]}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
-    return corpus_pipeline.run(docs.sparkSession, str(folder))
+    return str(folder)
+
+
+def run_on(docs, folder):
+    return corpus_pipeline.run(docs.sparkSession, data_folder(docs, folder))
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("quality_classifier", []), ("quality_rules", [1, 2, 3, 4, 5]), ("near_duplicates", [6, 7])],
+)
+def test_each_filter_on_odd_rows(spark, odd_docs, tmp_path, name, dropped):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, data_folder(odd_docs, tmp_path))
+    before, after = Counter(odd_docs.collect()), Counter(kept.collect())
+    assert kept.columns == odd_docs.columns
+    assert after <= before
+    assert sorted(row.doc_id for row in (before - after).elements()) == dropped
+
+
+def test_packing_on_odd_rows(spark, odd_docs, tmp_path, plain_ids):
+    expected = Counter()
+    for doc_id, text in ODD_ROWS:
+        expected[doc_id] += len(plain_ids(text))
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, str(tmp_path))
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected
+
+
+def test_the_command_writes_padded_sequences(spark, frame, tmp_path, plain_ids):
+    # Made up, and corrupted on purpose by a byte that is not UTF-8.
+    text = prose(60).encode() + b" \xff"
+    docs = frame("doc_id long, text binary", (1, text), (2, text))
+    data = data_folder(docs.selectExpr("doc_id", "string(text) AS text"), tmp_path)
+    corpus_pipeline.main(["--data", data, "--output", str(tmp_path / "sequences")])
+    (sequence,) = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    ids = plain_ids(text.decode(errors="replace"))
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [0] * (1024 - len(ids))
 
 
 def test_odd_rows(odd_docs, tmp_path, plain_ids):

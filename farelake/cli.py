@@ -6,7 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,7 @@ from farelake.queries import QUERIES
 from farelake.schemas import DELIVERED_RIDE
 from farelake.session import build_session
 from farelake.sources.catalog import create_database, database_of
+from farelake.sources.local import from_rows
 from farelake.sources.parquet import write_parquet
 from farelake.streaming import jobs
 from farelake.streaming.stream import FileStream
@@ -46,6 +47,7 @@ _OPTIONS = {
     "landing": {"help": "folder in which Parquet files land"},
     "every": {"help": "time between batches, such as '1 minute'; by default run until caught up"},
     "as-of": {"help": "a version number, or a time in ISO 8601"},
+    "days": {"help": "keep the versions that were current in so many past days", "type": float},
     "overwrite": {"help": "replace the copies of an earlier run", "action": "store_true"},
     "set": {"help": "assignments, each as column=SQL expression", "nargs": "+"},
     "where": {"help": "a SQL condition; null counts as false"},
@@ -164,6 +166,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     _table(spark, args).compact()
 
 
+def expire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give up a table's old versions, and list the folders that may now be removed."""
+    expiry = _table(spark, args).expire(timedelta(days=args.days))
+    return from_rows(spark, [(folder,) for folder in expiry.left_folders], "folder string")
+
+
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the bronze, silver and gold datasets, and show how they reconcile."""
     medallion = Medallion(spark, args.database, [args.rides], args.zones)
@@ -259,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_for_table(show, optional="as-of output")
     add_for_table(restore, "as-of")
     add_for_table(compact)
+    add_for_table(expire, "days output")
     add(refresh, "rides zones database", "datasets run-id output")
     add(admit, "deliveries path")
     add(apply_deliveries, "rides deliveries path", "output")

@@ -40,5 +40,9 @@ class VersionNotFound(LookupError):
     """The table has no such version, or no version at all."""
 
 
+class VersionExpired(VersionNotFound):
+    """The table had this version, but no longer keeps its rows."""
+
+
 class ConcurrentWrite(RuntimeError):
     """Another writer published first. Nothing was changed, and the write can be repeated."""

@@ -93,9 +93,11 @@ class NewFolder(Folder):
         self.id = unique_id()
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{self.id}")
 
-    def discard(self) -> None:
-        """Remove the folder with all that was written to it."""
-        self._files.delete(self._to_path(self.path), True)
+    def discard(self, below: str = "") -> None:
+        """Remove the folder, or one of its subfolders, with all that was written to it."""
+        if ".." in below.split("/"):
+            raise ValueError(f"{below} is not a subfolder")
+        self._files.delete(self._to_path(self / below), True)
 
     def __enter__(self):
         return self

@@ -178,3 +178,13 @@ UNION ALL SELECT unnest([4, 5]), false, NULL, NULL, NULL, NULL, NULL
 UNION ALL SELECT 6, true, 0, 20, 0, total, crowded FROM anew
 UNION ALL SELECT 7, true, 1, 20, 0, 2 * total, 2 * crowded FROM anew
 """
+
+TABLE_EXPIRE_VERSIONS = f"""
+WITH trips AS ({TABLE_APPEND})
+SELECT 2::BIGINT AS table_version, true AS readable, count(*) AS row_count,
+       sum(total_amount) AS total_amount
+FROM trips
+UNION ALL
+SELECT 3, true, count(*), sum(total_amount) FROM trips WHERE (total_amount <= 0) IS NOT TRUE
+UNION ALL SELECT unnest([0, 1]), false, NULL, NULL
+"""

@@ -8,11 +8,15 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import ConcurrentWrite, VersionNotFound
 from farelake.storage import Folder
 
+# An empty file in this subfolder says that all versions before its number have expired.
+_KEPT_FROM = "_kept_from"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -131,6 +135,22 @@ class History:
                 f"another writer published version {version.number} of {self._table_path}"
             ) from None
 
+    def first_kept(self) -> int:
+        """The number of the oldest version that has not expired."""
+        return max(map(int, self._folder.names(_KEPT_FROM)), default=0)
+
+    def keep_from(self, number: int) -> None:
+        """Let all earlier versions expire. Their entries stay, and none ever comes back."""
+        if number > self.first_kept():
+            self._folder.create_file(f"{_KEPT_FROM}/{number}", b"")
+
+    def released_slices(self) -> set[str]:
+        """The slices that only expired versions list."""
+        reader = self._folder.spark.read.schema("number bigint, slices array<string>")
+        uses = reader.json(self._folder.path).select("number", F.explode("slices").alias("slice"))
+        last_uses = uses.groupBy("slice").agg(F.max("number").alias("number"))
+        return {use.slice for use in last_uses.where(F.col("number") < self.first_kept()).collect()}
+
     def rows(self) -> DataFrame:
         """One audit row per version."""
         schema = (

@@ -10,13 +10,13 @@ from collections import Counter
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import astuple
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.errors import RuleViolation, SchemaMismatch, VersionNotFound
+from farelake.errors import RuleViolation, SchemaMismatch, VersionExpired, VersionNotFound
 from farelake.functions.times import utc, utc_date
 from farelake.operators.joins import join_null_safe
 from farelake.operators.placement import dedicate_tasks, split_batches
@@ -39,6 +39,7 @@ __all__ = [
     "table_delete",
     "table_drop_recreate",
     "table_enforce_check",
+    "table_expire_versions",
     "table_format_comparison",
     "table_history",
     "table_merge",
@@ -315,6 +316,29 @@ def table_drop_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, report, schema)
 
 
+def table_expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of four versions can still be read under a week's retention, and the bytes it frees."""
+    times = map(utc, ["2025-02-01", "2025-02-02", "2025-02-03", "2025-02-12", "2025-02-13"])
+    table = trips_table(spark, data_dir, clock=lambda: next(times))
+    table.overwrite(read_feed(spark, data_dir, "green_trips"))
+    table.append(read_feed(spark, data_dir, "green_appends"))
+    delete_refunds(table)
+    expiry = table.expire(timedelta(days=7))
+
+    report = []
+    for number in range(table.version().number + 1):
+        try:
+            totals = table.read(number).selectExpr("count(*)", "sum(total_amount)").first()
+            report.append((number, True, *totals, expiry.freed_bytes))
+        except VersionExpired:
+            report.append((number, False, None, None, expiry.freed_bytes))
+    schema = (
+        "table_version bigint, readable boolean, row_count bigint, total_amount double,"
+        " freed_bytes bigint"
+    )
+    return from_rows(spark, report, schema)
+
+
 def table_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and storage of the same work on a plain Parquet folder and on a versioned table."""
     feeds = (read_feed(spark, data_dir, feed) for feed in ("green_trips", "green_changes"))

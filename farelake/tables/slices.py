@@ -25,7 +25,7 @@ from farelake.schemas import BIGINT, STRING, TIMESTAMP, declare, pick
 from farelake.session import WRITE_SETTINGS, scoped_settings
 from farelake.sources.local import from_rows
 from farelake.sources.parquet import partition_value
-from farelake.storage import NewFolder
+from farelake.storage import Folder, NewFolder
 from farelake.tables.history import Version
 
 WRITE = "_write"
@@ -148,13 +148,18 @@ def write_slices(
     violations = {check.name: found[f"check {check.name}"] for check in checks}
     if any(violations.values()):
         raise RuleViolation(found["rows"], {name: n for name, n in violations.items() if n})
-
-    written = set()
-    for entry in folder.names():
-        name = f"{folder.id}/{partition_value(entry)}"
-        values = map(partition_value, folder.names(entry)) if version.partition_by else [None]
-        written.update(name if value is None else f"{name}/{value}" for value in values)
-    return written, found["rows"]
+    return set(slice_folders(folder, bool(version.partition_by))), found["rows"]
+
+
+def slice_folders(write: Folder, may_be_partitioned: bool = True) -> dict[str, str]:
+    """The slices that lie in the folder of a write, each with its subfolder there."""
+    write_id, found = write.path.rpartition("=")[2], {}
+    for chunk in write.names():
+        entries = write.names(chunk) if may_be_partitioned else []
+        for below in [f"{chunk}/{entry}" for entry in entries if "=" in entry] or [chunk]:
+            values = filter(None, map(partition_value, below.split("/")))
+            found["/".join([write_id, *values])] = below
+    return found
 
 
 def _checks_of(version: Version) -> list[Rule]:

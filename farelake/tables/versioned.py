@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
-from farelake.errors import ConcurrentWrite, SchemaMismatch, Stopped, VersionNotFound, WriteRefused
+from farelake.errors import (
+    ConcurrentWrite,
+    SchemaMismatch,
+    Stopped,
+    VersionExpired,
+    VersionNotFound,
+    WriteRefused,
+)
 from farelake.functions.text import quote_text
 from farelake.operators.changes import (
     REPLACES,
@@ -28,7 +36,7 @@ from farelake.operators.merge import Merge
 from farelake.operators.placement import dedicate_tasks
 from farelake.operators.quality import Rule, screen
 from farelake.sources.local import from_tuples
-from farelake.storage import NewFolder, Scratch
+from farelake.storage import Folder, NewFolder, Scratch
 from farelake.tables import slices, views
 from farelake.tables.history import Batch, Effect, History, Version
 from farelake.tables.slices import SLICE
@@ -43,6 +51,13 @@ _LOADS = {"create", "overwrite", "append", "insert", "replace partition"}
 Audit = Callable[[DataFrame], None]
 
 
+class Expiry(NamedTuple):
+    """The bytes that an expiry removed, and the unneeded folders that it had to leave."""
+
+    freed_bytes: int
+    left_folders: list[str]
+
+
 def stop_before_publishing(rows: DataFrame) -> None:
     """An audit that lets nothing through, for dry runs and recovery drills."""
     raise Stopped("the rows are written but not published")
@@ -56,7 +71,7 @@ class VersionedTable:
     rows are rewritten. The table expects one writer at a time; readers are never blocked.
 
     Args:
-        clock: gives the commit time of each version.
+        clock: gives the commit time of each version, and the time of an expiry.
         audit: is shown the table as a write would leave it, and may raise to prevent that.
         tasks_per_chunk: fewer make a change cheaper and the history entries longer.
     """
@@ -78,6 +93,7 @@ class VersionedTable:
         self._clock = clock
         self._audit = audit
         self._tasks_per_chunk = tasks_per_chunk
+        self._own_writes: dict[str, NewFolder] = {}
 
     # Reading
 
@@ -93,10 +109,13 @@ class VersionedTable:
     def version(self, as_of: int | datetime | None = None) -> Version:
         """The latest version, the one of a number, or the one that was current at a time."""
         if isinstance(as_of, datetime):
-            return self._history.at(as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC))
-        version = self._history.latest() if as_of is None else self._history.get(as_of)
+            version = self._history.at(as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC))
+        else:
+            version = self._history.latest() if as_of is None else self._history.get(as_of)
         if version is None:
             raise VersionNotFound(f"nothing is published at {self.path}")
+        if as_of is not None and version.number < self._history.first_kept():
+            raise VersionExpired(f"version {version.number} of {self.path} has expired")
         return version
 
     def read(self, as_of: int | datetime | None = None) -> DataFrame:
@@ -107,7 +126,7 @@ class VersionedTable:
     def read_added(self, since: int, until: int | None = None) -> DataFrame:
         """The rows that were written after one version and are part of a later one."""
         version = self.version(until)
-        return self._rows(version, version.slices - self.version(since).slices)
+        return self._rows(version, version.slices - self._history.get(since).slices)
 
     def history(self) -> DataFrame:
         """One row per version, with its time, operation, condition and the rows it changed."""
@@ -345,6 +364,35 @@ class VersionedTable:
         )
         return self._write("compact", base, rows, retire=crowded)
 
+    def expire(self, retention: timedelta) -> Expiry:
+        """Give up the versions that were not current at any time within the last `retention`.
+
+        Reading or restoring them becomes an error before any file goes. Of the folders that no kept
+        version needs, those that this object wrote are removed. Those of other runs are only named,
+        for the owner of the storage to remove.
+        """
+        if retention < timedelta(0):
+            raise ValueError("a retention period cannot be negative")
+        self.version()
+        with suppress(VersionNotFound):
+            self._history.keep_from(self.version(self._clock() - retention).number)
+
+        released, freed_bytes, left = self._history.released_slices(), 0, []
+        for write in slices.writes_of(released):
+            own = self._own_writes.get(write)
+            folder = own or Folder(self.spark, f"{self.path}/{slices.WRITE}={write}")
+            present = slices.slice_folders(folder)
+            unneeded = [below for name, below in present.items() if name in released]
+            if own is None:
+                left += (folder / below for below in unneeded)
+                continue
+            freed_bytes += sum(map(own.size, unneeded))
+            for below in unneeded:
+                own.discard(below)
+            if len(unneeded) == len(present):
+                self._own_writes.pop(write).discard()
+        return Expiry(freed_bytes, sorted(left))
+
     def _rows(self, version: Version, names: Collection[str]) -> DataFrame:
         return slices.read_slices(self.spark, self.path, version, names).drop(SLICE)
 
@@ -382,7 +430,9 @@ class VersionedTable:
         except (WriteRefused, ConcurrentWrite):
             folder.discard()
             raise
-        if not added:
+        if added:
+            self._own_writes[folder.id] = folder
+        else:
             folder.discard()
         return version
 

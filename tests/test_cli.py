@@ -59,6 +59,15 @@ def test_table_upkeep(spark, run, csv_inputs, tmp_path, capsys):
     assert run("show --path @/table --as-of 2020-01-01") == 1
 
 
+def test_expiry_lists_the_folders_of_earlier_runs(spark, run, csv_inputs, tmp_path):
+    for line in ("append --trips @/trips.csv", "merge --trips @/changes.csv"):
+        assert run(f"{line} --path @/table") == 0
+    assert run("expire --days 0 --path @/table --output @/unneeded") == 0
+    (unneeded,) = spark.read.parquet(str(tmp_path / "unneeded")).collect()
+    assert spark.read.parquet(unneeded.folder).first().store_and_fwd_flag == "N"
+    assert [run(f"show --path @/table --as-of {number}") for number in (1, 2)] == [1, 0]
+
+
 def test_repairing_and_dropping_a_named_table(spark, run, csv_inputs):
     name = f"d{unique_id()}.trips"
     exit_codes = [

@@ -16,6 +16,7 @@ RUN_DEPENDENT = {
     "file_count",
     "files_before",
     "files_after",
+    "freed_bytes",
     "created_at",
     "location",
     "catalog_table_properties.size_bytes",

@@ -36,8 +36,10 @@ _FILE = declare(path=STRING, size_bytes=BIGINT, partition_value=STRING, slice=ST
 _LISTING = declare(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Spark sorts rows by their folder unless told otherwise, even if a task has only one.
-_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+# Spark sorts rows by their folder unless told otherwise, even if a task has only one. That takes
+# over ten times the size of their files in memory, so a task keeps a file open per folder instead.
+# Each open file buffers a row group: a task that reaches this many sorts its remaining rows.
+_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def folder_columns(version: Version) -> StructType:
@@ -138,8 +140,7 @@ def write_slices(
     )
     chunk = f"spark_partition_id() div {tasks_per_chunk} AS {CHUNK}"
     chunked = observed.selectExpr(f"* EXCEPT ({UNFIT_COLUMN})", chunk)
-    settings = WRITE_SETTINGS if version.partition_by else WRITE_SETTINGS | _WITHOUT_SORT
-    with scoped_settings(rows.sparkSession, settings):
+    with scoped_settings(rows.sparkSession, WRITE_SETTINGS | _WITHOUT_SORT):
         chunked.write.parquet(folder.path, partitionBy=folder_columns(version).names[1:])
 
     found = observation.get

@@ -1,6 +1,7 @@
 """Properties of plans that matter on a cluster and do not show in small results."""
 
 import io
+import json
 import re
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -15,6 +16,7 @@ from farelake.operators.joins import filter_by_keys
 from farelake.queries import QUERIES
 from farelake.session import scoped_settings
 from farelake.storage import Scratch, checkpoint_root
+from tests.compare import bag
 
 # Makes Spark treat a few kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -31,6 +33,30 @@ def plan_of(rows, mode="simple"):
     return text.getvalue()
 
 
+def memory_of_writers(spark, folder, write):
+    """The most bytes that a task held for sorts and the like while it wrote files for `write`."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    event_log.start()
+    context.addSparkListener(event_log)
+    try:
+        write()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(event_log)
+        event_log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    writers = (task for task in tasks if task["Output Metrics"]["Records Written"])
+    return max(task["Peak On Heap Execution Memory"] for task in writers)
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles", "columns"),
     [
@@ -82,6 +108,32 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     assert "skew=true" in plan_of(joined)
 
 
+def test_compaction_does_not_hold_the_rows_of_a_file_in_memory(spark, new_table, tmp_path):
+    rows = spark.range(0, 3000, numPartitions=4).selectExpr("nullif(id % 3, 0) AS vendor", "id")
+    table = new_table()
+    table.create(rows, partition_by="vendor")
+    assert memory_of_writers(spark, tmp_path, table.compact) == 0
+    assert (table.files(0).count(), table.files(1).count()) == (12, 3)
+    assert bag(table.read(1)) == bag(table.read(0)) == bag(rows)
+
+
+def test_a_load_into_a_few_partitions_does_not_hold_its_rows_in_memory(spark, new_table, tmp_path):
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("nullif(id % 7, 0) AS vendor", "id")
+    table = new_table()
+    table.declare(rows.schema, partition_by="vendor")
+    assert memory_of_writers(spark, tmp_path, lambda: table.append(rows)) == 0
+    assert table.files().count() == 14
+    assert bag(table.read()) == bag(rows)
+
+
+def test_a_task_with_many_partitions_writes_one_file_for_each(spark, new_table):
+    rows = spark.range(0, 3000, numPartitions=1).selectExpr("nullif(id % 30, 0) AS vendor", "id")
+    table = new_table()
+    assert table.create(rows, partition_by="vendor").rows_written == 3000
+    assert table.files().count() == 30
+    assert bag(table.read()) == bag(rows)
+
+
 def test_a_task_that_dies_halfway_leaves_no_rows_and_no_counts_behind(spark, new_table):
     def fails_once(batches):
         yield from batches
